@@ -75,7 +75,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     totals = sizes.groupBy(*group_cols).agg(F.sum("_pn").alias("_total"))
     targets = totals.select(
-        *group_cols,
+        *group_cols, "_total",
         F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
         .alias("_t"))
     pos = F.col("_t._p") * (F.col("_total") - 1)
@@ -84,18 +84,22 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                              F.ceil(pos).cast("bigint").alias("_hi"),
                              (pos - F.floor(pos)).alias("_frac"))
     # One row per (group, quantile, end point): bounded by groups x quantiles.
-    points = targets.select(*group_cols, "_q", "_frac", F.explode(F.array(
+    # Group columns are renamed so the self-join below stays unambiguous.
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    points = targets.select(*[F.col(c).alias(renamed[c]) for c in group_cols], "_q", "_frac", F.explode(F.array(
         F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
         F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")))).alias("_pt"))
-    points = points.select(*group_cols, "_q", "_frac", "_pt._side", "_pt._rank")
-    cond = [spans[c].eqNullSafe(points[c]) for c in group_cols]
-    cond += [spans["_start"] <= points["_rank"], points["_rank"] < spans["_end"]]
+    points = points.select(*renamed.values(), "_q", "_frac", "_pt._side", "_pt._rank")
+    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group_cols]
+    cond += [F.col("_start") <= F.col("_rank"), F.col("_rank") < F.col("_end")]
     # With no group columns the join is a range lookup against a handful of
     # target ranks, so the target side is broadcast (its size is fixed by the
     # number of quantiles); with groups it joins on the group keys.
     right = F.broadcast(points) if not group_cols else points
-    hits = spans.join(right, cond, "inner").select(
-        *[points[c] for c in group_cols], "_q", "_frac", "_side", "_v")
+    joined_cond = cond[0]
+    for extra in cond[1:]:
+        joined_cond = joined_cond & extra
+    hits = spans.join(right, joined_cond, "inner").select(*group_cols, "_q", "_frac", "_side", "_v")
     per_q = hits.groupBy(*group_cols, "_q").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
