@@ -79,3 +79,89 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
                     "category_id", "left"))
     return joined.select("video_statistics_id", "video_id", "deploy_id", "deployed_at", "title", "published_date",
                          "category_id", "category_name", "total_views", "total_likes", "total_comments")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name, session
+# zone UTC) stating what the jobs above return.
+
+TITLE_LENGTH_SQL = "SELECT video_id, CAST(length(title) AS INTEGER) AS title_length FROM videos"
+
+DATE_PARTS_SQL = """
+SELECT video_id, CAST(year(published_date) AS INTEGER) AS year, CAST(month(published_date) AS INTEGER) AS month,
+       CAST(day(published_date) AS INTEGER) AS day FROM videos
+"""
+
+DAYS_SINCE_PUBLISHED_SQL = """
+SELECT video_id, CASE WHEN d = 0 THEN 1 ELSE d END AS days FROM (
+  SELECT video_id, CAST(floor((epoch_us(TIMESTAMP '2024-01-31 00:00:00') - epoch_us(published_date))
+                               / 86400000000.0) AS BIGINT) AS d FROM videos)
+"""
+
+LOOKUP_DATE_ID_SQL = """
+WITH dates AS (
+  SELECT CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS date_id, year(d) AS y, month(d) AS m, day(d) AS dd
+  FROM (SELECT unnest(generate_series(DATE '2010-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS d))
+SELECT v.video_id, dates.date_id FROM videos v LEFT JOIN dates
+  ON dates.y = year(v.published_date) AND dates.m = month(v.published_date) AND dates.dd = day(v.published_date)
+"""
+
+PARSE_PUBLISHED_SQL = """
+SELECT published_at,
+       CASE WHEN regexp_full_match(published_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+            THEN try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ') END AS published
+FROM (SELECT DISTINCT published_at FROM raw_metadata WHERE published_at IS NOT NULL)
+"""
+
+DURATION_SECONDS_CLOCK_SQL = """
+SELECT duration, CASE
+  WHEN duration IS NULL OR duration = '' THEN 0
+  WHEN regexp_full_match(duration, 'PT(\\d+H)?(\\d+M)?(\\d+S)?') AND duration <> 'PT' THEN
+      coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+)H', 1), '') AS BIGINT), 0) * 3600
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+)M', 1), '') AS BIGINT), 0) * 60
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+)S', 1), '') AS BIGINT), 0)
+  END AS seconds
+FROM (SELECT DISTINCT duration FROM raw_metadata)
+"""
+
+DURATION_SECONDS_ISO_SQL = """
+WITH d AS (SELECT DISTINCT duration FROM videos),
+p AS (
+  SELECT duration,
+    regexp_full_match(duration,
+      'P(\\d+(\\.\\d+)?W)?(\\d+(\\.\\d+)?D)?(T(\\d+(\\.\\d+)?H)?(\\d+(\\.\\d+)?M)?(\\d+(\\.\\d+)?S)?)?')
+      AND duration NOT IN ('P', 'PT') AND NOT ends_with(duration, 'T') AS shape_ok,
+    regexp_extract(duration, '(\\d+(\\.\\d+)?)W', 1) AS w, regexp_extract(duration, '(\\d+(\\.\\d+)?)D', 1) AS dd,
+    regexp_extract(duration, '(\\d+(\\.\\d+)?)H', 1) AS h, regexp_extract(duration, '(\\d+(\\.\\d+)?)M', 1) AS m,
+    regexp_extract(duration, '(\\d+(\\.\\d+)?)S', 1) AS s
+  FROM d)
+SELECT duration, CASE WHEN shape_ok AND NOT regexp_matches(duration, '\\.\\d+[WDHMS].*\\d')
+  THEN coalesce(TRY_CAST(nullif(w, '') AS DOUBLE), 0) * 604800 + coalesce(TRY_CAST(nullif(dd, '') AS DOUBLE), 0) * 86400
+     + coalesce(TRY_CAST(nullif(h, '') AS DOUBLE), 0) * 3600 + coalesce(TRY_CAST(nullif(m, '') AS DOUBLE), 0) * 60
+     + coalesce(TRY_CAST(nullif(s, '') AS DOUBLE), 0) END AS seconds
+FROM p
+"""
+
+SPLIT_BY_TAG_SQL = """
+SELECT video_id, tags, coalesce(contains(lower(tags), 'ted'), false) AS matched FROM raw_metadata
+"""
+
+PENDING_SENTIMENT_SQL = """
+SELECT video_id, transcript FROM videos
+WHERE sentiment_rating IS NULL AND transcript IS NOT NULL AND transcript <> ''
+"""
+
+STAR_JOIN_SQL = """
+SELECT f.video_statistics_id, f.video_id, f.deploy_id, d.deployed_at, v.title, v.published_date, f.category_id,
+       c.category_name, f.total_views, f.total_likes, f.total_comments
+FROM video_stats f JOIN videos v ON v.video_id = f.video_id JOIN deploys d ON d.deploy_id = f.deploy_id
+LEFT JOIN categories c ON c.category_id = f.category_id
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT 'category_id' AS field, CAST(category_id AS VARCHAR) AS value,
+       CAST(dense_rank() OVER (ORDER BY category_id) - 1 AS BIGINT) AS code
+FROM (SELECT DISTINCT category_id FROM raw_metadata WHERE category_id IS NOT NULL)
+UNION ALL
+SELECT 'tags', tags, CAST(dense_rank() OVER (ORDER BY tags COLLATE "C") - 1 AS BIGINT)
+FROM (SELECT DISTINCT tags FROM raw_metadata WHERE tags IS NOT NULL AND tags NOT IN ('', 'NA'))
+"""

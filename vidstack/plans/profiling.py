@@ -75,3 +75,71 @@ def clean_dataset(spark: SparkSession, root: str, out: str | None = None,
     target = out or scratch_path(spark, "clean-dataset")
     write_csv(clean_op(Tables(spark, root).raw_metadata, as_of), target)
     return read_csv(spark, target, CLEAN_DATASET)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the jobs above return.  NaN counts as missing alongside NULL; it is
+# detected through its text form, which DuckDB does not push into the scan.
+
+_EXPORT_COLUMNS = [("video_id", "string"), ("title", "string"), ("tags", "string"), ("views", "bigint"),
+                   ("likes", "double"), ("dislikes", "double"), ("comment_count", "double"),
+                   ("published_at", "string"), ("duration", "string"), ("category_id", "int")]
+
+
+def _null_or_nan(col: str, kind: str) -> str:
+    return f"({col} IS NULL OR lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan'))" if kind == "double" \
+        else f"({col} IS NULL)"
+
+
+def _missing(col: str, kind: str) -> str:
+    extra = f" OR {col} IN ('', 'NA', 'null')" if kind == "string" else ""
+    return f"({_null_or_nan(col, kind)}{extra})"
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{k}' AS data_type, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_null_or_nan(c, k)}) AS nulls, "
+    f"count(*) - count(*) FILTER (WHERE {_null_or_nan(c, k)}) AS non_null FROM raw_metadata"
+    for i, (c, k) in enumerate(_EXPORT_COLUMNS))
+
+COUNT_MISSING_TOKENS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c, k)}) AS missing FROM raw_metadata"
+    for c, k in _EXPORT_COLUMNS)
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, "
+    f"CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT CAST({c} AS DOUBLE) AS v FROM raw_metadata WHERE NOT {_null_or_nan(c, k)})"
+    for c, k in _EXPORT_COLUMNS if c in ("views", "likes", "dislikes", "comment_count", "category_id"))
+
+_ALL = ", ".join(c for c, _ in _EXPORT_COLUMNS)
+
+COUNT_DUPLICATES_SQL = f"""
+SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM raw_metadata)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM raw_metadata)) AS duplicates
+FROM raw_metadata
+"""
+
+DROP_DUPLICATES_SQL = f"SELECT DISTINCT {_ALL} FROM raw_metadata"
+
+DROP_MISSING_SQL = f"""
+SELECT {_ALL} FROM raw_metadata WHERE NOT ({' OR '.join(_missing(c, k) for c, k in _EXPORT_COLUMNS)})
+"""
+
+_FILLED = ("likes", "dislikes", "comment_count")
+
+
+def _impute_sql(fill) -> str:
+    cols = ", ".join(f"CASE WHEN {_null_or_nan(c, 'double')} THEN {fill(c)} ELSE {c} END AS {c}" for c in _FILLED)
+    return f"SELECT video_id, views, {cols} FROM raw_metadata"
+
+
+def _present(c: str) -> str:
+    return f"FROM raw_metadata WHERE NOT {_null_or_nan(c, 'double')}"
+
+
+IMPUTE_MEAN_SQL = _impute_sql(lambda c: f"(SELECT avg({c}) {_present(c)})")
+IMPUTE_MEDIAN_SQL = _impute_sql(lambda c: f"(SELECT quantile_cont({c}, 0.5) {_present(c)})")
+IMPUTE_MODE_SQL = _impute_sql(
+    lambda c: f"(SELECT {c} {_present(c)} GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)")

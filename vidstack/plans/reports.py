@@ -79,3 +79,98 @@ def topic_resonance(spark: SparkSession, root: str) -> DataFrame:
 def weekly_growth(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return snapshots.weekly_growth(t.video_stats, t.deploys, as_of)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name, session
+# zone UTC) stating what the report jobs above return.
+
+LATEST_SNAPSHOT_SQL = """
+SELECT video_statistics_id, date_id, video_id, category_id, deploy_id, total_views, total_likes,
+       total_comments, popularity_score, previous_week_views, previous_week_likes
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY deploy_id DESC, video_statistics_id DESC) rn
+      FROM video_stats) WHERE rn = 1
+"""
+
+_TOP_SQL = """
+WITH latest AS ({latest})
+SELECT CAST(row_number() OVER (ORDER BY l.{m} DESC, l.video_id) AS INTEGER) AS rank, l.video_id, v.title,
+       l.{m}, CAST(DATE '2010-01-01' + (l.date_id - 1) AS DATE) AS published_day
+FROM latest l JOIN videos v ON v.video_id = l.video_id
+WHERE l.date_id BETWEEN 1 AND 5844
+ORDER BY l.{m} DESC, l.video_id LIMIT 5
+"""
+TOP_LIKED_SQL = _TOP_SQL.format(latest=LATEST_SNAPSHOT_SQL, m="total_likes")
+TOP_VIEWED_SQL = _TOP_SQL.format(latest=LATEST_SNAPSHOT_SQL, m="total_views")
+
+AVERAGE_VIEWS_SQL = """
+SELECT CAST(round_even(avg(CAST(total_views AS HUGEINT)), 0) AS BIGINT) AS average_views FROM video_stats
+"""
+
+VIDEOS_PER_WEEK_SQL = """
+SELECT year, week, CAST(year AS VARCHAR) || '-W' || CAST(week AS VARCHAR) AS year_week, videos FROM (
+  SELECT CAST(year(published_date) AS INTEGER) AS year, CAST(weekofyear(published_date) AS INTEGER) AS week,
+         count(*) AS videos
+  FROM videos GROUP BY 1, 2)
+ORDER BY year DESC NULLS LAST, week DESC NULLS LAST
+"""
+
+LABEL_COUNTS_SQL = f"""
+SELECT popularity_score, count(*) AS videos FROM ({LATEST_SNAPSHOT_SQL})
+GROUP BY popularity_score ORDER BY videos DESC, popularity_score NULLS FIRST
+"""
+
+LATEST_DEPLOY_SQL = """
+SELECT max(deploy_id) AS deploy_id, arg_max(deployed_at, deploy_id) AS deployed_at FROM deploys
+"""
+
+ENGAGEMENT_RATIOS_SQL = f"""
+SELECT video_id,
+       CASE WHEN total_views <> 0 THEN total_likes / total_views END AS likes_to_views,
+       CASE WHEN total_views <> 0 THEN total_comments / total_views END AS comments_to_views
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+POPULARITY_TRENDS_SQL = f"""
+SELECT l.category_id, c.category_name, count(*) AS videos, sum(total_views) AS total_views,
+       sum(total_likes) AS total_likes, sum(total_comments) AS total_comments, avg(total_views) AS avg_views
+FROM ({LATEST_SNAPSHOT_SQL}) l LEFT JOIN categories c ON c.category_id = l.category_id
+GROUP BY l.category_id, c.category_name
+"""
+
+POPULARITY_BY_YEAR_SQL = f"""
+SELECT CAST(year(v.published_date) AS INTEGER) AS year, count(*) AS videos, sum(total_views) AS total_views,
+       sum(total_likes) AS total_likes, sum(total_comments) AS total_comments,
+       CASE WHEN sum(total_views) <> 0 THEN sum(total_likes) / sum(total_views) END AS like_rate
+FROM ({LATEST_SNAPSHOT_SQL}) l JOIN videos v ON v.video_id = l.video_id
+GROUP BY 1
+"""
+
+VIEW_VELOCITY_SQL = f"""
+WITH j AS (
+  SELECT l.video_id, l.total_views,
+         CAST(floor((epoch_us(TIMESTAMP '2024-01-31 00:00:00') - epoch_us(v.published_date)) / 86400000000.0)
+              AS BIGINT) AS d
+  FROM ({LATEST_SNAPSHOT_SQL}) l JOIN videos v ON v.video_id = l.video_id)
+SELECT video_id, total_views, CASE WHEN d = 0 THEN 1 ELSE d END AS days,
+       CASE WHEN (CASE WHEN d = 0 THEN 1 ELSE d END) > 0
+            THEN total_views / (CASE WHEN d = 0 THEN 1 ELSE d END) END AS views_per_day
+FROM j
+"""
+
+SENTIMENT_TRENDS_SQL = """
+SELECT CAST(date_trunc('month', published_date) AS DATE) AS period_start, count(*) AS rated,
+       count(*) FILTER (WHERE sentiment_rating = 'Positive') AS positive,
+       count(*) FILTER (WHERE sentiment_rating = 'Negative') AS negative,
+       (count(*) FILTER (WHERE sentiment_rating = 'Positive')) / count(*) AS positive_share
+FROM videos WHERE sentiment_rating IN ('Positive', 'Negative') GROUP BY 1
+"""
+
+TOPIC_RESONANCE_SQL = """
+WITH t AS (
+  SELECT DISTINCT video_id, sentiment_rating,
+         lower(regexp_replace(unnest(string_split(coalesce(tags, ''), ',')), '^\\s+|\\s+$', '', 'g')) AS tag
+  FROM videos WHERE sentiment_rating IN ('Positive', 'Negative'))
+SELECT tag, count(*) AS rated, count(*) FILTER (WHERE sentiment_rating = 'Positive') AS positive,
+       (count(*) FILTER (WHERE sentiment_rating = 'Positive')) / count(*) AS positive_share
+FROM t WHERE tag <> '' GROUP BY tag
+"""
