@@ -20,6 +20,7 @@ from vidstack.operators import snapshots
 from vidstack.operators import warehouse as ops
 from vidstack.operators.clustering import score_popularity as score_popularity_op
 from vidstack.operators.naive_bayes import score_sentiment as score_sentiment_op
+from vidstack.plans.landing import ASSEMBLE_TRANSCRIPTS_SQL, FLATTEN_RESPONSES_SQL
 from vidstack.plans.sentiment import train
 from vidstack.session import scratch_path
 from vidstack.sources import landing, models
@@ -203,3 +204,144 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
               for name in (CATEGORY_DIM, DEPLOY_DIM, VIDEO_DIM, FACTS)]
     log.info("refresh finished: %s", counts)
     return spark.createDataFrame(counts, "table_name string, version int, rows bigint")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name, session
+# zone UTC; as_of 2024-01-31 00:00:00 UTC) stating what the jobs above return.
+
+_AS_OF = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
+_FACT_COLUMNS = ("video_statistics_id, date_id, video_id, category_id, deploy_id, total_views, total_likes, "
+                 "total_comments, popularity_score, previous_week_views, previous_week_likes")
+
+REGISTER_DEPLOY_SQL = f"""
+SELECT deploy_id, deployed_at FROM deploys
+UNION ALL
+SELECT CAST(coalesce(max(deploy_id), 0) + 1 AS INTEGER), {_AS_OF} FROM deploys
+"""
+
+EXPIRE_SNAPSHOTS_SQL = f"""
+SELECT {_FACT_COLUMNS} FROM video_stats
+WHERE deploy_id NOT IN (SELECT deploy_id FROM deploys WHERE deployed_at < {_AS_OF} - INTERVAL 8 DAY)
+"""
+
+_TARGET = f"""
+  SELECT max(r.deploy_id) AS target FROM (SELECT DISTINCT deploy_id FROM video_stats) r
+  JOIN deploys d ON d.deploy_id = r.deploy_id
+  WHERE d.deployed_at > {_AS_OF} - INTERVAL 7 DAY AND d.deployed_at <= {_AS_OF}
+"""
+
+_ELIGIBLE = f"""
+  SELECT f.*, d.deployed_at FROM video_stats f JOIN deploys d ON d.deploy_id = f.deploy_id
+  WHERE d.deployed_at <= {_AS_OF} - INTERVAL 6 DAY
+"""
+
+PREVIOUS_WEEK_ASOF_SQL = f"""
+WITH newest AS (
+  SELECT video_id, total_views, total_likes FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY deployed_at DESC, video_statistics_id DESC) AS rn
+    FROM ({_ELIGIBLE})) WHERE rn = 1)
+SELECT f.video_statistics_id, f.video_id, f.deploy_id,
+       coalesce(n.total_views, 0) AS previous_week_views, coalesce(n.total_likes, 0) AS previous_week_likes
+FROM video_stats f LEFT JOIN newest n ON n.video_id = f.video_id
+WHERE f.deploy_id = ({_TARGET})
+"""
+
+PREVIOUS_WEEK_LAG_SQL = f"""
+WITH per_run AS (
+  SELECT video_id, deploy_id, deployed_at, arg_max(total_views, video_statistics_id) AS v,
+         arg_max(total_likes, video_statistics_id) AS l
+  FROM ({_ELIGIBLE}) GROUP BY video_id, deploy_id, deployed_at),
+lagged AS (
+  SELECT video_id,
+         row_number() OVER (PARTITION BY video_id ORDER BY deployed_at DESC, deploy_id DESC) AS rn,
+         lag(v) OVER (PARTITION BY video_id ORDER BY deployed_at, deploy_id) AS pv,
+         lag(l) OVER (PARTITION BY video_id ORDER BY deployed_at, deploy_id) AS pl
+  FROM per_run),
+newest AS (SELECT video_id, coalesce(pv, 0) AS pv, coalesce(pl, 0) AS pl FROM lagged WHERE rn = 1)
+SELECT f.video_statistics_id, f.video_id, f.deploy_id,
+       CASE WHEN n.video_id IS NULL THEN f.previous_week_views ELSE n.pv END AS previous_week_views,
+       CASE WHEN n.video_id IS NULL THEN f.previous_week_likes ELSE n.pl END AS previous_week_likes
+FROM video_stats f LEFT JOIN newest n ON n.video_id = f.video_id
+WHERE f.deploy_id = ({_TARGET})
+"""
+
+WEEKLY_GROWTH_SQL = f"""
+WITH prev AS ({PREVIOUS_WEEK_ASOF_SQL}),
+cur AS (
+  SELECT p.video_id, arg_max(f.total_views, f.video_statistics_id) AS v,
+         arg_max(f.total_likes, f.video_statistics_id) AS l,
+         arg_max(p.previous_week_views, f.video_statistics_id) AS pv,
+         arg_max(p.previous_week_likes, f.video_statistics_id) AS pl
+  FROM prev p JOIN video_stats f ON f.video_statistics_id = p.video_statistics_id GROUP BY p.video_id)
+SELECT video_id, v - pv AS views_gain, l - pl AS likes_gain,
+       CASE WHEN pv <> 0 THEN (v - pv) / pv END AS growth_rate
+FROM cur
+"""
+
+def _incoming_sql(flat: str) -> str:
+    return f"""
+  SELECT *, list_filter([
+      CASE WHEN published_at IS NULL THEN 'no_publish_date' END,
+      CASE WHEN length(title) > 255 THEN 'title_too_long' END,
+      CASE WHEN length(duration) > 20 THEN 'duration_too_long' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY deploy_id DESC, fetched_at DESC) AS rn
+        FROM ({flat})) WHERE rn = 1"""
+
+
+def _upsert_sql(flat: str, transcripts: str) -> str:
+    return f"""
+WITH inc AS ({_incoming_sql(flat)}),
+acc AS (SELECT * FROM inc WHERE len(reasons) = 0)
+SELECT video_id, title, published_date, tags, duration, sentiment_rating, transcript FROM videos
+WHERE video_id NOT IN (SELECT video_id FROM acc)
+UNION ALL
+SELECT a.video_id, a.title, a.published_at, array_to_string(a.tags, ', '), a.duration, CAST(NULL AS VARCHAR),
+       t.transcript
+FROM acc a LEFT JOIN ({transcripts}) t ON t.video_id = a.video_id
+"""
+
+
+def _rejects_sql(flat: str, transcripts: str) -> str:
+    return f"""
+WITH inc AS ({_incoming_sql(flat)}),
+after AS ({_upsert_sql(flat, transcripts)}),
+cand AS (
+  SELECT fl.* FROM ({flat}) fl
+  WHERE NOT EXISTS (SELECT 1 FROM video_stats s WHERE s.video_id = fl.video_id AND s.deploy_id = fl.deploy_id)),
+fact_checks AS (
+  SELECT c.video_id, c.deploy_id, list_filter([
+      CASE WHEN a.video_id IS NULL THEN 'no_video' END,
+      CASE WHEN a.video_id IS NOT NULL AND (a.published_date IS NULL
+                OR CAST(a.published_date AS DATE) NOT BETWEEN DATE '2010-01-01' AND DATE '2025-12-31')
+           THEN 'date_out_of_range' END,
+      CASE WHEN c.category_id IS NOT NULL AND c.category_id NOT IN (SELECT category_id FROM categories)
+           THEN 'unknown_category' END], lambda x: x IS NOT NULL) AS reasons
+  FROM cand c LEFT JOIN after a ON a.video_id = c.video_id)
+SELECT 'video' AS target, video_id, deploy_id, unnest(reasons) AS reason FROM inc WHERE len(reasons) > 0
+UNION ALL
+SELECT 'fact', video_id, deploy_id, unnest(reasons) FROM fact_checks WHERE len(reasons) > 0
+"""
+
+
+def _new_facts_sql(flat: str, transcripts: str) -> str:
+    """New fact rows without their ids (ids are any unused values)."""
+    return f"""
+WITH after AS ({_upsert_sql(flat, transcripts)}),
+cand AS (
+  SELECT fl.* FROM ({flat}) fl
+  WHERE NOT EXISTS (SELECT 1 FROM video_stats s WHERE s.video_id = fl.video_id AND s.deploy_id = fl.deploy_id))
+SELECT CAST(date_diff('day', DATE '2010-01-01', CAST(a.published_date AS DATE)) + 1 AS INTEGER) AS date_id,
+       c.video_id, c.category_id, c.deploy_id, coalesce(c.views, 0) AS total_views,
+       coalesce(c.likes, 0) AS total_likes, coalesce(c.comments, 0) AS total_comments,
+       CAST(NULL AS VARCHAR) AS popularity_score, CAST(0 AS BIGINT) AS previous_week_views,
+       CAST(0 AS BIGINT) AS previous_week_likes
+FROM cand c JOIN after a ON a.video_id = c.video_id
+WHERE CAST(a.published_date AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'
+  AND (c.category_id IS NULL OR c.category_id IN (SELECT category_id FROM categories))
+"""
+
+
+UPSERT_VIDEOS_SQL = _upsert_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
+CONSTRAINT_REJECTS_SQL = _rejects_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
+# The rows load_snapshot_facts appends, without their (arbitrary) ids.
+NEW_FACTS_SQL = _new_facts_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
