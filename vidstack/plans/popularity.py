@@ -135,3 +135,33 @@ def write_back_popularity(spark: SparkSession, root: str, write_to: str | None =
     labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
     updated = side_table(spark, "video-stats-labelled", write_back_op(t.video_stats, labels), write_to)
     return updated.select("video_statistics_id", "video_id", "deploy_id", "popularity_score")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) for the
+# scaling job; the clustering jobs have no fixed output to state.
+
+STANDARDIZE_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY deploy_id DESC,
+                                                   video_statistics_id DESC) AS rn FROM video_stats) WHERE rn = 1),
+f AS (
+  SELECT l.video_id,
+         CASE WHEN l.total_views <> 0 THEN l.total_likes / l.total_views END AS likes_to_views,
+         CAST(length(v.title) AS DOUBLE) AS title_length,
+         CAST(CASE WHEN d = 0 THEN 1 ELSE d END AS DOUBLE) AS days_since_published,
+         CAST(year(v.published_date) AS DOUBLE) AS published_year
+  FROM latest l JOIN videos v ON v.video_id = l.video_id,
+  LATERAL (SELECT CAST(floor((epoch_us(TIMESTAMP '2024-01-31 00:00:00') - epoch_us(v.published_date))
+                             / 86400000000.0) AS BIGINT) AS d)),
+k AS (SELECT * FROM f WHERE likes_to_views IS NOT NULL AND title_length IS NOT NULL
+                         AND days_since_published IS NOT NULL AND published_year IS NOT NULL),
+s AS (SELECT avg(likes_to_views) m1, stddev_pop(likes_to_views) s1, avg(title_length) m2, stddev_pop(title_length) s2,
+             avg(days_since_published) m3, stddev_pop(days_since_published) s3,
+             avg(published_year) m4, stddev_pop(published_year) s4 FROM k)
+SELECT video_id,
+       CASE WHEN s1 = 0 THEN 0.0 ELSE (likes_to_views - m1) / s1 END AS likes_to_views,
+       CASE WHEN s2 = 0 THEN 0.0 ELSE (title_length - m2) / s2 END AS title_length,
+       CASE WHEN s3 = 0 THEN 0.0 ELSE (days_since_published - m3) / s3 END AS days_since_published,
+       CASE WHEN s4 = 0 THEN 0.0 ELSE (published_year - m4) / s4 END AS published_year
+FROM k, s
+"""

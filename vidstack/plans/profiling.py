@@ -59,13 +59,16 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV with quoting that survives commas, quotes and newlines."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Headered CSV with quoting that survives commas, quotes, newlines and
+    surrounding blanks (which Spark's writer would trim by default)."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def clean_dataset(spark: SparkSession, root: str, out: str | None = None,
@@ -143,3 +146,39 @@ IMPUTE_MEAN_SQL = _impute_sql(lambda c: f"(SELECT avg({c}) {_present(c)})")
 IMPUTE_MEDIAN_SQL = _impute_sql(lambda c: f"(SELECT quantile_cont({c}, 0.5) {_present(c)})")
 IMPUTE_MODE_SQL = _impute_sql(
     lambda c: f"(SELECT {c} {_present(c)} GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)")
+
+
+def _clock_seconds(col: str) -> str:
+    part = "coalesce(TRY_CAST(nullif(regexp_extract({c}, '(\\d+){u}', 1), '') AS BIGINT), 0)"
+    return (f"CASE WHEN {col} IS NULL OR {col} = '' THEN 0 "
+            f"WHEN regexp_full_match({col}, 'PT(\\d+H)?(\\d+M)?(\\d+S)?') AND {col} <> 'PT' THEN "
+            f"{part.format(c=col, u='H')} * 3600 + {part.format(c=col, u='M')} * 60 + {part.format(c=col, u='S')} END")
+
+
+_PUBLISHED = ("CASE WHEN regexp_full_match(published_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z') "
+              "THEN try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ') END")
+
+CLEAN_DATASET_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT {_ALL} FROM raw_metadata
+  WHERE coalesce(contains(lower(tags), 'ted'), false)
+    AND NOT ({' OR '.join(_missing(c, k) for c, k in _EXPORT_COLUMNS)})),
+derived AS (
+  SELECT *, {_PUBLISHED} AS published,
+         CAST(floor((epoch_us(TIMESTAMP '2024-01-31 00:00:00') - epoch_us({_PUBLISHED})) / 86400000000.0)
+              AS BIGINT) AS d
+  FROM kept),
+cats AS (SELECT category_id, CAST(row_number() OVER (ORDER BY category_id) - 1 AS BIGINT) AS code
+         FROM (SELECT DISTINCT category_id FROM derived)),
+tag_codes AS (SELECT tags, CAST(row_number() OVER (ORDER BY tags) - 1 AS BIGINT) AS code
+              FROM (SELECT DISTINCT tags FROM derived))
+SELECT title, CAST(length(title) AS INTEGER) AS title_length, views,
+       CASE WHEN views <> 0 THEN likes / views END AS likes_to_views, likes, comment_count,
+       CASE WHEN views <> 0 THEN comment_count / views END AS comment_to_views,
+       {_clock_seconds('duration')} AS duration_seconds,
+       CASE WHEN d = 0 THEN 1 ELSE d END AS days_since_published,
+       CAST(year(published) AS INTEGER) AS published_Year, CAST(month(published) AS INTEGER) AS published_Month,
+       CAST(day(published) AS INTEGER) AS published_Day,
+       c.code AS gecodeerde_categorie, t.code AS gecodeerde_tags
+FROM derived JOIN cats c USING (category_id) JOIN tag_codes t USING (tags)
+"""

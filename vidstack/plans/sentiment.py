@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidstack.functions.text import ENGLISH_STOP_WORDS
 from vidstack.operators import naive_bayes as nb
 from vidstack.operators.warehouse import write_back_sentiment as write_back_op
 from vidstack.session import scratch_path
@@ -128,3 +129,115 @@ def write_back_sentiment(spark: SparkSession, root: str, model_dir: str | None =
     params = _trained_params(spark, root, model_dir)
     videos = Tables(spark, root).videos
     return side_table(spark, "videos-rated", write_back_op(videos, nb.score_sentiment(videos, params)), write_to)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the jobs above return, for given document-frequency bounds.
+
+_STOP_LIST = ", ".join(f"'{w}'" for w in sorted(ENGLISH_STOP_WORDS))
+_TOKENS = "regexp_extract_all(lower({col}), '[\\p{{L}}\\p{{N}}_]{{2,}}')"
+
+
+def _terms_sql(source: str, key: str) -> str:
+    toks = _TOKENS.format(col="transcript")
+    return (f"SELECT DISTINCT {key}, term FROM (SELECT {key}, unnest({toks}) AS term FROM ({source})) "
+            f"WHERE term NOT IN ({_STOP_LIST})")
+
+
+_DOCS = "SELECT doc_id, transcript, label FROM labelled_transcripts WHERE transcript IS NOT NULL"
+
+
+def vocabulary_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return f"""
+SELECT term, df, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS index FROM (
+  SELECT term, count(*) AS df FROM ({_terms_sql(_DOCS, 'doc_id')}) GROUP BY term)
+WHERE df >= {min_df} AND df <= {max_df} * (SELECT count(*) FROM ({_DOCS}))
+"""
+
+
+def naive_bayes_fit_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return f"""
+WITH vocab AS ({vocabulary_sql(min_df, max_df)}),
+terms AS ({_terms_sql(_DOCS, 'doc_id')}),
+counts AS (SELECT d.label, t.term, count(*) AS c FROM terms t JOIN vocab v ON v.term = t.term
+           JOIN ({_DOCS}) d ON d.doc_id = t.doc_id GROUP BY d.label, t.term),
+totals AS (SELECT label, sum(c) AS tot FROM counts GROUP BY label),
+grid AS (SELECT l.label, v.term FROM vocab v CROSS JOIN (VALUES (0), (1)) l(label))
+SELECT CAST(g.label AS INTEGER) AS label, g.term,
+       ln((coalesce(c.c, 0) + 1) / (coalesce(t.tot, 0) + (SELECT count(*) FROM vocab))) AS log_value
+FROM grid g LEFT JOIN counts c ON c.label = g.label AND c.term = g.term LEFT JOIN totals t ON t.label = g.label
+UNION ALL
+SELECT CAST(label AS INTEGER), CAST(NULL AS VARCHAR), ln(count(*) / (SELECT count(*) FROM ({_DOCS})))
+FROM ({_DOCS}) GROUP BY label
+"""
+
+
+def _scores_sql(source: str, key: str, min_df: int, max_df: float) -> str:
+    return f"""
+WITH params AS ({naive_bayes_fit_sql(min_df, max_df)}),
+priors AS (SELECT max(log_value) FILTER (WHERE label = 0) AS p0, max(log_value) FILTER (WHERE label = 1) AS p1
+           FROM params WHERE term IS NULL),
+wide AS (SELECT term, max(log_value) FILTER (WHERE label = 0) AS w0, max(log_value) FILTER (WHERE label = 1) AS w1
+         FROM params WHERE term IS NOT NULL GROUP BY term),
+sums AS (SELECT t.{key}, sum(w.w0) AS s0, sum(w.w1) AS s1 FROM ({_terms_sql(source, key)}) t
+         JOIN wide w ON w.term = t.term GROUP BY t.{key}),
+scored AS (SELECT s.*, p1 + coalesce(x.s1, 0) AS score1, p0 + coalesce(x.s0, 0) AS score0
+           FROM ({source}) s LEFT JOIN sums x ON x.{key} = s.{key}, priors)
+SELECT *, score1 - score0 AS log_odds, CASE WHEN score1 > score0 THEN 1 ELSE 0 END AS prediction FROM scored
+"""
+
+
+def naive_bayes_predict_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return (f"SELECT doc_id, label, CAST(prediction AS INTEGER) AS prediction, log_odds "
+            f"FROM ({_scores_sql(_DOCS, 'doc_id', min_df, max_df)})")
+
+
+def confusion_matrix_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return f"""
+SELECT CAST(g.label AS INTEGER) AS label, CAST(g.prediction AS INTEGER) AS prediction, count(p.doc_id) AS rows
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(label, prediction)
+LEFT JOIN ({naive_bayes_predict_sql(min_df, max_df)}) p ON p.label = g.label AND p.prediction = g.prediction
+GROUP BY g.label, g.prediction
+"""
+
+
+def classification_metrics_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return f"""
+SELECT count(*) AS rows,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE label = prediction) / count(*) ELSE 0.0 END AS accuracy,
+  CASE WHEN count(*) FILTER (WHERE prediction = 1) > 0
+       THEN count(*) FILTER (WHERE label = 1 AND prediction = 1) / count(*) FILTER (WHERE prediction = 1)
+       ELSE 0.0 END AS precision,
+  CASE WHEN count(*) FILTER (WHERE label = 1) > 0
+       THEN count(*) FILTER (WHERE label = 1 AND prediction = 1) / count(*) FILTER (WHERE label = 1)
+       ELSE 0.0 END AS recall
+FROM ({naive_bayes_predict_sql(min_df, max_df)})
+"""
+
+
+_PENDING = ("SELECT video_id, transcript FROM videos "
+            "WHERE sentiment_rating IS NULL AND transcript IS NOT NULL AND transcript <> ''")
+_TEXTS = "SELECT video_id, transcript FROM videos WHERE transcript IS NOT NULL AND transcript <> ''"
+
+
+def bag_of_words_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
+    return (f"SELECT t.video_id, t.term FROM ({_terms_sql(_PENDING, 'video_id')}) t "
+            f"JOIN ({vocabulary_sql(min_df, max_df)}) v ON v.term = t.term")
+
+
+def sentiment_three_way_sql(min_df: int = MIN_DF, max_df: float = MAX_DF, margin: float = 1.0) -> str:
+    return f"""
+SELECT video_id, log_odds, CASE WHEN log_odds > {margin} THEN 'Positive' WHEN log_odds < -{margin} THEN 'Negative'
+                               ELSE 'Neutral' END AS sentiment
+FROM ({_scores_sql(_TEXTS, 'video_id', min_df, max_df)})
+"""
+
+
+FIT_VOCABULARY_SQL = vocabulary_sql()
+NAIVE_BAYES_FIT_SQL = naive_bayes_fit_sql()
+NAIVE_BAYES_PREDICT_SQL = naive_bayes_predict_sql()
+CONFUSION_MATRIX_SQL = confusion_matrix_sql()
+CLASSIFICATION_METRICS_SQL = classification_metrics_sql()
+BAG_OF_WORDS_SQL = bag_of_words_sql()
+SENTIMENT_THREE_WAY_SQL = sentiment_three_way_sql()
+PENDING_SENTIMENT_SQL = _PENDING

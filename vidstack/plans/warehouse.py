@@ -345,3 +345,6 @@ UPSERT_VIDEOS_SQL = _upsert_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
 CONSTRAINT_REJECTS_SQL = _rejects_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
 # The rows load_snapshot_facts appends, without their (arbitrary) ids.
 NEW_FACTS_SQL = _new_facts_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
+
+# Against an empty warehouse the category dimension is the seed list.
+SEED_CATEGORIES_SQL = "SELECT category_id, category_name FROM categories"
