@@ -150,8 +150,8 @@ def test_sketches_within_their_bounds(spark, sf):
         assert r["videos"] == len(vals)
         for p, got in ((0.5, r["p50"]), (0.9, r["p90"])):
             ranks = np.nonzero(vals == got)[0]
-            # an integer rank can be up to half a step from a fractional exact rank
-            assert ranks.size and min(abs(ranks - p * (len(vals) - 1))) <= 0.01 * len(vals) + 0.5
+            # an integer rank can be half a step from a fractional exact rank
+            assert ranks.size and min(abs(ranks - p * (len(vals) - 1))) <= max(0.01 * len(vals), 0.5)
 
 
 def test_seeding_twice_changes_nothing(spark, sf, scratch):
@@ -166,3 +166,14 @@ def test_full_refresh_runs(spark, sf, scratch):
         spark, sf, warehouse_root=os.path.join(scratch, "refresh")).collect()}
     assert counts["deploys"] == 41 and counts["categories"] == 32
     assert counts["videos"] >= Tables(spark, sf).videos.count()
+
+
+def test_approx_describe_ranks_within_bound(spark, sf):
+    raw = Tables(spark, sf).raw_metadata.toPandas()
+    for r in profiling.approx_describe_numeric(spark, sf).collect():
+        vals = np.sort(raw[r["column_name"]].dropna().to_numpy(dtype=float))
+        vals = vals[~np.isnan(vals)]
+        assert r["count"] == len(vals) and r["min"] == vals[0] and r["max"] == vals[-1]
+        for p, got in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            ranks = np.nonzero(vals == got)[0]
+            assert ranks.size and min(abs(ranks - p * (len(vals) - 1))) <= 0.01 * len(vals)

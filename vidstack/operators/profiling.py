@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from vidstack.operators.ranking import exact_percentiles
+from vidstack.operators.ranking import approx_member_quantiles, exact_percentiles
 
 # Text cells that the export uses for "missing", compared exactly.
 MISSING_TOKENS = ("", "NA", "null")
@@ -101,9 +101,7 @@ def approx_describe_numeric(df: DataFrame, names: tuple[str, ...] | None = EXPOR
     sketch (rank error about 1/accuracy) instead of a distributed sort."""
     cols = numeric_columns(df, names)
     long = _long_values(df, cols)
-    q = long.groupBy("column_name").agg(
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
-    q = q.select("column_name", *[F.col("_q")[i].alias(f"q{i}") for i in range(3)])
+    q = approx_member_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], accuracy).drop("count")
     return _describe_frame(df, cols, q)
 
 

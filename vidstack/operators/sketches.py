@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidstack.functions.text import ENGLISH_STOP_WORDS, tokens
+from vidstack.operators.ranking import approx_member_quantiles
 from vidstack.operators.snapshots import latest_snapshot
 from vidstack.sources.landing import usable_rows
 
@@ -22,13 +23,12 @@ def approx_distinct_videos_per_run(responses: DataFrame, rsd: float = 0.01) -> D
 
 def approx_views_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact video count and approximate median and 90th percentile of latest
-    views per category, from a mergeable quantile sketch."""
+    views per category, from a mergeable quantile sketch (small categories
+    exactly, see :func:`approx_member_quantiles`)."""
     latest = latest_snapshot(facts)
-    q = latest.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("videos"),
-        F.percentile_approx("total_views", [0.5, 0.9], accuracy).alias("_q"))
-    return q.select("category_id", "videos", F.col("_q")[0].cast("bigint").alias("p50"),
-                    F.col("_q")[1].cast("bigint").alias("p90"))
+    q = approx_member_quantiles(latest, ["category_id"], "total_views", [0.5, 0.9], accuracy)
+    return q.select("category_id", F.col("count").alias("videos"), F.col("q0").cast("bigint").alias("p50"),
+                    F.col("q1").cast("bigint").alias("p90"))
 
 
 def _top(counted: DataFrame, k: int, count_col: str, key: str) -> DataFrame:
