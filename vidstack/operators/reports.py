@@ -120,9 +120,40 @@ def sentiment_trends(videos: DataFrame, period: str = "month") -> DataFrame:
 
 def topic_resonance(videos: DataFrame) -> DataFrame:
     rated = videos.where(F.col("sentiment_rating").isin(*RATED))
-    tags = F.array_distinct(F.filter(F.transform(F.split(F.coalesce("tags", F.lit("")), ","),
-                                                 lambda t: F.lower(_strip(t))), lambda t: t != ""))
-    per_video = rated.select("video_id", "sentiment_rating", F.explode(tags).alias("tag"))
+    per_video = video_tags(rated.select("video_id", "tags")).join(
+        rated.select("video_id", "sentiment_rating"), "video_id", "inner")
     grouped = per_video.groupBy("tag").agg(
         F.count(F.lit(1)).alias("rated"), F.count_if(F.col("sentiment_rating") == "Positive").alias("positive"))
     return grouped.withColumn("positive_share", F.col("positive") / F.col("rated"))
+
+
+def video_tags(videos: DataFrame) -> DataFrame:
+    """(video_id, tag): tags split on ',', trimmed, lower-cased, empty dropped, once per video."""
+    tags = F.array_distinct(F.filter(F.transform(F.split(F.coalesce("tags", F.lit("")), ","),
+                                                 lambda t: F.lower(_strip(t))), lambda t: t != ""))
+    return videos.select("video_id", F.explode(tags).alias("tag"))
+
+
+def popularity_by_tag(facts: DataFrame, videos: DataFrame) -> DataFrame:
+    """Views, likes and comments per topic tag from each video's latest snapshot.
+
+    A popular tag may sit on a large share of all videos; the aggregate is
+    combined on the map side, so that tag's rows never meet in one task.
+    """
+    latest = latest_snapshot(facts).select("video_id", "total_views", "total_likes", "total_comments")
+    tagged = latest.join(video_tags(videos), "video_id", "inner")
+    grouped = tagged.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("total_views").alias("total_views"),
+        F.sum("total_likes").alias("total_likes"), F.sum("total_comments").alias("total_comments"))
+    return grouped.withColumn("like_rate", ratio("total_likes", "total_views"))
+
+
+def sentiment_by_category(facts: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Share of positively rated transcripts per category of the latest snapshot."""
+    latest = latest_snapshot(facts).select("video_id", "category_id")
+    rated = videos.where(F.col("sentiment_rating").isin(*RATED)).select("video_id", "sentiment_rating")
+    grouped = latest.join(rated, "video_id", "inner").groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("rated"), F.count_if(F.col("sentiment_rating") == "Positive").alias("positive"))
+    names = categories.select("category_id", "category_name")
+    return grouped.join(names, "category_id", "left").select(
+        "category_id", "category_name", "rated", "positive", (F.col("positive") / F.col("rated")).alias("positive_share"))

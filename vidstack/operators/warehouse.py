@@ -51,15 +51,23 @@ def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame) ->
     An accepted incoming row replaces every attribute of the stored one:
     tags become the stored text form, the transcript is the assembled one or
     NULL, and the sentiment rating is cleared for re-scoring.  Rejected rows
-    leave the stored row untouched.
+    leave the stored row untouched.  Stored and incoming rows meet in one
+    full outer join on video_id, so each side is computed and shuffled once.
     """
     accepted = checked_incoming(flat).where(F.size("_reasons") == 0)
     new_rows = accepted.join(transcripts.select("video_id", "transcript"), "video_id", "left").select(
-        "video_id", "title", F.col("published_at").alias("published_date"),
-        F.array_join("tags", ", ").alias("tags"), "duration",
-        F.lit(None).cast("string").alias("sentiment_rating"), "transcript")
-    kept = videos.join(accepted.select("video_id"), "video_id", "left_anti")
-    return kept.select(*new_rows.columns).unionByName(new_rows)
+        "video_id", F.col("title").alias("n_title"), F.col("published_at").alias("n_published_date"),
+        F.array_join("tags", ", ").alias("n_tags"), F.col("duration").alias("n_duration"),
+        F.col("transcript").alias("n_transcript"), F.lit(True).alias("_incoming"))
+    merged = videos.join(new_rows, "video_id", "full_outer")
+    incoming = F.coalesce(F.col("_incoming"), F.lit(False))
+
+    def pick(name: str, new_value: Column) -> Column:
+        return F.when(incoming, new_value).otherwise(F.col(name)).alias(name)
+    return merged.select(
+        "video_id", pick("title", F.col("n_title")), pick("published_date", F.col("n_published_date")),
+        pick("tags", F.col("n_tags")), pick("duration", F.col("n_duration")),
+        pick("sentiment_rating", F.lit(None).cast("string")), pick("transcript", F.col("n_transcript")))
 
 
 def video_rejects(flat: DataFrame) -> DataFrame:

@@ -76,6 +76,18 @@ def topic_resonance(spark: SparkSession, root: str) -> DataFrame:
     return ops.topic_resonance(Tables(spark, root).videos)
 
 
+def popularity_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and comments per topic tag from latest snapshots."""
+    t = Tables(spark, root)
+    return ops.popularity_by_tag(t.video_stats, t.videos)
+
+
+def sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of positive transcripts per category of each video's latest snapshot."""
+    t = Tables(spark, root)
+    return ops.sentiment_by_category(t.video_stats, t.videos, t.categories)
+
+
 def weekly_growth(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return snapshots.weekly_growth(t.video_stats, t.deploys, as_of)
@@ -174,3 +186,25 @@ SELECT tag, count(*) AS rated, count(*) FILTER (WHERE sentiment_rating = 'Positi
        (count(*) FILTER (WHERE sentiment_rating = 'Positive')) / count(*) AS positive_share
 FROM t WHERE tag <> '' GROUP BY tag
 """
+
+POPULARITY_BY_TAG_SQL = f"""
+WITH tags AS (
+  SELECT DISTINCT video_id,
+         lower(regexp_replace(unnest(string_split(coalesce(tags, ''), ',')), '^\\s+|\\s+$', '', 'g')) AS tag
+  FROM videos)
+SELECT t.tag, count(*) AS videos, sum(l.total_views) AS total_views, sum(l.total_likes) AS total_likes,
+       sum(l.total_comments) AS total_comments,
+       CASE WHEN sum(l.total_views) <> 0 THEN sum(l.total_likes) / sum(l.total_views) END AS like_rate
+FROM ({LATEST_SNAPSHOT_SQL}) l JOIN tags t ON t.video_id = l.video_id
+WHERE t.tag <> '' GROUP BY t.tag
+"""
+
+SENTIMENT_BY_CATEGORY_SQL = f"""
+SELECT l.category_id, c.category_name, count(*) AS rated,
+       count(*) FILTER (WHERE v.sentiment_rating = 'Positive') AS positive,
+       (count(*) FILTER (WHERE v.sentiment_rating = 'Positive')) / count(*) AS positive_share
+FROM ({LATEST_SNAPSHOT_SQL}) l JOIN videos v ON v.video_id = l.video_id
+LEFT JOIN categories c ON c.category_id = l.category_id
+WHERE v.sentiment_rating IN ('Positive', 'Negative')
+GROUP BY l.category_id, c.category_name
+"""
