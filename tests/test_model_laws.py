@@ -123,14 +123,14 @@ def test_training_job_reports_consistent_counts(spark, sf, scratch):
 def test_sentiment_write_back_keeps_stored_ratings(spark, sf, scratch):
     before = {r["video_id"]: r["sentiment_rating"] for r in Tables(spark, sf).videos.collect()}
     after = {r["video_id"]: r["sentiment_rating"]
-             for r in sentiment.write_back_sentiment(spark, sf, write_to=os.path.join(scratch, "v")).collect()}
+             for r in sentiment.write_back_sentiment(spark, sf, warehouse_root=os.path.join(scratch, "v")).collect()}
     assert set(before) == set(after)
     assert all(after[k] == v for k, v in before.items() if v is not None)
     assert {v for v in after.values() if v is not None} <= {"Positive", "Negative"}
 
 
 def test_popularity_write_back_labels_whole_video(spark, sf, scratch):
-    out = popularity.write_back_popularity(spark, sf, write_to=os.path.join(scratch, "f"))
+    out = popularity.write_back_popularity(spark, sf, warehouse_root=os.path.join(scratch, "f"))
     assert out.count() == Tables(spark, sf).video_stats.count()
     labels = out.where(F.col("popularity_score").isin("Popular", "Not Popular"))
     assert labels.groupBy("video_id").agg(F.countDistinct("popularity_score").alias("n")).where("n > 1").count() == 0

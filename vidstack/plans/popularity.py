@@ -18,8 +18,8 @@ from vidstack.operators.snapshots import latest_snapshot
 from vidstack.operators.warehouse import write_back_popularity as write_back_op
 from vidstack.session import checkpoint_root, scratch_path
 from vidstack.sources import models
-from vidstack.sources.tables import Tables
-from vidstack.sources.warehouse import side_table
+from vidstack.sources.tables import VIDEO_STATS, Tables
+from vidstack.sources.warehouse import Warehouse
 
 
 def standardize(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -88,14 +88,20 @@ def labelled_facts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
     return labelled.checkpoint(eager=True)
 
 
-def score_popularity(spark: SparkSession, root: str, write_to: str | None = None,
+def _write_back(spark: SparkSession, root: str, labels: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """Rewrite the fact table with the labels as a new warehouse version."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    facts = wh.read("video_stats", VIDEO_STATS) if wh.exists("video_stats") else Tables(spark, root).video_stats
+    return wh.write_version("video_stats", write_back_op(facts, labels), ["deploy_id"])
+
+
+def score_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Popular / Not Popular per fact; the labels are written back to a new
-    fact table (newest run's label per video on all its facts)."""
-    t = Tables(spark, root)
+    """Popular / Not Popular per fact; the labels are written back into a new
+    version of the fact table (newest run's label per video on all its facts)."""
     labelled = labelled_facts(spark, root, as_of)
     labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
-    side_table(spark, "video-stats-labelled", write_back_op(t.video_stats, labels), write_to)
+    _write_back(spark, root, labels, warehouse_root)
     return labels
 
 
@@ -129,11 +135,11 @@ def feature_pair_density(spark: SparkSession, root: str, bins: int = 50) -> Data
     return ops.feature_pair_density(labelled_facts(spark, root), bins)
 
 
-def write_back_popularity(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
+def write_back_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store each video's newest label on all its facts, as a new fact-table version."""
     labelled = labelled_facts(spark, root)
     labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
-    updated = side_table(spark, "video-stats-labelled", write_back_op(t.video_stats, labels), write_to)
+    updated = _write_back(spark, root, labels, warehouse_root)
     return updated.select("video_statistics_id", "video_id", "deploy_id", "popularity_score")
 
 

@@ -12,8 +12,8 @@ from vidstack.operators import naive_bayes as nb
 from vidstack.operators.warehouse import write_back_sentiment as write_back_op
 from vidstack.session import scratch_path
 from vidstack.sources import models
-from vidstack.sources.tables import Tables
-from vidstack.sources.warehouse import side_table
+from vidstack.sources.tables import VIDEOS, Tables
+from vidstack.sources.warehouse import Warehouse, side_table
 
 log = logging.getLogger(__name__)
 
@@ -108,13 +108,20 @@ def bag_of_words(spark: SparkSession, root: str, model_dir: str | None = None) -
     return nb.bag_of_words(pending, vocab, "video_id")
 
 
+def _merge_ratings(spark: SparkSession, root: str, labels: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """Merge labels into the video dimension as a new warehouse version."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    videos = wh.read("videos", VIDEOS) if wh.exists("videos") else Tables(spark, root).videos
+    return wh.write_version("videos", write_back_op(videos, labels))
+
+
 def score_sentiment(spark: SparkSession, root: str, model_dir: str | None = None,
-                    write_to: str | None = None) -> DataFrame:
+                    warehouse_root: str | None = None) -> DataFrame:
     """Positive / Negative for pending transcripts with the saved model; the
     labels are merged into a new version of the video dimension."""
     params = _trained_params(spark, root, model_dir)
     labels = nb.score_sentiment(Tables(spark, root).videos, params)
-    side_table(spark, "videos-rated", write_back_op(Tables(spark, root).videos, labels), write_to)
+    _merge_ratings(spark, root, labels, warehouse_root)
     return labels
 
 
@@ -125,10 +132,11 @@ def sentiment_three_way(spark: SparkSession, root: str, margin: float = 1.0) ->
 
 
 def write_back_sentiment(spark: SparkSession, root: str, model_dir: str | None = None,
-                         write_to: str | None = None) -> DataFrame:
+                         warehouse_root: str | None = None) -> DataFrame:
+    """Score pending transcripts and merge the labels into a new video-dimension version."""
     params = _trained_params(spark, root, model_dir)
-    videos = Tables(spark, root).videos
-    return side_table(spark, "videos-rated", write_back_op(videos, nb.score_sentiment(videos, params)), write_to)
+    labels = nb.score_sentiment(Tables(spark, root).videos, params)
+    return _merge_ratings(spark, root, labels, warehouse_root)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating

@@ -173,19 +173,20 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
             wh.write_version(name, getattr(t, name), _PARTITIONS.get(name))
 
     deploys = wh.read(DEPLOY_DIM, DEPLOYS)
-    wh.append(DEPLOY_DIM, ops.register_deploy(deploys, as_of).join(deploys.select("deploy_id"), "deploy_id",
-                                                                    "left_anti"))
-    side_table(spark, "fetch-list", landing.discover_video_ids(t.id_listing), f"{wh.root}/_runs/fetch_list")
-    side_table(spark, "quarantine", landing.quarantine_responses(t.api_responses), f"{wh.root}/_runs/quarantine")
-    flat = side_table(spark, "flat", landing.flatten_responses(t.api_responses), f"{wh.root}/_runs/flat")
+    registered = ops.register_deploy(deploys, as_of).join(deploys.select("deploy_id"), "deploy_id", "left_anti")
+    run_id = wh.append(DEPLOY_DIM, registered).agg(F.max("deploy_id")).first()[0]
+    run_dir = f"{wh.root}/_runs/run={run_id}"
+    side_table(spark, "fetch-list", landing.discover_video_ids(t.id_listing), f"{run_dir}/fetch_list")
+    side_table(spark, "quarantine", landing.quarantine_responses(t.api_responses), f"{run_dir}/quarantine")
+    flat = side_table(spark, "flat", landing.flatten_responses(t.api_responses), f"{run_dir}/flat")
 
     videos_after = _upsert(wh, t, flat)
-    _append_facts(wh, t, flat, videos_after, f"{wh.root}/_runs/rejects")
+    _append_facts(wh, t, flat, videos_after, f"{run_dir}/rejects")
 
     facts = wh.read(FACTS, VIDEO_STATS)
     deploys = wh.read(DEPLOY_DIM, DEPLOYS)
     updates = side_table(spark, "previous-week", snapshots.previous_week_asof(facts, deploys, as_of),
-                         f"{wh.root}/_runs/previous_week")
+                         f"{run_dir}/previous_week")
     rolled = ops.expire_snapshots(snapshots.apply_previous_week(facts, updates), deploys, as_of)
     facts = wh.write_version(FACTS, rolled, _PARTITIONS[FACTS])
 

@@ -39,12 +39,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def side_table(spark: SparkSession, name: str, df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet side table and return it read back.
+    """Write ``df`` as a Parquet side table (replacing an earlier write to the
+    same path) and return it read back.
 
     Without a path the table goes to a new folder under the checkpoint root.
     """
     target = path or scratch_path(spark, name)
-    df.write.mode("append").parquet(target)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 
