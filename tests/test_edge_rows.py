@@ -175,3 +175,38 @@ def test_latest_snapshot_breaks_ties_by_id(spark, views):
                                    (11, 1, "a", 1, 5, views[1], 0, 0, None, 0, 0),
                                    (12, 1, "a", 1, 4, 99, 0, 0, None, 0, 0)], VIDEO_STATS)
     assert snapshots.latest_snapshot(facts).first()["video_statistics_id"] == 11
+
+
+def test_iso_week_year_option(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 1, 1),)], "published_date timestamp_ntz")
+    row = reports.videos_per_week(df, iso_year=True).first()
+    assert (row["year"], row["week"], row["year_week"]) == (2020, 53, "2020-W53")
+
+
+def test_csv_scan_reads_pandas_missing_tokens(spark, scratch):
+    from vidstack.sources.files import scan_csv, write_csv
+    from vidstack.sources.tables import RAW_METADATA
+    rows = [("a", " spaced, title ", "NA", 1, 1.0, None, 2.0, "", "PT1M", 3),
+            ("b", 'quote " and\nnewline', "x|y", 2, None, 1.0, 1.0, "2020-01-01T00:00:00Z", "N/A", None)]
+    df = spark.createDataFrame(rows, RAW_METADATA)
+    write_csv(df, scratch + "/csv")
+    back = {r["video_id"]: r for r in scan_csv(spark, scratch + "/csv", RAW_METADATA).collect()}
+    assert back["a"]["title"] == " spaced, title " and back["a"]["tags"] is None
+    assert back["a"]["published_at"] is None and back["b"]["duration"] is None
+    assert back["b"]["title"] == 'quote " and\nnewline' and back["b"]["likes"] is None
+
+
+def test_upsert_can_keep_rating_of_unchanged_transcript(spark):
+    from vidstack.sources.tables import VIDEOS, FLAT_RESPONSE
+    videos = spark.createDataFrame([("aaaaaaaaaaa", "t", dt.datetime(2020, 1, 1), "", "PT1M", "Positive", "same"),
+                                    ("bbbbbbbbbbb", "t", dt.datetime(2020, 1, 1), "", "PT1M", "Negative", "old")], VIDEOS)
+    at = dt.datetime(2024, 1, 30, tzinfo=dt.timezone.utc)
+    flat = spark.createDataFrame([(v, 40, at, "n", dt.datetime(2020, 1, 1), 22, ["x"], "PT2M", 1, 1, 1)
+                                  for v in ("aaaaaaaaaaa", "bbbbbbbbbbb")], FLAT_RESPONSE)
+    texts = spark.createDataFrame([("aaaaaaaaaaa", "same", 1), ("bbbbbbbbbbb", "new", 1)],
+                                  "video_id string, transcript string, n_segments long")
+    default = {r["video_id"]: r["sentiment_rating"] for r in warehouse.upsert_videos(videos, flat, texts).collect()}
+    kept = {r["video_id"]: r["sentiment_rating"]
+            for r in warehouse.upsert_videos(videos, flat, texts, keep_unchanged_rating=True).collect()}
+    assert default == {"aaaaaaaaaaa": None, "bbbbbbbbbbb": None}
+    assert kept == {"aaaaaaaaaaa": "Positive", "bbbbbbbbbbb": None}

@@ -177,3 +177,16 @@ def test_approx_describe_ranks_within_bound(spark, sf):
         for p, got in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
             ranks = np.nonzero(vals == got)[0]
             assert ranks.size and min(abs(ranks - p * (len(vals) - 1))) <= 0.01 * len(vals)
+
+
+def test_squared_silhouette_and_saved_model_scoring(spark, sf, labelled):
+    pts = labelled.where(F.col("popularity_label").isNotNull()).select(
+        F.col("cluster").cast("int"), *[F.col(f"z_{f}").alias(f) for f in POPULARITY_FEATURES])
+    value = clustering.squared_silhouette(pts, POPULARITY_FEATURES)
+    assert -1.0 <= value <= 1.0
+    t = Tables(spark, sf)
+    first, model = clustering.score_popularity(t.video_stats, t.videos)
+    again, _ = clustering.score_popularity(t.video_stats, t.videos, model=model)
+    a = {r["video_statistics_id"]: r["popularity_label"] for r in first.collect()}
+    b = {r["video_statistics_id"]: r["popularity_label"] for r in again.collect()}
+    assert a == b

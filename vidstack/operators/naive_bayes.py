@@ -8,10 +8,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
 from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens
 from vidstack.operators.ranking import dense_codes
 
-POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
+NEUTRAL = "Neutral"
 _HASH_RANGE = 1 << 40
 
 
@@ -131,8 +132,7 @@ def pending_sentiment(videos: DataFrame) -> DataFrame:
 
 def score_sentiment(videos: DataFrame, params: DataFrame) -> DataFrame:
     scored = predict_scores(pending_sentiment(videos), params, "video_id")
-    return scored.select("video_id", F.when(F.col("prediction") == 1, POSITIVE).otherwise(NEGATIVE)
-                         .alias("sentiment_rating"))
+    return scored.select("video_id", binary_label("prediction", POSITIVE, NEGATIVE).alias("sentiment_rating"))
 
 
 def sentiment_three_way(videos: DataFrame, params: DataFrame, margin: float = 1.0) -> DataFrame:

@@ -48,13 +48,16 @@ def average_views(facts: DataFrame) -> DataFrame:
     return agg.select(round_half_even_ratio(F.col("s"), F.col("n").cast("decimal(38,0)")).alias("average_views"))
 
 
-def videos_per_week(videos: DataFrame) -> DataFrame:
+def videos_per_week(videos: DataFrame, iso_year: bool = False) -> DataFrame:
     """Videos per calendar year and ISO week number, newest first.
 
     Calendar year is paired with the ISO week, as the original report does,
-    so 2021-01-01 counts as (2021, 53).
+    so 2021-01-01 counts as (2021, 53); ``iso_year`` pairs the week with its
+    ISO week-based year instead, giving (2020, 53).
     """
-    counted = videos.groupBy(F.year("published_date").alias("year"),
+    year = (F.expr("extract(YEAROFWEEK FROM published_date)").cast("int") if iso_year
+            else F.year("published_date"))
+    counted = videos.groupBy(year.alias("year"),
                              F.weekofyear("published_date").alias("week")).agg(F.count(F.lit(1)).alias("videos"))
     return (counted.select("year", "week", F.concat(F.col("year").cast("string"), F.lit("-W"),
                                                     F.col("week").cast("string")).alias("year_week"), "videos")

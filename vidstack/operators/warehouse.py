@@ -45,14 +45,17 @@ def checked_incoming(flat: DataFrame) -> DataFrame:
     return inc.withColumn("_reasons", _video_reject_reason(F.col("published_at"), F.col("title"), F.col("duration")))
 
 
-def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame) -> DataFrame:
+def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame,
+                  keep_unchanged_rating: bool = False) -> DataFrame:
     """Type-1 upsert of the video dimension.
 
     An accepted incoming row replaces every attribute of the stored one:
     tags become the stored text form, the transcript is the assembled one or
     NULL, and the sentiment rating is cleared for re-scoring.  Rejected rows
-    leave the stored row untouched.  Stored and incoming rows meet in one
-    full outer join on video_id, so each side is computed and shuffled once.
+    leave the stored row untouched.  With ``keep_unchanged_rating`` a stored
+    rating survives when the incoming transcript equals the stored one.
+    Stored and incoming rows meet in one full outer join on video_id, so each
+    side is computed and shuffled once.
     """
     accepted = checked_incoming(flat).where(F.size("_reasons") == 0)
     new_rows = accepted.join(transcripts.select("video_id", "transcript"), "video_id", "left").select(
@@ -67,7 +70,10 @@ def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame) ->
     return merged.select(
         "video_id", pick("title", F.col("n_title")), pick("published_date", F.col("n_published_date")),
         pick("tags", F.col("n_tags")), pick("duration", F.col("n_duration")),
-        pick("sentiment_rating", F.lit(None).cast("string")), pick("transcript", F.col("n_transcript")))
+        pick("sentiment_rating", F.when(F.col("transcript").eqNullSafe(F.col("n_transcript")),
+                                        F.col("sentiment_rating")) if keep_unchanged_rating
+             else F.lit(None).cast("string")),
+        pick("transcript", F.col("n_transcript")))
 
 
 def video_rejects(flat: DataFrame) -> DataFrame:

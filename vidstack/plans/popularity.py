@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidstack.functions.dates import DEFAULT_AS_OF
+from vidstack.functions.labels import NOT_POPULAR, POPULAR
 from vidstack.operators import clustering as ops
 from vidstack.operators.features import (
     CLEAN_FEATURES, POPULARITY_FEATURES, apply_scaler, clean_dataset, complete, fit_scaler,
@@ -43,7 +44,7 @@ def _fit_clean(spark: SparkSession, root: str, feature_names: list[str], model_d
     centres = ops.fit_kmeans(scaled, feature_names, "_row")
     if year_feature:
         popular = ops.popular_index(centres, feature_names.index(year_feature))
-        labels = [ops.POPULAR if i == popular else ops.NOT_POPULAR for i in range(len(centres))]
+        labels = [POPULAR if i == popular else NOT_POPULAR for i in range(len(centres))]
     else:
         labels = [None] * len(centres)
     target = model_dir or scratch_path(spark, "kmeans-model")

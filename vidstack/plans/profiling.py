@@ -10,6 +10,7 @@ from vidstack.functions.dates import DEFAULT_AS_OF
 from vidstack.operators import profiling as ops
 from vidstack.operators.features import clean_dataset as clean_op
 from vidstack.session import scratch_path
+from vidstack.sources.files import read_csv, write_csv
 from vidstack.sources.tables import CLEAN_DATASET, Tables
 
 
@@ -58,19 +59,6 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     return _impute(spark, root, "mode")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV with quoting that survives commas, quotes, newlines and
-    surrounding blanks (which Spark's writer would trim by default)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
-
-
 def clean_dataset(spark: SparkSession, root: str, out: str | None = None,
                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Clean the export into the fourteen-column table, write it as CSV and
