@@ -210,3 +210,17 @@ def test_upsert_can_keep_rating_of_unchanged_transcript(spark):
             for r in warehouse.upsert_videos(videos, flat, texts, keep_unchanged_rating=True).collect()}
     assert default == {"aaaaaaaaaaa": None, "bbbbbbbbbbb": None}
     assert kept == {"aaaaaaaaaaa": "Positive", "bbbbbbbbbbb": None}
+
+
+def test_text_pieces_keep_text_and_tokens(spark):
+    from vidstack.functions.text import text_pieces
+    words = ["alpha", "béta", "x_1", "don't", "🙂", "gamma"]
+    long_text = " ".join(words[i % len(words)] for i in range(5000))
+    df = spark.createDataFrame([(long_text,), ("q" * 250,)], "v string")
+    rows = df.select(text_pieces("v", 100).alias("p")).collect()
+    for row, original in zip(rows, [long_text, "q" * 250]):
+        assert "".join(row["p"]) == original and max(len(p) for p in row["p"]) <= 100
+    whole = df.limit(1).select(tokens("v")).first()[0]
+    per_piece = df.limit(1).select(F.posexplode(text_pieces("v", 100)).alias("i", "p")).select(
+        "i", tokens("p").alias("t"))
+    assert [t for row in per_piece.orderBy("i").collect() for t in row["t"]] == whole
