@@ -43,11 +43,12 @@ def doc_terms(docs: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_ST
 
 
 def fit_vocabulary(docs: DataFrame, key: str = "doc_id", min_df: int = 188, max_df: float = 0.95,
-                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
     """Terms with min_df <= document frequency <= max_df x documents, indexed
-    by code-point order."""
+    by code-point order.  ``terms`` may pass precomputed :func:`doc_terms`."""
     n_docs = docs.count()
-    df_counts = doc_terms(docs, key, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    pairs = terms if terms is not None else doc_terms(docs, key, stop_words)
+    df_counts = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     kept = df_counts.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
     indexed = dense_codes(kept.select("term"), "term", code_col="index")
     return kept.join(indexed, "term", "inner").select("term", "df", F.col("index").cast("int").alias("index"))
@@ -60,13 +61,14 @@ def bag_of_words(docs: DataFrame, vocabulary: DataFrame, key: str,
 
 
 def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, key: str = "doc_id", alpha: float = 1.0,
-                    stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+                    stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
     """Log priors (term NULL) and smoothed log term probabilities per label.
 
     Priors are the empirical class shares; term weights use Laplace
     smoothing over binary presence counts.  Computed with two aggregates.
     """
-    bow = bag_of_words(train, vocabulary, key, stop_words).join(train.select(key, "label"), key, "inner")
+    pairs = terms if terms is not None else doc_terms(train, key, stop_words)
+    bow = pairs.join(vocabulary.select("term"), "term", "inner").join(train.select(key, "label"), key, "inner")
     counts = bow.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
     n_terms = vocabulary.count()
     labels = [0, 1]
@@ -87,13 +89,14 @@ def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, key: str = "doc_id"
 
 
 def predict_scores(docs: DataFrame, params: DataFrame, key: str,
-                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
     """Documents with ``log_odds`` = score(1) - score(0) and ``prediction``."""
     priors = {r["label"]: r["log_value"] for r in params.where(F.col("term").isNull()).collect()}
     wide = (params.where(F.col("term").isNotNull()).groupBy("term")
             .agg(F.max(F.when(F.col("label") == 0, F.col("log_value"))).alias("w0"),
                  F.max(F.when(F.col("label") == 1, F.col("log_value"))).alias("w1")))
-    present = doc_terms(docs, key, stop_words).join(wide, "term", "inner")
+    pairs = terms if terms is not None else doc_terms(docs, key, stop_words)
+    present = pairs.join(wide, "term", "inner")
     sums = present.groupBy(key).agg(F.sum("w0").alias("s0"), F.sum("w1").alias("s1"))
     joined = docs.join(sums, key, "left")
     score0 = F.lit(priors.get(0, float("-inf"))) + F.coalesce("s0", F.lit(0.0))
@@ -102,8 +105,9 @@ def predict_scores(docs: DataFrame, params: DataFrame, key: str,
         "prediction", F.when(score1 > score0, F.lit(1)).otherwise(F.lit(0)))
 
 
-def naive_bayes_predict(docs: DataFrame, params: DataFrame, key: str = "doc_id") -> DataFrame:
-    return predict_scores(docs, params, key).select(key, "label", "prediction", "log_odds")
+def naive_bayes_predict(docs: DataFrame, params: DataFrame, key: str = "doc_id",
+                        terms: DataFrame | None = None) -> DataFrame:
+    return predict_scores(docs, params, key, terms=terms).select(key, "label", "prediction", "log_odds")
 
 
 def confusion_matrix(pred: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def register_deploy(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     return wh.append(DEPLOY_DIM, new_row)
 
 
+def _landed_rows(spark: SparkSession, wh: Warehouse, t: Tables) -> DataFrame:
+    """Flattened responses, written once so later steps do not parse JSON again."""
+    return side_table(spark, "flat", landing.flatten_responses(t.api_responses), f"{wh.root}/_landed/flat")
+
+
 def _upsert(wh: Warehouse, t: Tables, flat: DataFrame) -> DataFrame:
     videos = _adopt(wh, t, VIDEO_DIM)
     transcripts = landing.assemble_transcripts(t.transcript_segments)
@@ -89,7 +94,7 @@ def upsert_videos(spark: SparkSession, root: str, warehouse_root: str | None = N
     """Apply the landed runs to the video dimension as a new version."""
     wh = open_warehouse(spark, warehouse_root)
     t = Tables(spark, root)
-    flat = landing.flatten_responses(t.api_responses)
+    flat = _landed_rows(spark, wh, t)
     side_table(spark, "rejects", ops.video_rejects(flat), rejects_to)
     return _upsert(wh, t, flat)
 
@@ -109,7 +114,7 @@ def load_snapshot_facts(spark: SparkSession, root: str, warehouse_root: str | No
     """Append one fact per landed (video, run) the table lacks; re-running adds nothing."""
     wh = open_warehouse(spark, warehouse_root)
     t = Tables(spark, root)
-    flat = landing.flatten_responses(t.api_responses)
+    flat = _landed_rows(spark, wh, t)
     videos_after = _upsert(wh, t, flat)
     return _append_facts(wh, t, flat, videos_after, rejects_to)
 

@@ -124,22 +124,31 @@ def english_segments(segments: DataFrame, lang: str = "en") -> DataFrame:
     return kept.dropDuplicates(["video_id", "lang", "pos"])
 
 
+def transcript_chunks(segments: DataFrame, lang: str = "en", chunk: int = TRANSCRIPT_CHUNK) -> DataFrame:
+    """Each video's segments joined in pos order within fixed pos ranges.
+
+    One row per (video_id, chunk) with the joined text and its segment count.
+    Many tasks share a long transcript here; consumers that can read a
+    transcript in order (or one that would exceed a single cell's 2 GB limit)
+    can use the chunks directly.
+    """
+    segs = english_segments(segments, lang).select(
+        "video_id", "pos", "text", F.floor(F.col("pos") / F.lit(chunk)).alias("chunk"))
+    chunks = segs.groupBy("video_id", "chunk").agg(F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("_p"))
+    return chunks.select("video_id", "chunk", F.array_join(F.transform("_p", lambda p: p["text"]), " ").alias("text"),
+                         F.size("_p").cast("bigint").alias("n_segments"))
+
+
 def assemble_transcripts(segments: DataFrame, lang: str = "en", chunk: int = TRANSCRIPT_CHUNK) -> DataFrame:
     """Join each video's segments in ascending pos with one space.
 
-    Two-level assembly: segments are first joined within fixed ranges of pos
-    (many tasks share a long transcript), then the ordered chunks are joined
-    per video.  Texts are kept exactly as stored, empty ones included.
+    Two-level assembly: :func:`transcript_chunks`, then the ordered chunks per
+    video.  Texts are kept exactly as stored, empty ones included.
     """
-    segs = english_segments(segments, lang).select(
-        "video_id", "pos", "text", F.floor(F.col("pos") / F.lit(chunk)).alias("_chunk"))
-    chunks = segs.groupBy("video_id", "_chunk").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("_parts"))
-    chunks = chunks.select("video_id", "_chunk", F.array_join(F.transform("_parts", lambda p: p["text"]), " ")
-                           .alias("_text"), F.size("_parts").alias("_n"))
+    chunks = transcript_chunks(segments, lang, chunk)
     per_video = chunks.groupBy("video_id").agg(
-        F.sort_array(F.collect_list(F.struct("_chunk", "_text", "_n"))).alias("_chunks"))
+        F.sort_array(F.collect_list(F.struct("chunk", "text", "n_segments"))).alias("_chunks"))
     return per_video.select(
         "video_id",
-        F.array_join(F.transform("_chunks", lambda c: c["_text"]), " ").alias("transcript"),
-        F.aggregate("_chunks", F.lit(0).cast("bigint"), lambda acc, c: acc + c["_n"]).alias("n_segments"))
+        F.array_join(F.transform("_chunks", lambda c: c["text"]), " ").alias("transcript"),
+        F.aggregate("_chunks", F.lit(0).cast("bigint"), lambda acc, c: acc + c["n_segments"]).alias("n_segments"))
