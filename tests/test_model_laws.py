@@ -190,3 +190,71 @@ def test_squared_silhouette_and_saved_model_scoring(spark, sf, labelled):
     a = {r["video_statistics_id"]: r["popularity_label"] for r in first.collect()}
     b = {r["video_statistics_id"]: r["popularity_label"] for r in again.collect()}
     assert a == b
+
+
+def test_exact_silhouette_on_labelled_facts_matches_brute_force(spark, sf, labelled):
+    pdf = labelled.where(F.col("popularity_label").isNotNull()).select(
+        "cluster", *[f"z_{f}" for f in POPULARITY_FEATURES]).toPandas()
+    x = pdf[[f"z_{f}" for f in POPULARITY_FEATURES]].to_numpy(dtype=float)
+    lab = pdf["cluster"].to_numpy()
+    sums = np.zeros((len(x), 2))
+    for start in range(0, len(x), 512):
+        d = np.sqrt(((x[start:start + 512, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+        sums[start:start + 512, 0] = d[:, lab == 0].sum(axis=1)
+        sums[start:start + 512, 1] = d[:, lab == 1].sum(axis=1)
+    n = np.array([(lab == 0).sum(), (lab == 1).sum()])
+    idx = np.arange(len(x))
+    a = sums[idx, lab] / (n[lab] - 1)
+    b = sums[idx, 1 - lab] / n[1 - lab]
+    expected = float(np.mean(np.where(n[lab] > 1, (b - a) / np.maximum(a, b), 0.0)))
+    got = popularity.silhouette(spark, sf).first()
+    assert got["points"] == len(x)
+    assert math.isclose(got["silhouette"], expected, rel_tol=1e-9)
+
+
+def test_histograms_and_density_match_numpy(spark, labelled):
+    pdf = labelled.where(F.col("popularity_label").isNotNull()).select(
+        "popularity_label", *POPULARITY_FEATURES, *[f"z_{f}" for f in POPULARITY_FEATURES]).toPandas()
+
+    def bins(values, lo, hi, count):
+        if hi == lo:
+            return np.ones(len(values), dtype=int)
+        return np.minimum(count, np.floor((values - lo) / ((hi - lo) / count)).astype(int) + 1)
+    hist = {(r["feature"], r["popularity_score"], r["bin"]): r["facts"]
+            for r in clustering.cluster_histograms(labelled).collect()}
+    expected = {}
+    for f in POPULARITY_FEATURES:
+        vals = pdf[f].to_numpy(dtype=float)
+        b = bins(vals, vals.min(), vals.max(), 20)
+        for label, bin_no in zip(pdf["popularity_label"], b):
+            expected[(f, label, int(bin_no))] = expected.get((f, label, int(bin_no)), 0) + 1
+    assert hist == expected
+    dens = {(r["x_feature"], r["y_feature"], r["popularity_score"], r["x_bin"], r["y_bin"]): r["facts"]
+            for r in clustering.feature_pair_density(labelled).collect()}
+    expected = {}
+    zb = {f: bins(pdf[f"z_{f}"].to_numpy(dtype=float), pdf[f"z_{f}"].min(), pdf[f"z_{f}"].max(), 50)
+          for f in POPULARITY_FEATURES}
+    for i, fx in enumerate(POPULARITY_FEATURES):
+        for fy in POPULARITY_FEATURES[i + 1:]:
+            for label, bx, by in zip(pdf["popularity_label"], zb[fx], zb[fy]):
+                key = (fx, fy, label, int(bx), int(by))
+                expected[key] = expected.get(key, 0) + 1
+    assert dens == expected
+
+
+def test_kmeans_centres_are_means_of_their_points(spark, sf, scratch):
+    from vidstack.functions.dates import DEFAULT_AS_OF
+    from vidstack.sources import models
+    model_dir = os.path.join(scratch, "m4")
+    out = {r["label"]: r for r in popularity.kmeans_fit_four(spark, sf, model_dir=model_dir).collect()}
+    scaler = models.load_scaler(spark, model_dir)
+    centres, labels = models.load_centres(spark, model_dir)
+    rows = popularity._clean_points(spark, sf, popularity.FOUR_CLEAN, DEFAULT_AS_OF).select(
+        *popularity.FOUR_CLEAN).toPandas().to_numpy(dtype=float)
+    z = np.column_stack([(rows[:, i] - m) / s if s else np.zeros(len(rows)) for i, (_, m, s) in enumerate(scaler)])
+    c = np.array(centres)
+    assign = ((z[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for j, label in enumerate(labels):
+        members = z[assign == j]
+        assert out[label]["size"] == len(members)
+        assert np.allclose(members.mean(axis=0), c[j], atol=1e-3)

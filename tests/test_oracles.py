@@ -9,6 +9,7 @@ CASES = [
     (reports.top_liked, reports.TOP_LIKED_SQL, True),
     (reports.top_viewed, reports.TOP_VIEWED_SQL, True),
     (reports.average_views, reports.AVERAGE_VIEWS_SQL, False),
+    (reports.average_duration, reports.AVERAGE_DURATION_SQL, False),
     (reports.videos_per_week, reports.VIDEOS_PER_WEEK_SQL, True),
     (reports.label_counts, reports.LABEL_COUNTS_SQL, True),
     (reports.latest_snapshot, reports.LATEST_SNAPSHOT_SQL, False),

@@ -208,3 +208,21 @@ LEFT JOIN categories c ON c.category_id = l.category_id
 WHERE v.sentiment_rating IN ('Positive', 'Negative')
 GROUP BY l.category_id, c.category_name
 """
+
+AVERAGE_DURATION_SQL = """
+WITH d AS (
+  SELECT duration,
+    regexp_full_match(duration,
+      'P(\\d+(\\.\\d+)?W)?(\\d+(\\.\\d+)?D)?(T(\\d+(\\.\\d+)?H)?(\\d+(\\.\\d+)?M)?(\\d+(\\.\\d+)?S)?)?')
+      AND duration NOT IN ('P', 'PT') AND NOT ends_with(duration, 'T')
+      AND NOT regexp_matches(duration, '\\.\\d+[WDHMS].*\\d') AS ok,
+    coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+(\\.\\d+)?)W', 1), '') AS DOUBLE), 0) * 604800
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+(\\.\\d+)?)D', 1), '') AS DOUBLE), 0) * 86400
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+(\\.\\d+)?)H', 1), '') AS DOUBLE), 0) * 3600
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+(\\.\\d+)?)M', 1), '') AS DOUBLE), 0) * 60
+    + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\\d+(\\.\\d+)?)S', 1), '') AS DOUBLE), 0) AS secs
+  FROM videos),
+a AS (SELECT avg(secs) FILTER (WHERE ok) AS avg_seconds FROM d)
+SELECT avg_seconds, CAST(floor(avg_seconds / 60) AS BIGINT) AS minutes,
+       CAST(floor(avg_seconds - 60 * floor(avg_seconds / 60)) AS BIGINT) AS seconds FROM a
+"""
