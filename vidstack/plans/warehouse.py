@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ def register_deploy(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
 
 def _landed_rows(spark: SparkSession, wh: Warehouse, t: Tables) -> DataFrame:
     """Flattened responses, written once so later steps do not parse JSON again."""
-    return side_table(spark, "flat", landing.flatten_responses(t.api_responses), f"{wh.root}/_landed/flat")
+    return side_table(spark, "flat", landing.flatten_responses(t.api_responses),
+                      f"{wh.root}/_landed/flat-{uuid.uuid4().hex[:12]}")
 
 
 def _upsert(wh: Warehouse, t: Tables, flat: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV with quoting that survives commas, quotes, newlines and
-    surrounding blanks (which Spark's writer would trim by default)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    surrounding blanks (which Spark's writer would trim by default).  The
+    path must not exist yet."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

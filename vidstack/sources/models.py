@@ -2,7 +2,9 @@
 
 A scaler is (feature, mean, std); cluster centres are (cluster, label,
 centroid); a sentiment model is its vocabulary and its log-parameter table.
-Parameter tables are tiny, so they are written and read like any table.
+Parameter tables are tiny, so they are written and read like any table.  A
+model folder is written once; saving into an existing one fails rather than
+replacing it.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ PARAMS_SCHEMA = "label int, term string, log_value double"
 
 def save_scaler(spark: SparkSession, path: str, scaler: list[tuple[str, float, float]]) -> None:
     rows = [(i, f, m, s) for i, (f, m, s) in enumerate(scaler)]
-    spark.createDataFrame(rows, SCALER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+    spark.createDataFrame(rows, SCALER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/scaler")
 
 
 def load_scaler(spark: SparkSession, path: str) -> list[tuple[str, float, float]]:
@@ -27,7 +29,7 @@ def load_scaler(spark: SparkSession, path: str) -> list[tuple[str, float, float]
 
 def save_centres(spark: SparkSession, path: str, centres: list[list[float]], labels: list[str | None]) -> None:
     rows = [(i, labels[i], [float(v) for v in c]) for i, c in enumerate(centres)]
-    spark.createDataFrame(rows, CENTRES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/centres")
+    spark.createDataFrame(rows, CENTRES_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/centres")
 
 
 def load_centres(spark: SparkSession, path: str) -> tuple[list[list[float]], list[str | None]]:
@@ -36,8 +38,8 @@ def load_centres(spark: SparkSession, path: str) -> tuple[list[list[float]], lis
 
 
 def save_sentiment_model(path: str, vocabulary: DataFrame, params: DataFrame) -> None:
-    vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    params.write.mode("overwrite").parquet(f"{path}/params")
+    vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
+    params.write.mode("errorifexists").parquet(f"{path}/params")
 
 
 def load_sentiment_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

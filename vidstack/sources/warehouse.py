@@ -39,13 +39,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def side_table(spark: SparkSession, name: str, df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet side table (replacing an earlier write to the
-    same path) and return it read back.
+    """Write ``df`` as a Parquet side table and return it read back.
 
     Without a path the table goes to a new folder under the checkpoint root.
+    A given path must not exist yet: nothing already stored is replaced.
     """
     target = path or scratch_path(spark, name)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 
@@ -59,13 +59,14 @@ class Warehouse:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _numbered(self, name: str) -> list[int]:
+        return sorted(int(m.group(1)) for d in list_dirs(self.spark, self._table_dir(name))
+                      if (m := _VERSION.match(d)))
+
     def versions(self, name: str) -> list[int]:
-        found = []
-        for d in list_dirs(self.spark, self._table_dir(name)):
-            m = _VERSION.match(d)
-            if m and path_exists(self.spark, f"{self._table_dir(name)}/{d}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        """Committed versions (those with a commit marker), oldest first."""
+        return [v for v in self._numbered(name)
+                if path_exists(self.spark, f"{self._table_dir(name)}/v{v}/_SUCCESS")]
 
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)
@@ -87,11 +88,12 @@ class Warehouse:
         ``df`` may read the current version: the new one goes to a new folder,
         so no path is overwritten while it is read.
         """
-        versions = self.versions(name)
-        target = f"{self._table_dir(name)}/v{(versions[-1] + 1) if versions else 1}"
-        # A fresh folder: static overwrite, so even an empty table gets its
-        # commit marker.
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        numbered = self._numbered(name)
+        # Above every existing folder, committed or not: a folder left by a
+        # stopped write is never reused or removed.
+        target = f"{self._table_dir(name)}/v{(numbered[-1] + 1) if numbered else 1}"
+        # Static partition mode, so even an empty table gets its commit marker.
+        writer = df.write.mode("errorifexists").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
