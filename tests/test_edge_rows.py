@@ -120,6 +120,8 @@ def test_average_rounds_half_to_even(spark):
 
 
 def test_response_validation(spark):
+    # Made-up landed responses for the test, including deliberately truncated
+    # and malformed bodies.
     good = '{"items":[{"snippet":{"title":"T","publishedAt":"2020-01-02T03:04:05Z","categoryId":"22",' \
            '"tags":["a","b"]},"contentDetails":{"duration":"PT1M"},"statistics":{"viewCount":"12","likeCount":"0"}}]}'
     at = dt.datetime(2024, 1, 30, tzinfo=dt.timezone.utc)
@@ -138,6 +140,7 @@ def test_response_validation(spark):
 
 
 def test_transcript_assembly_keeps_text_exactly(spark):
+    # Made-up caption segments for the test.
     rows = [("v", "en", 2, " b"), ("v", "en", 1, "a\n"), ("v", "en", 2, " b"), ("v", "en", 3, None), ("v", "en", 4, ""),
             ("v", "nl", 0, "x"), ("w", "en", 1, None), ("v", "en-GB", 5, "z")]
     df = spark.createDataFrame(rows, TRANSCRIPT_SEGMENTS)
@@ -186,6 +189,7 @@ def test_iso_week_year_option(spark):
 def test_csv_scan_reads_pandas_missing_tokens(spark, scratch):
     from vidstack.sources.files import scan_csv, write_csv
     from vidstack.sources.tables import RAW_METADATA
+    # Made-up export rows for the test, with awkward text on purpose.
     rows = [("a", " spaced, title ", "NA", 1, 1.0, None, 2.0, "", "PT1M", 3),
             ("b", 'quote " and\nnewline', "x|y", 2, None, 1.0, 1.0, "2020-01-01T00:00:00Z", "N/A", None)]
     df = spark.createDataFrame(rows, RAW_METADATA)
