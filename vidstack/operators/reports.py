@@ -21,7 +21,7 @@ def top_by(facts: DataFrame, videos: DataFrame, measure: str, k: int = 5,
     per-partition top-k followed by a merge of k rows per partition, so no
     global sort happens; the rank window then runs over at most k rows.
     """
-    latest = latest_snapshot(facts)
+    latest = latest_snapshot(facts, ["date_id", measure])
     latest = latest.where(day_of_date_id("date_id", start, end).isNotNull())
     ranked = (latest.join(videos.select("video_id", "title"), "video_id", "inner")
               .select("video_id", "title", measure, day_of_date_id("date_id", start, end).alias("published_day"))
@@ -71,13 +71,16 @@ def average_duration(videos: DataFrame) -> DataFrame:
 
 
 def label_counts(facts: DataFrame) -> DataFrame:
-    latest = latest_snapshot(facts)
+    latest = latest_snapshot(facts, ["popularity_score"])
     return (latest.groupBy("popularity_score").agg(F.count(F.lit(1)).alias("videos"))
             .orderBy(F.desc("videos"), F.asc("popularity_score")))
 
 
+_COUNTERS = ["total_views", "total_likes", "total_comments"]
+
+
 def popularity_trends(facts: DataFrame, categories: DataFrame, categories_filter: list[int] | None = None) -> DataFrame:
-    latest = latest_snapshot(facts)
+    latest = latest_snapshot(facts, ["category_id", *_COUNTERS])
     if categories_filter is not None:
         latest = latest.where(F.col("category_id").isin(*categories_filter))
     grouped = latest.groupBy("category_id").agg(
@@ -90,7 +93,7 @@ def popularity_trends(facts: DataFrame, categories: DataFrame, categories_filter
 
 
 def popularity_by_year(facts: DataFrame, videos: DataFrame) -> DataFrame:
-    latest = latest_snapshot(facts).join(videos.select("video_id", "published_date"), "video_id", "inner")
+    latest = latest_snapshot(facts, _COUNTERS).join(videos.select("video_id", "published_date"), "video_id", "inner")
     grouped = latest.groupBy(F.year("published_date").alias("year")).agg(
         F.count(F.lit(1)).alias("videos"), F.sum("total_views").alias("total_views"),
         F.sum("total_likes").alias("total_likes"), F.sum("total_comments").alias("total_comments"))
@@ -98,7 +101,8 @@ def popularity_by_year(facts: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def view_velocity(facts: DataFrame, videos: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    latest = latest_snapshot(facts).join(videos.select("video_id", "published_date"), "video_id", "inner")
+    latest = latest_snapshot(facts, ["total_views"]).join(
+        videos.select("video_id", "published_date"), "video_id", "inner")
     days = days_since("published_date", as_of)
     return latest.select("video_id", "total_views", days.alias("days"),
                          F.when(days > 0, F.col("total_views").cast("double") / days).alias("views_per_day"))
@@ -143,7 +147,7 @@ def popularity_by_tag(facts: DataFrame, videos: DataFrame) -> DataFrame:
     A popular tag may sit on a large share of all videos; the aggregate is
     combined on the map side, so that tag's rows never meet in one task.
     """
-    latest = latest_snapshot(facts).select("video_id", "total_views", "total_likes", "total_comments")
+    latest = latest_snapshot(facts, _COUNTERS).select("video_id", *_COUNTERS)
     tagged = latest.join(video_tags(videos), "video_id", "inner")
     grouped = tagged.groupBy("tag").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("total_views").alias("total_views"),
@@ -153,7 +157,7 @@ def popularity_by_tag(facts: DataFrame, videos: DataFrame) -> DataFrame:
 
 def sentiment_by_category(facts: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Share of positively rated transcripts per category of the latest snapshot."""
-    latest = latest_snapshot(facts).select("video_id", "category_id")
+    latest = latest_snapshot(facts, ["category_id"]).select("video_id", "category_id")
     rated = videos.where(F.col("sentiment_rating").isin(*RATED)).select("video_id", "sentiment_rating")
     grouped = latest.join(rated, "video_id", "inner").groupBy("category_id").agg(
         F.count(F.lit(1)).alias("rated"), F.count_if(F.col("sentiment_rating") == "Positive").alias("positive"))

@@ -25,7 +25,7 @@ def approx_views_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFram
     """Exact video count and approximate median and 90th percentile of latest
     views per category, from a mergeable quantile sketch (small categories
     exactly, see :func:`approx_member_quantiles`)."""
-    latest = latest_snapshot(facts)
+    latest = latest_snapshot(facts, ["category_id", "total_views"])
     q = approx_member_quantiles(latest, ["category_id"], "total_views", [0.5, 0.9], accuracy)
     return q.select("category_id", F.col("count").alias("videos"), F.col("q0").cast("bigint").alias("p50"),
                     F.col("q1").cast("bigint").alias("p90"))

@@ -28,9 +28,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def latest_snapshot(facts: DataFrame) -> DataFrame:
-    """Newest fact per video: highest deploy_id, then highest video_statistics_id."""
-    return latest_per_key(facts, ["video_id"], ["deploy_id", "video_statistics_id"])
+def latest_snapshot(facts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Newest fact per video: highest deploy_id, then highest video_statistics_id.
+
+    ``columns`` names the fact columns the caller needs (all by default).
+    Fields packed into the aggregate cannot be pruned by the optimizer, so
+    naming them here keeps the Parquet scan to those columns.
+    """
+    keys = ["video_id", "deploy_id", "video_statistics_id"]
+    wanted = facts.columns if columns is None else keys + [c for c in columns if c not in keys]
+    return latest_per_key(facts.select(*wanted), ["video_id"], ["deploy_id", "video_statistics_id"])
 
 
 def latest_deploy(deploys: DataFrame) -> DataFrame:

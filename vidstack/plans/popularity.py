@@ -26,7 +26,7 @@ from vidstack.sources.warehouse import Warehouse
 def standardize(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Z-scores of the four popularity features of each video's latest snapshot."""
     t = Tables(spark, root)
-    feats = popularity_features(latest_snapshot(t.video_stats), t.videos, as_of)
+    feats = popularity_features(latest_snapshot(t.video_stats, ["total_views", "total_likes"]), t.videos, as_of)
     return standardize_op(feats, POPULARITY_FEATURES, ["video_id"])
 
 

@@ -50,7 +50,8 @@ def latest_deploy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engagement_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return ratios_op(snapshots.latest_snapshot(Tables(spark, root).video_stats))
+    facts = Tables(spark, root).video_stats
+    return ratios_op(snapshots.latest_snapshot(facts, ["total_views", "total_likes", "total_comments"]))
 
 
 def popularity_trends(spark: SparkSession, root: str, categories_filter: list[int] | None = None) -> DataFrame:
