@@ -20,6 +20,17 @@ from vidstack.session import scratch_path
 _VERSION = re.compile(r"^v(\d+)$")
 
 
+def _for_partitioned_write(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution shuffle by those columns and
+    split any partition above the advisory size, so each run gets a few
+    well-sized files instead of one small file per task, and a run holding a
+    large share of the rows is still written by several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,7 +104,8 @@ class Warehouse:
         # stopped write is never reused or removed.
         target = f"{self._table_dir(name)}/v{(numbered[-1] + 1) if numbered else 1}"
         # Static partition mode, so even an empty table gets its commit marker.
-        writer = df.write.mode("errorifexists").option("partitionOverwriteMode", "static")
+        writer = _for_partitioned_write(df, partition_by).write.mode("errorifexists").option(
+            "partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -108,7 +120,7 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             return self.write_version(name, df, partition_by)
-        writer = df.write.mode("append")
+        writer = _for_partitioned_write(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
