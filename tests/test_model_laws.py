@@ -258,3 +258,42 @@ def test_kmeans_centres_are_means_of_their_points(spark, sf, scratch):
         members = z[assign == j]
         assert out[label]["size"] == len(members)
         assert np.allclose(members.mean(axis=0), c[j], atol=1e-3)
+
+
+def test_scored_sentiment_matches_python_scoring_with_saved_model(spark, sf, scratch):
+    import regex
+
+    from vidstack.functions.text import ENGLISH_STOP_WORDS
+    from vidstack.sources import models
+    model_dir = os.path.join(scratch, "nb-model")
+    sentiment.train(spark, sf, model_dir, min_df=3)
+    vocab, params = models.load_sentiment_model(spark, model_dir)
+    assert vocab.count() > 0
+    weights = {}
+    priors = {}
+    for r in params.collect():
+        if r["term"] is None:
+            priors[r["label"]] = r["log_value"]
+        else:
+            weights.setdefault(r["term"], {})[r["label"]] = r["log_value"]
+    got = {r["video_id"]: r["sentiment_rating"]
+           for r in sentiment.score_sentiment(spark, sf, model_dir=model_dir,
+                                              warehouse_root=os.path.join(scratch, "wh")).collect()}
+    pending = nb.pending_sentiment(Tables(spark, sf).videos).collect()
+    assert set(got) == {r["video_id"] for r in pending}
+    for r in pending:
+        terms = set(regex.findall(r"[\p{L}\p{N}_]{2,}", r["transcript"].lower())) - ENGLISH_STOP_WORDS
+        s0 = priors[0] + sum(weights[t][0] for t in terms if t in weights)
+        s1 = priors[1] + sum(weights[t][1] for t in terms if t in weights)
+        if abs(s1 - s0) > 1e-9:
+            assert got[r["video_id"]] == ("Positive" if s1 > s0 else "Negative")
+
+
+def test_centroids_in_original_units_are_group_means(spark, labelled):
+    got = {r["popularity_score"]: r for r in clustering.centroids_in_units(labelled).collect()}
+    pdf = labelled.where(F.col("popularity_label").isNotNull()).select(
+        "popularity_label", *POPULARITY_FEATURES).toPandas()
+    for label, group in pdf.groupby("popularity_label"):
+        assert got[label]["facts"] == len(group)
+        for f in POPULARITY_FEATURES:
+            assert math.isclose(got[label][f], group[f].mean(), rel_tol=1e-9)
