@@ -102,12 +102,12 @@ def _fact_checks(candidates: DataFrame, videos: DataFrame, categories: DataFrame
 
 
 def new_facts(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories: DataFrame,
-              start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+              start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, base: int | None = None) -> DataFrame:
     """One new fact per landed (video, run) that passes the constraints.
 
     ``videos`` is the dimension after the upsert.  Counters default to 0, the
     label to NULL and the previous-week columns to 0.  Ids are assigned by
-    :func:`assign_ids` above the highest id in use.
+    :func:`assign_ids` above ``base``, by default the highest id in ``facts``.
     """
     checked = _fact_checks(_fact_candidates(facts, flat), videos, categories, start, end)
     ok = checked.where(F.size("_reasons") == 0)
@@ -119,7 +119,8 @@ def new_facts(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories:
         F.lit(None).cast("string").alias("popularity_score"),
         F.lit(0).cast("bigint").alias("previous_week_views"),
         F.lit(0).cast("bigint").alias("previous_week_likes"))
-    base = facts.agg(F.coalesce(F.max("video_statistics_id"), F.lit(0)).alias("m")).first()["m"]
+    if base is None:
+        base = facts.agg(F.coalesce(F.max("video_statistics_id"), F.lit(0)).alias("m")).first()["m"]
     return assign_ids(rows, base).select(*FACT_COLUMNS)
 
 
