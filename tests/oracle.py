@@ -28,9 +28,9 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -44,11 +44,27 @@ def normalise(rows) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in rows]
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their exact fields first, floats only coarsely, so rows
+    whose floats differ in the last digits still line up."""
+    exact = tuple(None if isinstance(v, float) else v for v in row)
+    rough = tuple(f"{v:.6g}" for v in row if isinstance(v, float))
+    return repr((exact, rough))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, sql: str, con, ordered: bool = False) -> None:
     got = normalise(spark_df.collect())
     want = normalise(con.execute(sql).fetchall())
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
