@@ -171,11 +171,6 @@ def expire_snapshots(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime =
     return facts.join(expired, "deploy_id", "left_anti").select(*facts.columns)
 
 
-def expired_runs(deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> list[int]:
-    cutoff = as_of_utc(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return [r["deploy_id"] for r in deploys.where(F.col("deployed_at") < cutoff).select("deploy_id").collect()]
-
-
 def write_back_popularity(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Every fact, with its video's newest label (highest run, then id) when it has one."""
     labelled = labels.where(F.col("popularity_score").isNotNull()).join(
