@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from vidstack.session import scratch_path
 from vidstack.sources import landing
 from vidstack.sources.tables import TRANSCRIPT_SEGMENTS
-from vidstack.streaming.common import read_log, run_until_caught_up, table_stream, write_batch
+from vidstack.streaming.common import run_until_caught_up, table_stream, write_batch
 
 _TRANSCRIPT = "video_id string, transcript string, n_segments bigint"
+# Hash buckets of the segment log: a batch re-reads only the buckets of the
+# videos it touched.
+LOG_BUCKETS = 256
+_LOGGED = ("video_id string, lang string, pos int, text string, bucket int, batch_id long")
 
 
 def read_current_transcripts(spark: SparkSession, out: str) -> DataFrame:
@@ -24,21 +28,32 @@ def stream_assemble_transcripts(spark: SparkSession, root: str, out: str | None
                                 lang: str = "en", max_files_per_trigger: int | None = None) -> DataFrame:
     """Land segments of one language exactly once and rebuild touched transcripts.
 
-    A micro-batch writes its segments to a per-batch log, then reassembles
-    only the videos it touched from the whole log (copies of a segment
-    collapse there), so a late segment is placed by its pos.  Replays rewrite
-    the same batch folders; the checkpoint records what was read.
+    A micro-batch appends its segments to a log bucketed by a hash of the
+    video id, then reassembles only the videos it touched, reading only their
+    buckets (copies of a segment collapse there), so a late segment is placed
+    by its pos.  A replayed batch only adds identical copies; the checkpoint
+    records what was read.
     """
     target = out or scratch_path(spark, "stream-transcripts")
     stream = table_stream(spark, root, "transcript_segments", max_files_per_trigger)
     kept = stream.where((F.col("lang") == lang) & F.col("text").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/segment_log", batch_id)
-        log = read_log(spark, f"{target}/segment_log", TRANSCRIPT_SEGMENTS).select(*TRANSCRIPT_SEGMENTS.names)
-        touched = batch.select("video_id").distinct()
-        rebuilt = landing.assemble_transcripts(log.join(touched, "video_id", "left_semi"), lang)
-        write_batch(rebuilt, f"{target}/transcript_log", batch_id)
+        bucketed = batch.withColumn(
+            "bucket", F.pmod(F.xxhash64("video_id"), F.lit(LOG_BUCKETS)).cast("int")).persist()
+        try:
+            bucketed.write.mode("append").partitionBy("bucket").parquet(
+                f"{target}/segment_log/batch_id={batch_id}")
+            buckets = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
+            if not buckets:
+                return
+            log = (spark.read.schema(_LOGGED).parquet(f"{target}/segment_log")
+                   .where(F.col("bucket").isin(*buckets)).select(*TRANSCRIPT_SEGMENTS.names))
+            touched = bucketed.select("video_id").distinct()
+            rebuilt = landing.assemble_transcripts(log.join(touched, "video_id", "left_semi"), lang)
+            write_batch(rebuilt, f"{target}/transcript_log", batch_id)
+        finally:
+            bucketed.unpersist()
 
     q = (kept.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target}/_checkpoints/segments")
          .trigger(availableNow=True).start())
