@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from vidstack.session import scratch_path
 from vidstack.sources import landing
 from vidstack.sources.tables import TRANSCRIPT_SEGMENTS
-from vidstack.streaming.common import run_until_caught_up, table_stream, write_batch
+from vidstack.streaming.common import (
+    read_keyed_log, run_until_caught_up, table_stream, write_batch, write_keyed_batch,
+)
 
 _TRANSCRIPT = "video_id string, transcript string, n_segments bigint"
-# Hash buckets of the segment log: a batch re-reads only the buckets of the
-# videos it touched.
-LOG_BUCKETS = 256
-_LOGGED = ("video_id string, lang string, pos int, text string, bucket int, batch_id long")
 
 
 def read_current_transcripts(spark: SparkSession, out: str) -> DataFrame:
@@ -39,21 +37,17 @@ def stream_assemble_transcripts(spark: SparkSession, root: str, out: str | None
     kept = stream.where((F.col("lang") == lang) & F.col("text").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn(
-            "bucket", F.pmod(F.xxhash64("video_id"), F.lit(LOG_BUCKETS)).cast("int")).persist()
+        rows = batch.persist()
         try:
-            bucketed.write.mode("append").partitionBy("bucket").parquet(
-                f"{target}/segment_log/batch_id={batch_id}")
-            buckets = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
+            buckets = write_keyed_batch(rows, f"{target}/segment_log", batch_id, "video_id")
             if not buckets:
                 return
-            log = (spark.read.schema(_LOGGED).parquet(f"{target}/segment_log")
-                   .where(F.col("bucket").isin(*buckets)).select(*TRANSCRIPT_SEGMENTS.names))
-            touched = bucketed.select("video_id").distinct()
+            log = read_keyed_log(spark, f"{target}/segment_log", TRANSCRIPT_SEGMENTS, buckets)
+            touched = rows.select("video_id").distinct()
             rebuilt = landing.assemble_transcripts(log.join(touched, "video_id", "left_semi"), lang)
             write_batch(rebuilt, f"{target}/transcript_log", batch_id)
         finally:
-            bucketed.unpersist()
+            rows.unpersist()
 
     q = (kept.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target}/_checkpoints/segments")
          .trigger(availableNow=True).start())
