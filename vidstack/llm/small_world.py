@@ -1,0 +1,131 @@
+"""A hierarchical navigable small-world graph over unit vectors, searched for many queries at once."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# Each layer above the lowest has one node in so many of the layer below.
+THINNING = 16
+NEIGHBOURS = 16
+BUILD_BEAM = 48
+TOGETHER = 512
+
+
+class SmallWorld:
+    """Vectors are inserted in the given order; the first ones also form the upper layers.
+
+    ``links[l][i]`` are the neighbours of node i in layer l, -1 for none.
+    """
+
+    def __init__(self, vectors: np.ndarray, links: list[np.ndarray] | None = None):
+        self.vectors = np.ascontiguousarray(vectors, np.float32)
+        if links is not None:
+            self.links = links
+            return
+        sizes = [len(vectors)]
+        while sizes[-1] > 4 * THINNING:
+            sizes.append(sizes[-1] // THINNING)
+        self.links = [np.full((size, (2 if layer == 0 else 1) * NEIGHBOURS), -1, np.int32)
+                      for layer, size in enumerate(sizes)]
+        start = 1
+        while start < len(vectors):
+            stop = min(start + min(start, TOGETHER), len(vectors))
+            self.insert(start, stop)
+            start = stop
+
+    def insert(self, start: int, stop: int) -> None:
+        """Link nodes ``start`` to ``stop`` with the ones before them, and with each other."""
+        new = np.arange(start, stop)
+        near = self.search(self.vectors[new], BUILD_BEAM, start, every_layer=True)
+        for layer, links in enumerate(self.links):
+            members = new[new < len(links)]
+            if not len(members):
+                break
+            # Nodes inserted together are candidates for one another too.
+            found = near[layer][:len(members)]
+            among = np.argsort(-(self.vectors[members] @ self.vectors[members].T
+                                 - 3 * np.eye(len(members), dtype=np.float32)), axis=1)[:, :NEIGHBOURS]
+            candidates = np.c_[found, members[among[:, :len(members) - 1]]] if len(members) > 1 else found
+            links[members, :NEIGHBOURS] = chosen = self.spread(members, candidates, NEIGHBOURS)
+            sources, targets = np.repeat(members, chosen.shape[1]), chosen.ravel()
+            self.link_back(links, targets[targets >= 0], sources[targets >= 0])
+
+    def spread(self, nodes: np.ndarray, candidates: np.ndarray, most: int) -> np.ndarray:
+        """Up to ``most`` neighbours for each node: the near ones, but first those not nearer to one already taken."""
+        target = self.vectors[nodes]
+        close = np.einsum("qcd,qd->qc", self.vectors[candidates], target)
+        close[candidates < 0] = -9
+        order = np.argsort(-close, axis=1, kind="stable")[:, :3 * most]
+        candidates, close = np.take_along_axis(candidates, order, 1), np.take_along_axis(close, order, 1)
+        points = self.vectors[candidates]
+        between = np.einsum("qcd,qed->qce", points, points)
+        taken = np.zeros(candidates.shape, bool)
+        for i in range(candidates.shape[1]):
+            shadowed = (taken[:, :i] & (between[:, i, :i] > close[:, i, None])).any(axis=1)
+            taken[:, i] = ~shadowed
+        rank = np.argsort(np.where(close < -5, 2, ~taken), axis=1, kind="stable")[:, :most]
+        result = np.where(np.take_along_axis(close, rank, 1) < -5, -1, np.take_along_axis(candidates, rank, 1))
+        return np.pad(result, ((0, 0), (0, most - result.shape[1])), constant_values=-1)
+
+    def link_back(self, links: np.ndarray, nodes: np.ndarray, sources: np.ndarray) -> None:
+        """Add ``sources`` to the neighbours of ``nodes``; full lists keep a spread choice."""
+        order = np.argsort(nodes, kind="stable")
+        nodes, sources = nodes[order], sources[order]
+        unique, first, counts = np.unique(nodes, return_index=True, return_counts=True)
+        for start in range(0, len(unique), TOGETHER):
+            part = slice(start, start + TOGETHER)
+            width = min(int(counts[part].max()), 4 * NEIGHBOURS)
+            at = first[part, None] + np.arange(width)
+            added = np.where(np.arange(width) < counts[part, None], sources[np.minimum(at, len(sources) - 1)], -1)
+            links[unique[part]] = self.spread(unique[part], np.c_[links[unique[part]], added], links.shape[1])
+
+    def search(self, queries: np.ndarray, beam: int, size: int | None = None, every_layer: bool = False):
+        """The ``beam`` nearest nodes found for each query (-1: none), nearest first.
+
+        ``size`` limits the search to the first nodes; ``every_layer`` returns
+        one such array for each layer, the lowest first.
+        """
+        size = size or len(self.vectors)
+        entry = np.zeros((len(queries), 1), np.int64)
+        results = []
+        for layer in reversed(range(len(self.links))):
+            width = beam if layer == 0 or every_layer else max(THINNING, beam // 4)
+            entry = self.search_layer(queries, self.links[layer], entry, width, min(size, len(self.links[layer])))
+            results.append(entry)
+        return results[::-1] if every_layer else entry
+
+    def search_layer(self, queries: np.ndarray, links: np.ndarray, entry: np.ndarray, beam: int, size: int):
+        count = len(queries)
+        rows = np.arange(count)[:, None]
+        seen = np.zeros((count, size + 1), bool)  # the last column stands for -1
+        seen[:, size] = True
+        ids = np.where(entry < size, entry, -1)
+        close = np.where(ids >= 0, np.einsum("qcd,qd->qc", self.vectors[ids], queries), -9).astype(np.float32)
+        seen[rows, ids] = True
+        done = ids < 0
+        step = max(4, beam // 8)
+        active = np.arange(count)
+        pad = max(0, beam - ids.shape[1])
+        ids, close, done = (np.pad(x, ((0, 0), (0, pad)), constant_values=fill)
+                            for x, fill in ((ids, -1), (close, -9), (done, True)))
+        while len(active):
+            local = np.arange(len(active))[:, None]
+            rank = np.argsort(np.where(done[active], 9, -close[active]), axis=1, kind="stable")[:, :step]
+            nodes = np.where(done[active][local, rank], -1, ids[active][local, rank])
+            done[active[:, None], rank] = True
+            near = np.where(nodes[:, :, None] >= 0, links[nodes], -1).reshape(len(active), -1)
+            near[near >= size] = -1
+            near.sort(axis=1)
+            near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+            near[seen[active[:, None], near]] = -1
+            seen[active[:, None], near] = True
+            width = max(1, int((near >= 0).sum(axis=1).max()))
+            near = -np.sort(-near, axis=1)[:, :width]
+            found = np.einsum("qcd,qd->qc", self.vectors[near], queries[active])
+            found[near < 0] = -9
+            all_ids, all_close = np.c_[ids[active], near], np.c_[close[active], found]
+            all_done = np.c_[done[active], near < 0]
+            keep = np.argsort(-all_close, axis=1, kind="stable")[:, :ids.shape[1]]
+            ids[active], close[active], done[active] = all_ids[local, keep], all_close[local, keep], all_done[local, keep]
+            active = active[~done[active].all(axis=1)]
+        return ids[:, :beam]
