@@ -216,15 +216,52 @@ def test_upsert_can_keep_rating_of_unchanged_transcript(spark):
     assert kept == {"aaaaaaaaaaa": "Positive", "bbbbbbbbbbb": None}
 
 
-def test_text_pieces_keep_text_and_tokens(spark):
-    from vidstack.functions.text import text_pieces
-    words = ["alpha", "béta", "x_1", "don't", "🙂", "gamma"]
-    long_text = " ".join(words[i % len(words)] for i in range(5000))
-    df = spark.createDataFrame([(long_text,), ("q" * 250,)], "v string")
-    rows = df.select(text_pieces("v", 100).alias("p")).collect()
-    for row, original in zip(rows, [long_text, "q" * 250]):
-        assert "".join(row["p"]) == original and max(len(p) for p in row["p"]) <= 100
-    whole = df.limit(1).select(tokens("v")).first()[0]
-    per_piece = df.limit(1).select(F.posexplode(text_pieces("v", 100)).alias("i", "p")).select(
-        "i", tokens("p").alias("t"))
-    assert [t for row in per_piece.orderBy("i").collect() for t in row["t"]] == whole
+def test_long_texts_are_tokenised_whole(spark):
+    # Made-up texts: one word of 100,000 letters, and 200,000 words each followed by an emoji.
+    df = spark.createDataFrame([("q" * 100_000,), ("word\U0001f642 " * 200_000,)], "v string")
+    found = df.select(F.size(tokens("v")).alias("n"), F.length(tokens("v")[0]).alias("first")).collect()
+    assert [tuple(row) for row in found] == [(1, 100_000), (200_000, 4)]
+
+
+def test_durations_and_stamps_are_read_strictly(spark):
+    from vidstack.functions.dates import parse_published
+    from vidstack.functions.durations import clock_seconds, iso_seconds
+    texts = ["PT15M", "PT15M\n", "PT9999999999999999H", "PT" + "9" * 25 + "S"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r[0] for r in df.select(clock_seconds("v")).collect()] == [900, None, None, None]
+    assert [r[0] for r in df.limit(2).select(iso_seconds("v")).collect()] == [900.0, None]
+    stamps = ["2020-01-02T10:20:59Z", "2020-01-02T10:20:60Z", "2020-01-02T10:20:59Z\n"]
+    df = spark.createDataFrame([(t,) for t in stamps], "v string")
+    assert [r[0] is None for r in df.select(parse_published("v")).collect()] == [False, True, True]
+
+
+def test_text_behind_a_json_object_is_bad_json(spark):
+    from vidstack.sources.landing import parse_responses
+    good = '{"items":[{"snippet":{"title":"t"}}]}'
+    bodies = [good, good + "\n", good + " x", good + good, good + "," + good, good[:-1]]
+    rows = spark.createDataFrame([("aaaaaaaaaaa", 40, 200, None, b) for b in bodies],
+                                 "video_id string, deploy_id int, status int, fetched_at timestamp, body string")
+    assert [r["reason"] for r in parse_responses(rows).select("reason").collect()] == [None, None] + ["bad_json"] * 4
+
+
+def test_constant_column_scales_to_zero(spark):
+    from vidstack.operators.features import standardize
+    df = spark.range(324).repartition(4).selectExpr("id", "0.1D as x")
+    assert standardize(df, ["x"], ["id"]).where("x <> 0").count() == 0
+
+
+def test_silhouette_of_a_single_cluster_is_zero(spark):
+    from vidstack.operators.clustering import silhouette
+    points = spark.range(5).selectExpr("id", "0 as cluster", "double(id) as x")
+    assert tuple(silhouette(points, ["x"]).first()) == (0.0, 5)
+
+
+def test_refresh_runs_again_and_resumes(spark, odd, scratch):
+    from vidstack.plans.warehouse import refresh_warehouse
+    from vidstack.sources.tables import DEPLOYS
+    from vidstack.sources.warehouse import Warehouse
+    runs = []
+    for day in (30, 31, 31):
+        refresh_warehouse(spark, odd, scratch, as_of=dt.datetime(2024, 1, day, 12))
+        runs.append(Warehouse(spark, scratch).read("deploys", DEPLOYS).count())
+    assert runs[1] == runs[0] + 1 and runs[2] == runs[1]

@@ -13,7 +13,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 1, 31, 0, 0, 0)
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
 
-PUBLISHED_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+PUBLISHED_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 

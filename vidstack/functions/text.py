@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of two or more Unicode letters, digits or underscores.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# The possessive quantifier never backtracks, so matching takes constant stack however long a text is.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
 # The English stop list the sentiment model was trained with (the 318-word list
 # of scikit-learn's text vectorisers), in alphabetical order.
@@ -33,26 +34,6 @@ would yet you your yours yourself yourselves
 """.split())
 
 
-# Longest piece a text is cut into before tokenising.  A piece ends just
-# before a character that cannot be part of a token, so no token is split; a
-# run of token characters longer than this (no separator at all) is cut
-# plainly, so no text is ever dropped.
-TEXT_PIECE = 65536
-
-
-def text_pieces(col: str | Column, size: int = TEXT_PIECE) -> Column:
-    """A text cut into consecutive pieces of at most ``size`` characters.
-
-    Tokenising pieces one row at a time bounds the token array a task builds,
-    however long a single text cell is.  Concatenating the pieces gives the
-    text back exactly.
-    """
-    text = F.col(col) if isinstance(col, str) else col
-    pattern = rf"(?s).{{1,{size}}}(?=[^\p{{L}}\p{{N}}_]|$)|(?s).{{{size}}}"
-    return F.when(F.length(text) <= size, F.array(text)).otherwise(
-        F.regexp_extract_all(text, F.lit(pattern), 0))
-
-
 def tokens(col: str | Column) -> Column:
     """All tokens of a text, lower-cased, in order, repeats kept; NULL stays NULL."""
     text = F.col(col) if isinstance(col, str) else col

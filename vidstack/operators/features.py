@@ -85,10 +85,14 @@ def complete(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_scaler(df: DataFrame, features: list[str]) -> list[tuple[str, float, float]]:
-    """Mean and population deviation of each feature (one aggregate pass)."""
+    """Mean and population deviation of each feature (one aggregate pass).
+
+    Rounding can leave a constant column a tiny deviation; equal extremes make it 0.
+    """
     aggs = []
     for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+        constant = F.min(f) == F.max(f)
+        aggs += [F.avg(f).alias(f"m_{f}"), F.when(constant, 0.0).otherwise(F.stddev_pop(f)).alias(f"s_{f}")]
     row = df.agg(*aggs).first()
     return [(f, row[f"m_{f}"], row[f"s_{f}"]) for f in features]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
-from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens, text_pieces
+from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens
 from vidstack.operators.ranking import dense_codes
 
 NEUTRAL = "Neutral"
@@ -34,11 +34,9 @@ def documents(labelled: DataFrame) -> DataFrame:
 def doc_terms(docs: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """(key, term) for every distinct content term of each document.
 
-    Texts are tokenised in bounded pieces, so a very long transcript does not
-    become one huge token array; pairs repeated across pieces are dropped.
+    A document is tokenised whole; pairs of repeated keys are dropped.
     """
-    pieces = docs.select(key, F.explode(text_pieces("transcript")).alias("_piece"))
-    terms = pieces.select(key, F.explode(distinct_content_tokens("_piece", stop_words)).alias("term"))
+    terms = docs.select(key, F.explode(distinct_content_tokens("transcript", stop_words)).alias("term"))
     return terms.dropDuplicates([key, "term"])
 
 

@@ -117,7 +117,7 @@ def _strip(text: Column) -> Column:
 
 
 def sentiment_trends(videos: DataFrame, period: str = "month") -> DataFrame:
-    rated = videos.where(F.col("sentiment_rating").isin(*RATED))
+    rated = videos.where(F.col("sentiment_rating").isin(*RATED) & F.col("published_date").isNotNull())
     grouped = rated.groupBy(F.trunc(F.to_date("published_date"), period).alias("period_start")).agg(
         F.count(F.lit(1)).alias("rated"),
         F.count_if(F.col("sentiment_rating") == "Positive").alias("positive"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidstack.functions.text import ENGLISH_STOP_WORDS, text_pieces, tokens
+from vidstack.functions.text import ENGLISH_STOP_WORDS, tokens
 from vidstack.operators.ranking import approx_member_quantiles
 from vidstack.operators.snapshots import latest_snapshot
 from vidstack.sources.landing import usable_rows
@@ -45,13 +45,10 @@ def term_counts(texts: DataFrame, text_col: str, key: str | None,
                 stop_words: frozenset[str] | None = ENGLISH_STOP_WORDS) -> DataFrame:
     """Occurrences (and, with a key, distinct documents) per term.
 
-    Long texts are first cut into bounded pieces (see ``text_pieces``), so
-    the token array of one row stays small; terms are then counted per
-    (document, term), which the map side combines.
+    Terms are counted per (document, term), which the map side combines.
     """
     cols = [key] if key else []
-    pieces = texts.select(*cols, F.explode(text_pieces(text_col)).alias("_piece"))
-    exploded = pieces.select(*cols, F.explode(tokens("_piece")).alias("term"))
+    exploded = texts.select(*cols, F.explode(tokens(text_col)).alias("term"))
     if stop_words:
         exploded = exploded.where(~F.col("term").isin(*sorted(stop_words)))
     if key is None:

@@ -175,7 +175,7 @@ SELECT CAST(date_trunc('month', published_date) AS DATE) AS period_start, count(
        count(*) FILTER (WHERE sentiment_rating = 'Positive') AS positive,
        count(*) FILTER (WHERE sentiment_rating = 'Negative') AS negative,
        (count(*) FILTER (WHERE sentiment_rating = 'Positive')) / count(*) AS positive_share
-FROM videos WHERE sentiment_rating IN ('Positive', 'Negative') GROUP BY 1
+FROM videos WHERE sentiment_rating IN ('Positive', 'Negative') AND published_date IS NOT NULL GROUP BY 1
 """
 
 TOPIC_RESONANCE_SQL = """

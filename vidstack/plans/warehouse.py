@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidstack.functions.dates import DEFAULT_AS_OF
+from vidstack.functions.dates import DEFAULT_AS_OF, as_of_utc
 from vidstack.operators import snapshots
 from vidstack.operators import warehouse as ops
 from vidstack.operators.clustering import score_popularity as score_popularity_op
@@ -26,7 +26,7 @@ from vidstack.plans.sentiment import train
 from vidstack.session import scratch_path
 from vidstack.sources import landing, models
 from vidstack.sources.tables import CATEGORIES, DEPLOYS, REJECTS, VIDEO_STATS, VIDEOS, Tables
-from vidstack.sources.warehouse import Warehouse, side_table
+from vidstack.sources.warehouse import Warehouse, list_dirs, side_table
 
 log = logging.getLogger(__name__)
 
@@ -171,18 +171,24 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     videos, append facts, set previous-week values and expire old runs in one
     rewrite, then label popularity and sentiment.  Intermediate results are
     written tables, so a lost executor re-runs a step, not the whole chain.
+    A run is known by its ``as_of``: starting it again after a failure resumes
+    it under the same id, with side tables of its own.
     """
     wh = open_warehouse(spark, warehouse_root)
     t = Tables(spark, root)
     create_tables(wh)
     for name in (CATEGORY_DIM, DEPLOY_DIM, VIDEO_DIM, FACTS):
-        if wh.read(name, _SCHEMAS[name]).limit(1).count() == 0:
+        # Only a table as created is filled; one that retention has emptied stays empty.
+        if wh.versions(name) == [1] and wh.read(name, _SCHEMAS[name]).isEmpty():
             wh.write_version(name, getattr(t, name), _PARTITIONS.get(name))
 
     deploys = wh.read(DEPLOY_DIM, DEPLOYS)
-    registered = ops.register_deploy(deploys, as_of).join(deploys.select("deploy_id"), "deploy_id", "left_anti")
-    run_id = wh.append(DEPLOY_DIM, registered).agg(F.max("deploy_id")).first()[0]
-    run_dir = f"{wh.root}/_runs/run={run_id}"
+    run_id = deploys.where(F.col("deployed_at") == as_of_utc(as_of)).agg(F.max("deploy_id")).first()[0]
+    if run_id is None:
+        registered = ops.register_deploy(deploys, as_of).join(deploys.select("deploy_id"), "deploy_id", "left_anti")
+        run_id = wh.append(DEPLOY_DIM, registered).agg(F.max("deploy_id")).first()[0]
+    attempt = len(list_dirs(spark, f"{wh.root}/_runs/run={run_id}")) + 1
+    run_dir = f"{wh.root}/_runs/run={run_id}/attempt={attempt}"
     side_table(spark, "fetch-list", landing.discover_video_ids(t.id_listing), f"{run_dir}/fetch_list")
     side_table(spark, "quarantine", landing.quarantine_responses(t.api_responses), f"{run_dir}/quarantine")
     flat = side_table(spark, "flat", landing.flatten_responses(t.api_responses), f"{run_dir}/flat")
@@ -203,7 +209,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     wh.write_version(FACTS, ops.write_back_popularity(facts, labels), _PARTITIONS[FACTS])
 
     if sentiment_model is None:
-        sentiment_model = f"{wh.root}/_models/sentiment"
+        sentiment_model = f"{run_dir}/sentiment_model"
         train(spark, root, sentiment_model)
     params = models.load_sentiment_model(spark, sentiment_model)[1]
     wh.write_version(VIDEO_DIM, ops.write_back_sentiment(videos, score_sentiment_op(videos, params)))

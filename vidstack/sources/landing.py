@@ -60,6 +60,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # shape; only those rows are re-checked with a full JSON parse.
     bad_json = F.col("body").isNull() | F.when(
         F.col("_doc._corrupt").isNotNull(), F.try_parse_json("body").isNull()).otherwise(F.lit(False))
+    # Both parsers stop after the first value; in brackets, anything behind it breaks the array or adds to it.
+    values = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    bad_json |= F.coalesce(values != 1, F.lit(True))
     no_items = F.coalesce(F.size("_doc.items") <= 0, F.lit(True))
     reason = (F.when(~valid_id("video_id"), "bad_id")
               .when(F.col("status") != 200, "http_status")

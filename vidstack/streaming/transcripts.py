@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidstack.session import scratch_path
 from vidstack.sources import landing
 from vidstack.sources.tables import TRANSCRIPT_SEGMENTS
 from vidstack.streaming.common import (
-    read_keyed_log, run_until_caught_up, table_stream, write_batch, write_keyed_batch,
+    read_keyed_log, read_log, run_until_caught_up, table_stream, write_batch, write_keyed_batch,
 )
 
 _TRANSCRIPT = "video_id string, transcript string, n_segments bigint"
@@ -17,7 +18,7 @@ _TRANSCRIPT = "video_id string, transcript string, n_segments bigint"
 
 def read_current_transcripts(spark: SparkSession, out: str) -> DataFrame:
     """Each video's transcript from the newest batch that rebuilt it."""
-    log = spark.read.schema(_TRANSCRIPT + ", batch_id long").parquet(f"{out}/transcript_log")
+    log = read_log(spark, f"{out}/transcript_log", StructType.fromDDL(_TRANSCRIPT + ", batch_id long"))
     best = log.groupBy("video_id").agg(F.max(F.struct("batch_id", "transcript", "n_segments")).alias("_b"))
     return best.select("video_id", "_b.transcript", "_b.n_segments")
 
