@@ -117,8 +117,8 @@ def grouped(df: DataFrame, bits_column: str, id_column: str = "doc_id", max_dist
     firsts = written(rows.groupBy(bits.alias("bits")).agg(F.min(order).alias("first")), "firsts")
     linked = components(close_pairs(firsts.select("bits"), max_distance)).withColumnRenamed("node", "bits")
     best = firsts.join(linked, "bits").groupBy("root").agg(F.min("first").alias("best"))
-    groups = (firsts.join(linked.join(best, "root"), "bits", "left")
-              .select(F.col("bits").alias("of_bits"), F.coalesce("best", "first").alias("of_group")))
+    groups = written(firsts.join(linked.join(best, "root"), "bits", "left")
+                     .select(F.col("bits").alias("of_bits"), F.coalesce("best", "first").alias("of_group")), "groups")
     return rows.join(groups, bits == groups["of_bits"]).select(
         *(column(rows, name) for name in df.columns), groups["of_group"]["id"].alias(group),
         (groups["of_group"]["row"] == column(rows, row)).alias(kept))
