@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vidstack.llm.tables import about, column, held_out, read
@@ -67,51 +68,64 @@ def grams(text: str | None) -> Iterator[np.ndarray]:
         before = signs[-(ORDER - 1):]
 
 
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Chances of the last sign in each context: discounted counts, the rest shared out by the next lower order."""
+    width = 1 << SIGN_BITS
+    table = counts.reshape(-1, width).astype(np.float32)
+    total = table.sum(axis=1, keepdims=True)
+    kinds = (table > 0).sum(axis=1, keepdims=True, dtype=np.float32)
+    rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+    share = np.maximum(table - np.float32(DISCOUNT), 0) / np.maximum(total, 1)
+    context = lower.reshape(-1, width)
+    return (share.reshape(-1, *context.shape) + rest.reshape(-1, len(context), 1) * context).astype(np.float32).ravel()
+
+
+def contexts(grams_seen: np.ndarray) -> list[np.ndarray]:
+    """In how many contexts each shorter gram occurs, for the orders 1 to ORDER - 1."""
+    below = GRAMS >> SIGN_BITS
+    tables = [np.bincount(grams_seen % below, minlength=below)]
+    while len(tables[-1]) > 1 << SIGN_BITS:
+        tables.append((tables[-1].reshape(1 << SIGN_BITS, -1) > 0).sum(axis=0))
+    return tables[::-1]
+
+
+def log_ratios(toxic: tuple[np.ndarray, np.ndarray], ordinary: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """For every gram, how much likelier its last sign is in toxic than in ordinary text (natural logarithm).
 
-    ``toxic`` and ``ordinary`` hold the grams' counts.  Both models are
+    Each class gives its different grams and their counts.  Both models are
     interpolated Kneser-Ney: the highest order discounts its counts, lower
     orders count in how many contexts a sign occurs.  Up to SHARED_ORDER those
     contexts are counted over both classes, so that an expression too rare to
     judge is about as likely in either.
     """
-    width = 1 << SIGN_BITS
-
-    def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        table = counts.reshape(-1, width)
-        total = table.sum(axis=1, keepdims=True, dtype=np.float32)
-        kinds = (table > 0).sum(axis=1, keepdims=True, dtype=np.float32)
-        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-        share = np.maximum(table - np.float32(DISCOUNT), 0) / np.maximum(total, 1)
-        context = lower.reshape(-1, width)
-        share = share.reshape(-1, *context.shape) if len(context) < len(table) else share
-        return (share + rest.reshape(*share.shape[:-1], 1) * context).astype(np.float32).ravel()
-
-    def below(counts: np.ndarray, orders: int) -> list[np.ndarray]:
-        tables = [counts]
-        for _ in range(orders):
-            tables.append((tables[-1].reshape(width, -1) > 0).sum(axis=0, dtype=np.float32))
-        return tables
-
-    shared = below(toxic + ordinary, ORDER - 1)[ORDER - SHARED_ORDER:]
-    base = np.full(width, 1 / width, np.float32)
-    for counts in reversed(shared):
+    base = np.full(1 << SIGN_BITS, 2.0 ** -SIGN_BITS, np.float32)
+    for counts in contexts(np.union1d(toxic[0], ordinary[0]))[:SHARED_ORDER]:
         base = smoothed(counts, base)
-    models = []
-    for own in (toxic, ordinary):
-        model = base
-        for counts in reversed(below(own.astype(np.float32), ORDER - SHARED_ORDER - 1)):
-            model = smoothed(counts, model)
-        models.append(np.log(np.maximum(model, 1e-9)))
-    return (models[0] - models[1]).astype(np.float16)
+    lower = []
+    for own, _ in (toxic, ordinary):
+        lower.append(base)
+        for counts in contexts(own)[SHARED_ORDER:]:
+            lower[-1] = smoothed(counts, lower[-1])
+    # The highest order is the large one, and is worked out for one first sign at a time.
+    size = GRAMS >> SIGN_BITS
+    ratios = np.empty(GRAMS, np.float16)
+    for start in range(0, GRAMS, size):
+        chances = []
+        for (own, counts), below in zip((toxic, ordinary), lower):
+            here = (own >= start) & (own < start + size)
+            chances.append(smoothed(np.bincount(own[here] - start, counts[here], size), below))
+        ratios[start:start + size] = np.log(np.maximum(chances[0], 1e-9) / np.maximum(chances[1], 1e-9))
+    return ratios
 
 
 def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float, float]:
-    """A text's log-likelihood difference per letter: of all, of the clearly toxic letters alone, and in its worst passage."""
+    """A text's log-likelihood difference per letter: of all, of the clearly toxic letters alone, and in its worst passage.
+
+    A text without letters or digits gives no evidence: 0 for all three.
+    """
     total = clear = letters = 0
     worst, before = -np.inf, np.empty(0, np.float32)
-    for block in grams(text):
+    for block in filter(len, grams(text)):
         found = ratios[block].astype(np.float32)
         total += float(found.sum())
         clear += float(np.maximum(found - 1, 0).sum())
@@ -121,7 +135,7 @@ def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float, float]
         sums = np.r_[0, np.cumsum(near, dtype=np.float64)]
         worst = max(worst, float((sums[size:] - sums[:-size]).max()) / size)
         before = near[-(PASSAGE - 1):]
-    return total / letters, clear / letters, worst
+    return (total / letters, clear / letters, worst) if letters else (0.0, 0.0, 0.0)
 
 
 def counted(labelled: DataFrame) -> DataFrame:
@@ -162,23 +176,23 @@ def logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50, penalty:
 
 
 class ToxicityModel:
-    """Both classes' letter models as one table of log ratios, and the weights that turn evidence into a chance."""
+    """The broadcast table of log ratios (64 MB) and the weights that turn evidence into a chance."""
 
-    def __init__(self, ratios: np.ndarray, weights: np.ndarray):
+    def __init__(self, ratios: Broadcast, weights: np.ndarray):
         self.ratios, self.weights = ratios, weights
 
-    def scorer(self, spark: SparkSession):
-        """A function from a text column to its chance of being toxic, 0 to 1; NULL counts as empty."""
-        shared, weights = spark.sparkContext.broadcast(self.ratios), self.weights
+    def score(self, text: Column) -> Column:
+        """A text's chance of being toxic, 0 to 1; NULL counts as empty."""
+        ratios, weights = self.ratios, self.weights
 
         @F.arrow_udf("double")
         def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                found = np.array([evidence(text, shared.value) for text in texts.to_pylist()]).reshape(-1, 3)
+                found = np.array([evidence(text, ratios.value) for text in texts.to_pylist()]).reshape(-1, 3)
                 line = found * SCALE @ weights[:-1] + weights[-1]
                 yield pa.array(1 / (1 + np.exp(-np.clip(line, -30, 30))))
 
-        return of
+        return of(text)
 
 
 def fit(documents: DataFrame, labels: DataFrame, most: int = 200_000) -> ToxicityModel:
@@ -196,10 +210,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 200_000) -> Toxicit
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     weighs = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 4
     counts = counted(labelled.where(~weighs)).toArrow()
-    tables = np.zeros((2, GRAMS), np.int32)
-    tables[counts["toxic"].to_numpy(), counts["gram"].to_numpy()] = np.minimum(counts["count"].to_numpy(), 1 << 30)
-    ratios = log_ratios(tables[1], tables[0])
-    del tables
+    label, gram, count = (counts[name].to_numpy() for name in ("toxic", "gram", "count"))
+    ratios = log_ratios(*((gram[label == own], count[label == own]) for own in (1, 0)))
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("array<double>")
@@ -210,15 +222,15 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 200_000) -> Toxicit
     rows = labelled.where(weighs).select(of("text").alias("evidence"), "toxic").toArrow().to_pydict()
     found, classes = np.array(rows["evidence"]).reshape(-1, 3) * SCALE, np.array(rows["toxic"], float)
     if 0 < classes.sum() < len(classes):
-        return ToxicityModel(ratios, logistic(found, classes))
-    return ToxicityModel(ratios, np.array([0, 0, 0, 30.0 if classes.any() else -30.0]))
+        return ToxicityModel(shared, logistic(found, classes))
+    return ToxicityModel(shared, np.array([0, 0, 0, 30.0 if classes.any() else -30.0]))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic, learnt from four fifths of the labelled ones."""
     documents = read(spark, root, "documents")
-    score = fit(documents, read(spark, root, "labels")).scorer(spark)
-    return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
+    model = fit(documents, read(spark, root, "labels"))
+    return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
@@ -228,5 +240,5 @@ def without_toxic(documents: DataFrame, labels: DataFrame, least: float = 0.5) -
     ``documents`` needs ``doc_id`` and ``text``; texts that are NULL or empty
     are judged like any other.
     """
-    score = fit(documents, labels).scorer(documents.sparkSession)
-    return documents.where(score(column(documents, "text")) < least)
+    model = fit(documents, labels)
+    return documents.where(model.score(column(documents, "text")) < least)
