@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["categories", "deploys", "videos", "video_stats", "api_responses", "transcript_segments",
-          "id_listing", "raw_metadata", "labelled_transcripts"]
+          "id_listing", "raw_metadata", "labelled_transcripts", "speakers", "calendar_bounds"]
 
 
 def connect(root: str) -> duckdb.DuckDBPyConnection:

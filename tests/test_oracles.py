@@ -21,6 +21,8 @@ CASES = [
     (reports.sentiment_trends, reports.SENTIMENT_TRENDS_SQL, False),
     (reports.topic_resonance, reports.TOPIC_RESONANCE_SQL, False),
     (reports.popularity_by_tag, reports.POPULARITY_BY_TAG_SQL, False),
+    (reports.popularity_by_speaker, reports.POPULARITY_BY_SPEAKER_SQL, False),
+    (catalog.calendar_dim, catalog.CALENDAR_DIM_SQL, False),
     (reports.sentiment_by_category, reports.SENTIMENT_BY_CATEGORY_SQL, False),
     (catalog.title_length, catalog.TITLE_LENGTH_SQL, False),
     (catalog.date_parts, catalog.DATE_PARTS_SQL, False),

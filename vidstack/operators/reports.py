@@ -155,6 +155,18 @@ def popularity_by_tag(facts: DataFrame, videos: DataFrame) -> DataFrame:
     return grouped.withColumn("like_rate", ratio("total_likes", "total_views"))
 
 
+def popularity_by_speaker(facts: DataFrame, speakers: DataFrame) -> DataFrame:
+    """Views, likes and comments per speaker from each video's latest snapshot.
+
+    A video counts in full for each of its speakers, once however often the
+    speaker is listed for it; names are compared as stored.
+    """
+    latest = latest_snapshot(facts, _COUNTERS).select("video_id", *_COUNTERS)
+    named = speakers.where(F.col("speaker").isNotNull()).select("video_id", "speaker").distinct()
+    return latest.join(named, "video_id").groupBy("speaker").agg(
+        F.count(F.lit(1)).alias("videos"), *(F.sum(c).alias(c) for c in ("total_views", "total_likes", "total_comments")))
+
+
 def sentiment_by_category(facts: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Share of positively rated transcripts per category of the latest snapshot."""
     latest = latest_snapshot(facts, ["category_id"]).select("video_id", "category_id")

@@ -30,6 +30,14 @@ def days_since_published(spark: SparkSession, root: str, as_of: dt.datetime = DE
     return videos.select("video_id", days_since("published_date", as_of).alias("days"))
 
 
+def calendar_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day from the earliest first to the latest last day of the stored bounds, keys from 1."""
+    bounds = Tables(spark, root).calendar_bounds.agg(F.min("first_day").alias("first"), F.max("last_day").alias("last"))
+    days = bounds.where("first <= last").select("first", F.explode(F.sequence("first", "last")).alias("day"))
+    return days.select((F.date_diff("day", "first") + 1).alias("date_id"), F.year("day").alias("year"),
+                       F.month("day").alias("month"), F.dayofmonth("day").alias("day"))
+
+
 def lookup_date_id(spark: SparkSession, root: str) -> DataFrame:
     """The calendar key of each video's publication day (computed, not joined)."""
     videos = Tables(spark, root).videos
@@ -165,3 +173,11 @@ UNION ALL
 SELECT 'tags', tags, CAST(dense_rank() OVER (ORDER BY tags COLLATE "C") - 1 AS BIGINT)
 FROM (SELECT DISTINCT tags FROM raw_metadata WHERE tags IS NOT NULL AND tags NOT IN ('', 'NA'))
 """
+
+CALENDAR_DIM_SQL = """
+WITH bounds AS (SELECT min(first_day) AS first, max(last_day) AS last FROM calendar_bounds),
+days AS (SELECT first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds)
+SELECT CAST(date_diff('day', first, d) + 1 AS INTEGER) AS date_id, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM days
+"""

@@ -83,6 +83,12 @@ def popularity_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return ops.popularity_by_tag(t.video_stats, t.videos)
 
 
+def popularity_by_speaker(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and comments per speaker from latest snapshots."""
+    t = Tables(spark, root)
+    return ops.popularity_by_speaker(t.video_stats, t.speakers)
+
+
 def sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Share of positive transcripts per category of each video's latest snapshot."""
     t = Tables(spark, root)
@@ -200,6 +206,14 @@ FROM ({LATEST_SNAPSHOT_SQL}) l JOIN tags t ON t.video_id = l.video_id
 WHERE t.tag <> '' GROUP BY t.tag
 """
 
+POPULARITY_BY_SPEAKER_SQL = f"""
+SELECT s.speaker, count(*) AS videos, sum(l.total_views) AS total_views, sum(l.total_likes) AS total_likes,
+       sum(l.total_comments) AS total_comments
+FROM ({LATEST_SNAPSHOT_SQL}) l
+JOIN (SELECT DISTINCT video_id, speaker FROM speakers WHERE speaker IS NOT NULL) s ON s.video_id = l.video_id
+GROUP BY s.speaker
+"""
+
 SENTIMENT_BY_CATEGORY_SQL = f"""
 SELECT l.category_id, c.category_name, count(*) AS rated,
        count(*) FILTER (WHERE v.sentiment_rating = 'Positive') AS positive,

@@ -92,6 +92,8 @@ SCHEMAS: dict[str, StructType] = {
     "id_listing": ID_LISTING,
     "raw_metadata": RAW_METADATA,
     "labelled_transcripts": LABELLED_TRANSCRIPTS,
+    "speakers": StructType().add("video_id", "string").add("speaker", "string"),
+    "calendar_bounds": StructType().add("first_day", "date").add("last_day", "date"),
 }
 
 
