@@ -15,7 +15,7 @@ from vidstack.llm.merges import NEVER, Merges, byte_letters, tokenizer_path, uns
 from vidstack.llm.tables import read
 
 # Remembered words per Python worker (some 200 bytes each); beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 WORDS_AT_ONCE = 500_000
 # The split of byte-level vocabularies: contractions, words, numbers and signs with the blank before them, blanks.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -49,7 +49,11 @@ class ByteEncoder:
         self.spines()
         self.proposals = {self.text[at]: at for at in np.flatnonzero(self.whole).tolist()}
         self.longest = max(map(len, self.proposals))
-        self.known: dict[str, tuple[int, ...]] = {special: (at,) for special, at in self.merges.specials.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Known words and their ids, as 32-bit numbers; at first only the special tokens."""
+        self.known = {special: np.int32(at).tobytes() for special, at in self.merges.specials.items()}
 
     def spines(self) -> None:
         """What stands at each token's edges while it is being merged, and until which rank.
@@ -133,7 +137,9 @@ class ByteEncoder:
             ends = np.cumsum(counts)
             for i, start, end in zip(failed.tolist(), (ends - counts).tolist(), ends.tolist()):
                 proposed[i] = symbols[start:end].tolist()
-        self.known.update(zip(words, map(tuple, proposed)))
+        ids = np.fromiter(chain.from_iterable(proposed), np.int32).tobytes()
+        ends = (4 * np.cumsum([len(tokens) for tokens in proposed])).tolist()
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
     def split(self, text: str) -> list[str]:
         """A text's words.  A text with letters of very new Unicode versions is left to the tokenizer's own rules."""
@@ -157,12 +163,12 @@ class ByteEncoder:
 
     def settle(self, block: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
-            self.known = {special: (at,) for special, at in self.merges.specials.items()}
+            self.forget()
         unseen = set(chain.from_iterable(block)) - self.known.keys()
         if unseen:
             self.learn(list(unseen))
         for words in block:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, tokens: list[int] | None) -> str:
         """The text of token ids, special tokens written out; bytes that aren't UTF-8 become U+FFFD."""
