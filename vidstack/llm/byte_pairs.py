@@ -48,7 +48,10 @@ class ByteEncoder:
         self.single = np.array([self.merges.vocab[letter] for letter in letters], np.int64)
         self.spines()
         self.proposals = {self.text[at]: at for at in np.flatnonzero(self.whole).tolist()}
-        self.longest = max(map(len, self.proposals))
+        # How long tokens with the same first three bytes can be.
+        self.longest: dict[bytes, int] = {}
+        for token in self.proposals:
+            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         self.forget()
 
     def forget(self) -> None:
@@ -112,7 +115,7 @@ class ByteEncoder:
         """Greedy longest match."""
         tokens, at, end = [], 0, len(word)
         while at < end:
-            size = min(self.longest, end - at)
+            size = min(self.longest.get(word[at:at + 3], 2), end - at)
             while (token := self.proposals.get(word[at:at + size])) is None:
                 size -= 1
             tokens.append(token)
