@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["categories", "deploys", "videos", "video_stats", "api_responses", "transcript_segments",
-          "id_listing", "raw_metadata", "labelled_transcripts", "speakers", "calendar_bounds"]
+          "id_listing", "raw_metadata", "labelled_transcripts", "speakers", "calendar_bounds", "descriptions", "comments"]
 
 
 def connect(root: str) -> duckdb.DuckDBPyConnection:

@@ -22,6 +22,7 @@ CASES = [
     (reports.topic_resonance, reports.TOPIC_RESONANCE_SQL, False),
     (reports.popularity_by_tag, reports.POPULARITY_BY_TAG_SQL, False),
     (reports.popularity_by_speaker, reports.POPULARITY_BY_SPEAKER_SQL, False),
+    (reports.traction_trends, reports.TRACTION_TRENDS_SQL, False),
     (catalog.calendar_dim, catalog.CALENDAR_DIM_SQL, False),
     (reports.sentiment_by_category, reports.SENTIMENT_BY_CATEGORY_SQL, False),
     (catalog.title_length, catalog.TITLE_LENGTH_SQL, False),

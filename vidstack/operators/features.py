@@ -12,6 +12,7 @@ from vidstack.functions.dates import DEFAULT_AS_OF, days_since, parse_published
 from vidstack.functions.durations import clock_seconds
 from vidstack.operators.profiling import drop_missing
 from vidstack.operators.ranking import dense_codes
+from vidstack.session import checkpoint_root
 
 # The four features the popularity clustering uses, in model order.
 POPULARITY_FEATURES = ["likes_to_views", "title_length", "days_since_published", "published_year"]
@@ -136,6 +137,9 @@ def clean_dataset(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, pattern: s
         F.dayofmonth(published).alias("published_Day"),
         "category_id", "tags",
     )
+    # Written once: both encodings and the result read it.
+    checkpoint_root(raw.sparkSession)
+    derived = derived.checkpoint()
     cat_codes = dense_codes(derived.select("category_id"), "category_id", code_col="gecodeerde_categorie")
     tag_codes = dense_codes(derived.select("tags"), "tags", code_col="gecodeerde_tags")
     out = derived.join(cat_codes, "category_id", "left").join(tag_codes, "tags", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
@@ -31,12 +31,13 @@ def documents(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("transcript").isNotNull())
 
 
-def doc_terms(docs: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+def doc_terms(docs: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
+              text: str = "transcript") -> DataFrame:
     """(key, term) for every distinct content term of each document.
 
     A document is tokenised whole; pairs of repeated keys are dropped.
     """
-    terms = docs.select(key, F.explode(distinct_content_tokens("transcript", stop_words)).alias("term"))
+    terms = docs.select(key, F.explode(distinct_content_tokens(text, stop_words)).alias("term"))
     return terms.dropDuplicates([key, "term"])
 
 
@@ -87,15 +88,20 @@ def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, key: str = "doc_id"
 
 
 def predict_scores(docs: DataFrame, params: DataFrame, key: str,
-                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
-    """Documents with ``log_odds`` = score(1) - score(0) and ``prediction``."""
+                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None,
+                   text: str = "transcript") -> DataFrame:
+    """Documents with ``log_odds`` = score(1) - score(0) and ``prediction``.
+
+    Term weights are added as decimals, so that equal texts get equal scores in
+    whatever order their terms arrive.
+    """
     priors = {r["label"]: r["log_value"] for r in params.where(F.col("term").isNull()).collect()}
     wide = (params.where(F.col("term").isNotNull()).groupBy("term")
-            .agg(F.max(F.when(F.col("label") == 0, F.col("log_value"))).alias("w0"),
-                 F.max(F.when(F.col("label") == 1, F.col("log_value"))).alias("w1")))
-    pairs = terms if terms is not None else doc_terms(docs, key, stop_words)
+            .agg(*[F.max(F.when(F.col("label") == c, F.col("log_value"))).cast("decimal(28,18)").alias(f"w{c}")
+                   for c in (0, 1)]))
+    pairs = terms if terms is not None else doc_terms(docs, key, stop_words, text)
     present = pairs.join(wide, "term", "inner")
-    sums = present.groupBy(key).agg(F.sum("w0").alias("s0"), F.sum("w1").alias("s1"))
+    sums = present.groupBy(key).agg(*[F.sum(f"w{c}").cast("double").alias(f"s{c}") for c in (0, 1)])
     joined = docs.join(sums, key, "left")
     score0 = F.lit(priors.get(0, float("-inf"))) + F.coalesce("s0", F.lit(0.0))
     score1 = F.lit(priors.get(1, float("-inf"))) + F.coalesce("s1", F.lit(0.0))
@@ -146,7 +152,16 @@ def score_sentiment(videos: DataFrame, params: DataFrame) -> DataFrame:
 def sentiment_three_way(videos: DataFrame, params: DataFrame, margin: float = 1.0) -> DataFrame:
     texts = videos.where(F.col("transcript").isNotNull() & (F.col("transcript") != "")).select(
         "video_id", "transcript")
-    scored = predict_scores(texts, params, "video_id")
-    label = (F.when(F.col("log_odds") > margin, POSITIVE).when(F.col("log_odds") < -margin, NEGATIVE)
-             .otherwise(NEUTRAL))
-    return scored.select("video_id", "log_odds", label.alias("sentiment"))
+    return predict_scores(texts, params, "video_id").select("video_id", "log_odds", sentiment(margin).alias("sentiment"))
+
+
+def sentiment(margin: float) -> Column:
+    """Positive, Negative, or Neutral where ``log_odds`` is within the margin."""
+    return (F.when(F.col("log_odds") > margin, POSITIVE).when(F.col("log_odds") < -margin, NEGATIVE)
+            .otherwise(NEUTRAL))
+
+
+def classify_texts(texts: DataFrame, params: DataFrame, key: str, text: str = "text", margin: float = 1.0) -> DataFrame:
+    """The rows of ``texts`` that have one (blanks count), with ``log_odds`` and ``sentiment``; ``key`` is unique."""
+    present = texts.where(F.col(text).isNotNull() & (F.col(text) != ""))
+    return predict_scores(present, params, key, text=text).withColumn("sentiment", sentiment(margin))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from vidstack.operators.ranking import approx_member_quantiles, exact_percentiles
+from vidstack.operators.ranking import exact_percentiles, from_grid, quantile_grid
 
 # Text cells that the export uses for "missing", compared exactly.
 MISSING_TOKENS = ("", "NA", "null")
@@ -72,16 +72,17 @@ def _long_values(df: DataFrame, names: list[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _moments(long: DataFrame) -> DataFrame:
+def _moments(long: DataFrame, *more: Column) -> DataFrame:
     return long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"), *more)
 
 
-def _describe_frame(df: DataFrame, names: list[str], quantiles: DataFrame) -> DataFrame:
-    long = _long_values(df, names)
-    names_df = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _i int")
-    out = (names_df.join(_moments(long), "column_name", "left").join(quantiles, "column_name", "left")
+def _describe_frame(names: list[str], summaries: DataFrame) -> DataFrame:
+    """One row for each named column, in order, also for those without values."""
+    names_df = summaries.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
+                                                      "column_name string, _i int")
+    out = (names_df.join(summaries, "column_name", "left")
            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
                    F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                    F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max", "_i"))
@@ -91,18 +92,19 @@ def _describe_frame(df: DataFrame, names: list[str], quantiles: DataFrame) -> Da
 def describe_numeric(df: DataFrame, names: tuple[str, ...] | None = EXPORT_NUMERIC) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column."""
     cols = numeric_columns(df, names)
-    quantiles = exact_percentiles(_long_values(df, cols), ["column_name"], "value", [0.25, 0.5, 0.75])
-    return _describe_frame(df, cols, quantiles)
+    long = _long_values(df, cols)
+    quantiles = exact_percentiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    return _describe_frame(cols, _moments(long).join(quantiles, "column_name", "left"))
 
 
 def approx_describe_numeric(df: DataFrame, names: tuple[str, ...] | None = EXPORT_NUMERIC,
                             accuracy: int = 10_000) -> DataFrame:
     """As :func:`describe_numeric` with quartiles from a mergeable quantile
-    sketch (rank error about 1/accuracy) instead of a distributed sort."""
+    sketch instead of a distributed sort; all in one aggregate over one scan."""
     cols = numeric_columns(df, names)
-    long = _long_values(df, cols)
-    q = approx_member_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], accuracy).drop("count")
-    return _describe_frame(df, cols, q)
+    summaries = _moments(_long_values(df, cols), quantile_grid("value", accuracy).alias("grid"))
+    return _describe_frame(cols, summaries.withColumns(
+        {f"q{i}": from_grid(F.col("grid"), F.col("count"), p) for i, p in enumerate((0.25, 0.5, 0.75))}))
 
 
 def _row_key(df: DataFrame) -> list[Column]:

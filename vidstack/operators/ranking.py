@@ -8,7 +8,7 @@ partition size however many rows share a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidstack.session import checkpoint_root
@@ -110,39 +110,31 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     return wide
 
 
-# Groups smaller than this are answered exactly from their sorted values;
-# larger ones from the quantile sketch, whose rank error (one rank of
-# definition plus n / accuracy) is then well under 1% of the group.
-SMALL_GROUP = 200
+# The sketch of a group is read at this many evenly spaced shares, and every group picks among them.
+GRID = 1000
 
 
-def approx_member_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                            accuracy: int = 10_000, small: int = SMALL_GROUP) -> DataFrame:
-    """Per group: count of present values and, per p, a present value whose
-    rank is close to p(n - 1).
-
-    Large groups use ``percentile_approx`` (a mergeable sketch, combined on the
-    map side).  Groups under ``small`` values, where one rank is already more
-    than 1% of the group, take the value at the nearest rank from their sorted
-    values; such a group holds fewer than ``small`` values by definition.
+def quantile_grid(value_col: str, accuracy: int = 10_000) -> Column:
+    """Aggregate: the group's values at all shares i / GRID, from a mergeable sketch combined on the map side."""
+    return F.percentile_approx(value_col, [i / GRID for i in range(GRID + 1)], accuracy)
+
+
+def from_grid(grid: Column, count: Column, p: float) -> Column:
+    """The present value whose rank is nearest to p(count - 1).
+
+    The sketch answers share q with the value of rank ceil(q count), so the
+    middle of the wanted rank's share is looked up.  In small groups that is
+    the wanted value itself, in large ones a value within 0.1% of its rank.
     """
+    rank = F.floor(F.lit(p) * (count - 1) + 0.5)
+    return F.get(grid, F.round((rank + 0.5) / count * GRID).cast("int"))
+
+
+def approx_member_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
+                            accuracy: int = 10_000) -> DataFrame:
+    """Per group: count of present values and, per p, a present value whose rank is close to p(n - 1)."""
     present = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    sketch = present.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value_col, probs, accuracy).alias("_approx"))
-    small_keys = sketch.where(F.col("_n") < small).select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(group_cols)])
-    cond = F.lit(True)
-    for i, c in enumerate(group_cols):
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_k{i}"))
-    exact = (present.join(small_keys, cond, "left_semi").groupBy(*group_cols)
-             .agg(F.sort_array(F.collect_list(value_col)).alias("_sorted")))
-    size = F.size("_sorted")
-    picks = [F.element_at("_sorted", (F.floor(F.lit(p) * (size - 1) + 0.5) + 1).cast("int")).alias(f"_e{i}")
-             for i, p in enumerate(probs)]
-    exact = exact.select(*[F.col(c).alias(f"_x{i}") for i, c in enumerate(group_cols)], *picks)
-    jcond = F.lit(True)
-    for i, c in enumerate(group_cols):
-        jcond = jcond & F.col(c).eqNullSafe(F.col(f"_x{i}"))
-    joined = sketch.join(exact, jcond, "left")
-    return joined.select(*group_cols, F.col("_n").alias("count"),
-                         *[F.coalesce(F.col(f"_e{i}"), F.col("_approx")[i]).alias(f"q{i}")
-                           for i in range(len(probs))])
+    sketch = present.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("count"),
+                                              quantile_grid(value_col, accuracy).alias("_grid"))
+    return sketch.select(*group_cols, "count", *[from_grid(F.col("_grid"), F.col("count"), p).alias(f"q{i}")
+                                                 for i, p in enumerate(probs)])

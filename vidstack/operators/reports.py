@@ -127,18 +127,16 @@ def sentiment_trends(videos: DataFrame, period: str = "month") -> DataFrame:
 
 def topic_resonance(videos: DataFrame) -> DataFrame:
     rated = videos.where(F.col("sentiment_rating").isin(*RATED))
-    per_video = video_tags(rated.select("video_id", "tags")).join(
-        rated.select("video_id", "sentiment_rating"), "video_id", "inner")
-    grouped = per_video.groupBy("tag").agg(
+    grouped = video_tags(rated, "sentiment_rating").groupBy("tag").agg(
         F.count(F.lit(1)).alias("rated"), F.count_if(F.col("sentiment_rating") == "Positive").alias("positive"))
     return grouped.withColumn("positive_share", F.col("positive") / F.col("rated"))
 
 
-def video_tags(videos: DataFrame) -> DataFrame:
-    """(video_id, tag): tags split on ',', trimmed, lower-cased, empty dropped, once per video."""
+def video_tags(videos: DataFrame, *keep: str) -> DataFrame:
+    """(video_id, tag) and the columns to ``keep``: tags split on ',', trimmed, lower-cased, empty dropped, once per video."""
     tags = F.array_distinct(F.filter(F.transform(F.split(F.coalesce("tags", F.lit("")), ","),
                                                  lambda t: F.lower(_strip(t))), lambda t: t != ""))
-    return videos.select("video_id", F.explode(tags).alias("tag"))
+    return videos.select("video_id", *keep, F.explode(tags).alias("tag"))
 
 
 def popularity_by_tag(facts: DataFrame, videos: DataFrame) -> DataFrame:
@@ -176,3 +174,53 @@ def sentiment_by_category(facts: DataFrame, videos: DataFrame, categories: DataF
     names = categories.select("category_id", "category_name")
     return grouped.join(names, "category_id", "left").select(
         "category_id", "category_name", "rated", "positive", (F.col("positive") / F.col("rated")).alias("positive_share"))
+
+
+def traction_trends(facts: DataFrame, deploys: DataFrame, categories: DataFrame) -> DataFrame:
+    """Views and likes gained per run and category since each video's previous snapshot.
+
+    A video's first snapshot has no gain.  One window order serves both the
+    choice of a run's last fact and the look back at the previous run, so the
+    facts are shuffled once, by video.
+    """
+    series = Window.partitionBy("video_id").orderBy("deploy_id", "video_statistics_id")
+    per_run = (facts.select("video_id", "deploy_id", "video_statistics_id", "category_id", "total_views", "total_likes")
+               .withColumn("next_run", F.lead("deploy_id").over(series))
+               .where(F.col("next_run").isNull() | (F.col("next_run") != F.col("deploy_id"))))
+    gains = per_run.withColumns({f"before_{c}": F.lag(c).over(series) for c in ("total_views", "total_likes")})
+    grouped = gains.where(F.col("before_total_views").isNotNull()).groupBy("deploy_id", "category_id").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum(F.col("total_views") - F.col("before_total_views")).alias("views_gained"),
+        F.sum(F.col("total_likes") - F.col("before_total_likes")).alias("likes_gained"),
+        F.sum("before_total_views").alias("views_before"))
+    return (grouped.join(deploys, "deploy_id", "left").join(categories, "category_id", "left")
+            .select("deploy_id", "deployed_at", "category_id", "category_name", "videos", "views_gained", "likes_gained",
+                    ratio("views_gained", "views_before").alias("growth_rate")))
+
+
+def emotional_response_trends(classified: DataFrame) -> DataFrame:
+    """How many viewer comments of each month (UTC) have which sentiment."""
+    month = F.trunc(F.to_date("posted_at"), "month").alias("period_start")
+    return (classified.groupBy(month).agg(F.count(F.lit(1)).alias("comments"), *_sentiment_counts())
+            .withColumn("positive_share", F.col("positive") / F.col("comments")))
+
+
+def _sentiment_counts() -> list[Column]:
+    return [F.count_if(F.col("sentiment") == label).alias(label.lower()) for label in ("Positive", "Neutral", "Negative")]
+
+
+def sentiment_by_speaker(speakers: DataFrame, videos: DataFrame, classified: DataFrame) -> DataFrame:
+    """Rated talks of each speaker, and the sentiment of the comments on their videos.
+
+    Comments are counted per video before they meet the speakers, so a much
+    discussed video is one row there.
+    """
+    named = speakers.where(F.col("speaker").isNotNull()).select("video_id", "speaker").distinct()
+    rated = videos.where(F.col("sentiment_rating").isin(*RATED)).select(
+        "video_id", F.lit(1).alias("rated"), (F.col("sentiment_rating") == "Positive").cast("int").alias("positive"))
+    response = classified.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("sentiment") == "Positive").alias("positive_comments"),
+        F.count_if(F.col("sentiment") == "Negative").alias("negative_comments"))
+    counts = ["rated", "positive", "comments", "positive_comments", "negative_comments"]
+    grouped = (named.join(rated.join(response, "video_id", "full_outer"), "video_id").groupBy("speaker")
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]))
+    return grouped.select("speaker", "rated", "positive", ratio("positive", "rated").alias("positive_share"), *counts[2:])

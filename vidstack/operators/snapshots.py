@@ -82,17 +82,19 @@ def _target_facts(facts: DataFrame, run: int | None) -> DataFrame:
     return facts.where(F.col("deploy_id") == F.lit(run))
 
 
-def previous_week_asof(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def previous_week_asof(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Previous-week counters of each target-run fact from the video's newest
-    snapshot at least six days old (0 and 0 when it has none)."""
+    snapshot at least six days old (0 and 0 when it has none).  ``keep`` names
+    columns of the target-run facts to return as well."""
     run = target_run(facts, deploys, as_of)
     old = _eligible(facts, deploys, as_of)
     newest_old = (old.groupBy("video_id")
                   .agg(F.max(F.struct("deployed_at", "video_statistics_id", "total_views", "total_likes")).alias("o"))
                   .select("video_id", F.col("o.total_views").alias("pv"), F.col("o.total_likes").alias("pl")))
-    target = _target_facts(facts, run).select("video_statistics_id", "video_id", "deploy_id")
+    target = _target_facts(facts, run).select("video_statistics_id", "video_id", "deploy_id", *keep)
     return (target.join(newest_old, "video_id", "left")
-            .select("video_statistics_id", "video_id", "deploy_id",
+            .select("video_statistics_id", "video_id", "deploy_id", *keep,
                     F.coalesce("pv", F.lit(0)).cast("bigint").alias("previous_week_views"),
                     F.coalesce("pl", F.lit(0)).cast("bigint").alias("previous_week_likes")))
 
@@ -140,10 +142,8 @@ def apply_previous_week(facts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def weekly_growth(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Views and likes gained by each target-run video since its week-old snapshot."""
-    prev = previous_week_asof(facts, deploys, as_of)
-    current = facts.select("video_statistics_id", "total_views", "total_likes")
-    joined = prev.join(current, "video_statistics_id", "inner")
-    per_video = (joined.groupBy("video_id")
+    current = previous_week_asof(facts, deploys, as_of, keep=("total_views", "total_likes"))
+    per_video = (current.groupBy("video_id")
                  .agg(F.max(F.struct("video_statistics_id", "total_views", "total_likes",
                                      "previous_week_views", "previous_week_likes")).alias("f")))
     views_gain = F.col("f.total_views") - F.col("f.previous_week_views")

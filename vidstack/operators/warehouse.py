@@ -45,7 +45,12 @@ def checked_incoming(flat: DataFrame) -> DataFrame:
     return inc.withColumn("_reasons", _video_reject_reason(F.col("published_at"), F.col("title"), F.col("duration")))
 
 
-def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame,
+def accepted_videos(flat: DataFrame) -> DataFrame:
+    """Incoming video rows that break no constraint."""
+    return checked_incoming(flat).where(F.size("_reasons") == 0)
+
+
+def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame | None,
                   keep_unchanged_rating: bool = False) -> DataFrame:
     """Type-1 upsert of the video dimension.
 
@@ -55,10 +60,13 @@ def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame,
     leave the stored row untouched.  With ``keep_unchanged_rating`` a stored
     rating survives when the incoming transcript equals the stored one.
     Stored and incoming rows meet in one full outer join on video_id, so each
-    side is computed and shuffled once.
+    side is computed and shuffled once.  Without ``transcripts`` incoming rows
+    have none, for callers that only need the other attributes.
     """
-    accepted = checked_incoming(flat).where(F.size("_reasons") == 0)
-    new_rows = accepted.join(transcripts.select("video_id", "transcript"), "video_id", "left").select(
+    accepted = accepted_videos(flat)
+    told = (accepted.withColumn("transcript", F.lit(None).cast("string")) if transcripts is None
+            else accepted.join(transcripts.select("video_id", "transcript"), "video_id", "left"))
+    new_rows = told.select(
         "video_id", F.col("title").alias("n_title"), F.col("published_at").alias("n_published_date"),
         F.array_join("tags", ", ").alias("n_tags"), F.col("duration").alias("n_duration"),
         F.col("transcript").alias("n_transcript"), F.lit(True).alias("_incoming"))
@@ -87,8 +95,14 @@ def _fact_candidates(facts: DataFrame, flat: DataFrame) -> DataFrame:
     return flat.join(facts.select("video_id", "deploy_id").distinct(), ["video_id", "deploy_id"], "left_anti")
 
 
-def _fact_checks(candidates: DataFrame, videos: DataFrame, categories: DataFrame,
-                 start: dt.date, end: dt.date) -> DataFrame:
+def checked_facts(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories: DataFrame,
+                  start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Landed (video, run) pairs that ``facts`` lacks, with the constraints each one breaks.
+
+    ``videos`` is the dimension after the upsert; of ``facts`` only the landed
+    runs matter.
+    """
+    candidates = _fact_candidates(facts, flat)
     vids = videos.select("video_id", F.col("published_date").alias("_published"), F.lit(True).alias("_known"))
     cats = categories.select("category_id", F.lit(True).alias("_cat_known")).distinct()
     joined = candidates.join(vids, "video_id", "left").join(cats, "category_id", "left")
@@ -101,15 +115,12 @@ def _fact_checks(candidates: DataFrame, videos: DataFrame, categories: DataFrame
     return joined.withColumn("_reasons", reasons).withColumn("_date_id", day_key)
 
 
-def new_facts(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories: DataFrame,
-              start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, base: int | None = None) -> DataFrame:
-    """One new fact per landed (video, run) that passes the constraints.
+def new_facts(checked: DataFrame, base: int) -> DataFrame:
+    """One new fact per row of :func:`checked_facts` that passes the constraints.
 
-    ``videos`` is the dimension after the upsert.  Counters default to 0, the
-    label to NULL and the previous-week columns to 0.  Ids are assigned by
-    :func:`assign_ids` above ``base``, by default the highest id in ``facts``.
+    Counters default to 0, the label to NULL and the previous-week columns to
+    0.  Ids are assigned by :func:`assign_ids` above ``base``.
     """
-    checked = _fact_checks(_fact_candidates(facts, flat), videos, categories, start, end)
     ok = checked.where(F.size("_reasons") == 0)
     rows = ok.select(
         F.col("_date_id").alias("date_id"), "video_id", "category_id", "deploy_id",
@@ -119,25 +130,21 @@ def new_facts(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories:
         F.lit(None).cast("string").alias("popularity_score"),
         F.lit(0).cast("bigint").alias("previous_week_views"),
         F.lit(0).cast("bigint").alias("previous_week_likes"))
-    if base is None:
-        base = facts.agg(F.coalesce(F.max("video_statistics_id"), F.lit(0)).alias("m")).first()["m"]
     return assign_ids(rows, base).select(*FACT_COLUMNS)
 
 
-def fact_rejects(facts: DataFrame, videos: DataFrame, flat: DataFrame, categories: DataFrame,
-                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    checked = _fact_checks(_fact_candidates(facts, flat), videos, categories, start, end)
+def highest_id(facts: DataFrame) -> int:
+    return facts.agg(F.coalesce(F.max("video_statistics_id"), F.lit(0))).first()[0]
+
+
+def fact_rejects(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("_reasons") > 0).select(
         F.lit("fact").alias("target"), "video_id", "deploy_id", F.explode("_reasons").alias("reason"))
 
 
-def constraint_rejects(facts: DataFrame, videos_after: DataFrame, flat: DataFrame,
-                       categories: DataFrame) -> DataFrame:
-    """Every refused incoming video or fact row with each constraint it breaks.
-
-    ``videos_after`` is the video dimension after the upsert of ``flat``.
-    """
-    return video_rejects(flat).unionByName(fact_rejects(facts, videos_after, flat, categories))
+def constraint_rejects(flat: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every refused incoming video or fact row with each constraint it breaks."""
+    return video_rejects(flat).unionByName(fact_rejects(checked))
 
 
 def assign_ids(rows: DataFrame, base: int, buckets: int = 1024) -> DataFrame:
@@ -172,10 +179,11 @@ def expire_snapshots(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime =
 
 
 def write_back_popularity(facts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every fact, with its video's newest label (highest run, then id) when it has one."""
-    labelled = labels.where(F.col("popularity_score").isNotNull()).join(
-        facts.select("video_statistics_id", "deploy_id"), "video_statistics_id", "inner")
-    per_video = (labelled.groupBy("video_id")
+    """Every fact, with its video's newest label (highest run, then id) when it has one.
+
+    ``labels`` has the video, run and id of each labelled fact.
+    """
+    per_video = (labels.where(F.col("popularity_score").isNotNull()).groupBy("video_id")
                  .agg(F.max(F.struct("deploy_id", "video_statistics_id", "popularity_score")).alias("_b"))
                  .select("video_id", F.col("_b.popularity_score").alias("_label")))
     joined = facts.join(per_video, "video_id", "left")

@@ -101,9 +101,10 @@ def score_popularity(spark: SparkSession, root: str, warehouse_root: str | None
     """Popular / Not Popular per fact; the labels are written back into a new
     version of the fact table (newest run's label per video on all its facts)."""
     labelled = labelled_facts(spark, root, as_of)
-    labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
+    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
+                             F.col("popularity_label").alias("popularity_score"))
     _write_back(spark, root, labels, warehouse_root)
-    return labels
+    return labels.drop("deploy_id")
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +140,8 @@ def feature_pair_density(spark: SparkSession, root: str, bins: int = 50) -> Data
 def write_back_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Store each video's newest label on all its facts, as a new fact-table version."""
     labelled = labelled_facts(spark, root)
-    labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
+    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
+                             F.col("popularity_label").alias("popularity_score"))
     updated = _write_back(spark, root, labels, warehouse_root)
     return updated.select("video_statistics_id", "video_id", "deploy_id", "popularity_score")
 

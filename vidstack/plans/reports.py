@@ -100,6 +100,12 @@ def weekly_growth(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
     return snapshots.weekly_growth(t.video_stats, t.deploys, as_of)
 
 
+def traction_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of talk gain the most views and likes from run to run."""
+    t = Tables(spark, root)
+    return ops.traction_trends(t.video_stats, t.deploys, t.categories)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name, session
 # zone UTC) stating what the report jobs above return.
 
@@ -241,3 +247,19 @@ a AS (SELECT avg(secs) FILTER (WHERE ok) AS avg_seconds FROM d)
 SELECT avg_seconds, CAST(floor(avg_seconds / 60) AS BIGINT) AS minutes,
        CAST(floor(avg_seconds - 60 * floor(avg_seconds / 60)) AS BIGINT) AS seconds FROM a
 """
+
+TRACTION_TRENDS_SQL = """
+WITH per_run AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, deploy_id ORDER BY video_statistics_id DESC) AS rn
+                 FROM video_stats) WHERE rn = 1),
+gains AS (
+  SELECT *, lag(total_views) OVER w AS views_before, lag(total_likes) OVER w AS likes_before
+  FROM per_run WINDOW w AS (PARTITION BY video_id ORDER BY deploy_id))
+SELECT g.deploy_id, d.deployed_at, g.category_id, c.category_name, count(*) AS videos,
+       CAST(sum(total_views - views_before) AS BIGINT) AS views_gained,
+       CAST(sum(total_likes - likes_before) AS BIGINT) AS likes_gained,
+       CASE WHEN sum(views_before) <> 0 THEN sum(total_views - views_before) / sum(views_before) END AS growth_rate
+FROM gains g LEFT JOIN deploys d ON d.deploy_id = g.deploy_id LEFT JOIN categories c ON c.category_id = g.category_id
+WHERE views_before IS NOT NULL
+GROUP BY g.deploy_id, d.deployed_at, g.category_id, c.category_name
+"""

@@ -192,7 +192,7 @@ FROM ({_DOCS}) GROUP BY label
 """
 
 
-def _scores_sql(source: str, key: str, min_df: int, max_df: float) -> str:
+def scores_sql(source: str, key: str, min_df: int, max_df: float) -> str:
     return f"""
 WITH params AS ({naive_bayes_fit_sql(min_df, max_df)}),
 priors AS (SELECT max(log_value) FILTER (WHERE label = 0) AS p0, max(log_value) FILTER (WHERE label = 1) AS p1
@@ -209,7 +209,7 @@ SELECT *, score1 - score0 AS log_odds, CASE WHEN score1 > score0 THEN 1 ELSE 0 E
 
 def naive_bayes_predict_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
     return (f"SELECT doc_id, label, CAST(prediction AS INTEGER) AS prediction, log_odds "
-            f"FROM ({_scores_sql(_DOCS, 'doc_id', min_df, max_df)})")
+            f"FROM ({scores_sql(_DOCS, 'doc_id', min_df, max_df)})")
 
 
 def confusion_matrix_sql(min_df: int = MIN_DF, max_df: float = MAX_DF) -> str:
@@ -249,7 +249,7 @@ def sentiment_three_way_sql(min_df: int = MIN_DF, max_df: float = MAX_DF, margin
     return f"""
 SELECT video_id, log_odds, CASE WHEN log_odds > {margin} THEN 'Positive' WHEN log_odds < -{margin} THEN 'Negative'
                                ELSE 'Neutral' END AS sentiment
-FROM ({_scores_sql(_TEXTS, 'video_id', min_df, max_df)})
+FROM ({scores_sql(_TEXTS, 'video_id', min_df, max_df)})
 """
 
 

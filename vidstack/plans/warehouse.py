@@ -87,7 +87,8 @@ def _landed_rows(spark: SparkSession, wh: Warehouse, t: Tables) -> DataFrame:
 
 def _upsert(wh: Warehouse, t: Tables, flat: DataFrame) -> DataFrame:
     videos = _adopt(wh, t, VIDEO_DIM)
-    transcripts = landing.assemble_transcripts(t.transcript_segments)
+    wanted = ops.accepted_videos(flat).select("video_id")
+    transcripts = landing.assemble_transcripts(t.transcript_segments.join(wanted, "video_id", "left_semi"))
     return wh.write_version(VIDEO_DIM, ops.upsert_videos(videos, flat, transcripts))
 
 
@@ -101,14 +102,18 @@ def upsert_videos(spark: SparkSession, root: str, warehouse_root: str | None = N
     return _upsert(wh, t, flat)
 
 
+def _landed_runs(facts: DataFrame, flat: DataFrame) -> DataFrame:
+    """The facts of the runs that landed; runs are few, so the scan is pruned by their list."""
+    return facts.where(F.col("deploy_id").isin([row[0] for row in flat.select("deploy_id").distinct().collect()]))
+
+
 def _append_facts(wh: Warehouse, t: Tables, flat: DataFrame, videos_after: DataFrame,
                   rejects_to: str | None) -> DataFrame:
     facts = _adopt(wh, t, FACTS)
-    categories = _state(wh, t, CATEGORY_DIM)
-    rejects = ops.constraint_rejects(facts, videos_after, flat, categories)
-    side_table(wh.spark, "rejects", rejects, rejects_to)
-    new = ops.new_facts(facts, videos_after, flat, categories)
-    return wh.append(FACTS, new, _PARTITIONS[FACTS])
+    checked = ops.checked_facts(_landed_runs(facts, flat), videos_after, flat, _state(wh, t, CATEGORY_DIM))
+    checked = side_table(wh.spark, "checked", checked)
+    side_table(wh.spark, "rejects", ops.constraint_rejects(flat, checked), rejects_to)
+    return wh.append(FACTS, ops.new_facts(checked, ops.highest_id(facts)), _PARTITIONS[FACTS])
 
 
 def load_snapshot_facts(spark: SparkSession, root: str, warehouse_root: str | None = None,
@@ -124,9 +129,10 @@ def load_snapshot_facts(spark: SparkSession, root: str, warehouse_root: str | No
 def constraint_rejects(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """Refused incoming video and fact rows with their reasons, written aside."""
     t = Tables(spark, root)
-    flat = landing.flatten_responses(t.api_responses)
-    videos_after = ops.upsert_videos(t.videos, flat, landing.assemble_transcripts(t.transcript_segments))
-    rejects = ops.constraint_rejects(t.video_stats, videos_after, flat, t.categories)
+    flat = side_table(spark, "flat", landing.flatten_responses(t.api_responses))
+    videos_after = ops.upsert_videos(t.videos, flat, None)
+    checked = ops.checked_facts(_landed_runs(t.video_stats, flat), videos_after, flat, t.categories)
+    rejects = ops.constraint_rejects(flat, checked)
     return side_table(spark, "rejects", rejects.select(*REJECTS.names), rejects_to)
 
 
@@ -205,7 +211,8 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
 
     videos = wh.read(VIDEO_DIM, VIDEOS)
     labelled, _ = score_popularity_op(facts, videos, as_of)
-    labels = labelled.select("video_statistics_id", "video_id", F.col("popularity_label").alias("popularity_score"))
+    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
+                             F.col("popularity_label").alias("popularity_score"))
     wh.write_version(FACTS, ops.write_back_popularity(facts, labels), _PARTITIONS[FACTS])
 
     if sentiment_model is None:

@@ -94,10 +94,11 @@ SCHEMAS: dict[str, StructType] = {
     "labelled_transcripts": LABELLED_TRANSCRIPTS,
     "speakers": StructType().add("video_id", "string").add("speaker", "string"),
     "calendar_bounds": StructType().add("first_day", "date").add("last_day", "date"),
+    "descriptions": StructType().add("video_id", "string").add("description", "string"),
+    "comments": (StructType().add("comment_id", "long").add("video_id", "string").add("posted_at", "timestamp")
+                 .add("text", "string")),
 }
 
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return os.path.join(root, f"{name}.parquet")
