@@ -122,3 +122,14 @@ def test_embeddings_equal_a_comparison_of_all_pairs(spark):
     truth = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     assert all(found[i] <= truth[i] for i in range(600)) and sum(found.values()) >= 0.95 * truth.sum()
     assert all(found[i] == 0 for i in range(600, 604))
+
+
+def test_every_copy_of_a_vector_is_linked(spark):
+    rng = np.random.default_rng(7)
+    points = np.r_[np.repeat(rng.normal(size=(1, 16)), 3000, axis=0), rng.normal(size=(1000, 16))]
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    truth = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = embeddings.linked_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(truth.tolist()))
+    assert {r["component_id"] for r in rows if r["vec_id"] < 3000} == {0}

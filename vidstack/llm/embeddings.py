@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by small-world graphs, one for each shard of the vectors."""
+"""Near-duplicate embeddings by comparing all different vectors, block against block."""
 
 from __future__ import annotations
 
@@ -7,54 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vidstack.llm.components import components
-from vidstack.llm.small_world import NEIGHBOURS, SmallWorld
 from vidstack.llm.tables import read, written
 
-SHARD_ROWS = 16_384
-BLOCK_ROWS = 8_192
-QUERIES_AT_ONCE = 512
-FIRST_BEAM = 32
-# Queries of each batch whose results are compared with all vectors of the shard, and what they must reach.
-AUDITED = 16
-AUDIT_RECALL = 0.98
+# Different vectors of a block; a task holds two blocks.
+BLOCK_ROWS = 16_384
+COMPARED_AT_ONCE = 256
 
 
-def unit_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and double-precision unit vectors, in an order that no input order can skew."""
-    rows = table["row"].to_numpy()
-    values = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    values = values / np.abs(values).max(axis=1, keepdims=True)
-    order = np.random.default_rng(42).permutation(len(rows))
-    order = np.argsort(rows, kind="stable")[order]
-    return rows[order], (values / np.linalg.norm(values, axis=1, keepdims=True))[order]
-
-
-def close_nodes(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """For every query the nodes found with a cosine of at least ``least``, checked in double precision.
-
-    A query whose whole beam is that close may have more such neighbours, and
-    searches again with twice the beam.  So do all of them while a sample,
-    compared with every vector of the graph, misses too many.
-    """
-    found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
-    open_queries, beam = np.arange(len(queries)), FIRST_BEAM
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = [np.flatnonzero(vectors @ queries[i] >= least) for i in audited]
-    while len(open_queries):
-        nodes = graph.search(queries[open_queries].astype(np.float32), min(beam, len(vectors)))
-        close = (nodes >= 0) & (np.einsum("qcd,qd->qc", vectors[nodes], queries[open_queries]) >= least)
-        for i, row, good in zip(open_queries.tolist(), nodes, close):
-            found[i] = row[good]
-        if beam >= len(vectors):
-            break
-        full = open_queries[close.sum(axis=1) > 0.8 * beam]
-        settled = [(len(found[i]), len(true)) for i, true in zip(audited.tolist(), truth) if i not in full]
-        beam *= 2
-        if sum(got for got, _ in settled) < AUDIT_RECALL * sum(there for _, there in settled):
-            open_queries = np.arange(len(queries))
-        else:
-            open_queries = full
-    return found
+def unit(values: np.ndarray) -> np.ndarray:
+    """Double-precision unit vectors; scaled first, so that no square overflows or vanishes."""
+    values = values.astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
 def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,88 +43,77 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """How many vectors each one is linked with, and the group that links reach.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Two rows are linked if their
-    cosine is at least ``least``; of such pairs nearly all are found, and none
-    below.  Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest
-    ``vec_id`` reachable, its own included) and ``kept`` (whether that is its
-    own).  Vectors that are NULL, empty or zero or that hold NULL or non-finite
-    components have no links, and vectors of different lengths have none with
-    each other.  Repeated rows are rows like any other.
-
-    The vectors are dealt to shards of bounded size by a hash, each with a graph
-    of its own; every block of vectors then searches every shard.  Of the links
-    found, a task returns only counts and a spanning forest.
+    cosine is at least ``least``; all such pairs count.  Returns ``vec_id``,
+    ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable, its own
+    included) and ``kept`` (whether that is its own).  Vectors that are NULL,
+    empty or zero or that hold NULL or non-finite components have no links, and
+    vectors of different lengths have none with each other.  Repeated rows are
+    rows like any other.
+
+    Equal vectors are one node with a count, so copies cost nothing.  A hash
+    deals the nodes to blocks of bounded size, and each pair of blocks is
+    compared once, by a matrix product.  Of the links found, a task returns only
+    counts and a spanning forest.
     """
-    rows = written(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"),
-                                  F.monotonically_increasing_id().alias("row")), "vectors")
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = np.float32 if single else np.float64
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (rows.where(finite & F.exists("vector", lambda x: x != 0))
-              .select("row", "vector", F.size("vector").alias("width")))
-    spans = [(row["width"], -(-row["count"] // SHARD_ROWS), -(-row["count"] // BLOCK_ROWS))
-             for row in usable.groupBy("width").count().collect()]
+    # 128 bits tell different vectors apart.
+    rows = rows.withColumn("alike", F.when(finite & F.exists("vector", lambda x: x != 0), F.array(
+        F.xxhash64(F.lit(0), "vector"), F.xxhash64(F.lit(1), "vector"))))
+    nodes = written(rows.where(F.col("alike").isNotNull()).groupBy("alike", "vector")
+                    .agg(F.count("*").alias("times"), F.min("vec_id").alias("first"))
+                    .select("*", F.monotonically_increasing_id().alias("node"), F.size("vector").alias("width")), "vectors")
+    spans = [(row["width"], -(-row["count"] // BLOCK_ROWS)) for row in nodes.groupBy("width").count().collect()]
     if not spans:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                            F.col("vec_id").cast("bigint").alias("component_id"), F.lit(True).alias("kept"))
-    counts = F.create_map(*(F.lit(x) for width, shards, blocks in spans for x in (width, F.array(F.lit(shards), F.lit(blocks)))))
-    usable = usable.withColumn("counts", counts[F.col("width")])
-
-    def build(table: pa.Table) -> pa.Table:
-        numbers, points = unit_rows(table)
-        graph = SmallWorld(points)
-        return pa.table({"width": table["width"][:1], "shard": table["shard"][:1], "blocks": table["blocks"][:1],
-                         "rows": [numbers.tobytes()], "points": [points.tobytes()],
-                         "links": [[layer.tobytes() for layer in graph.links]]})
-
-    def block(table: pa.Table) -> pa.Table:
-        numbers, points = unit_rows(table)
-        return pa.table({"width": table["width"][:1], "block": table["block"][:1], "shards": table["shards"][:1],
-                         "rows": [numbers.tobytes()], "points": [points.tobytes()]})
-
-    def dealt(seed: int, into: int):
-        return F.pmod(F.xxhash64("row", F.lit(seed)), F.col("counts")[into]).cast("int")
-
-    graphs = written(usable.select("row", "vector", "width", dealt(1, 0).alias("shard"), F.col("counts")[1].alias("blocks"))
-                     .groupBy("width", "shard").applyInArrow(
-                         build, "width int, shard int, blocks int, rows binary, points binary, links array<binary>"),
-                     "graphs")
-    blocks = (usable.select("row", "vector", "width", dealt(2, 1).alias("block"), F.col("counts")[0].alias("shards"))
-              .groupBy("width", "block").applyInArrow(
-                  block, "width int, block int, shards int, rows binary, points binary"))
-
-    def search(graph_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
-        results = {"row": [], "links": [], "other": []}
-        if len(graph_rows) and len(query_rows):
-            graph_row, query_row = graph_rows.to_pylist()[0], query_rows.to_pylist()[0]
-            width = graph_row["width"]
-            points = np.frombuffer(graph_row["points"]).reshape(-1, width)
-            numbers = np.frombuffer(graph_row["rows"], np.int64)
-            links = [np.frombuffer(layer, np.int32) for layer in graph_row["links"]]
-            graph = SmallWorld(points, [layer.reshape(-1, (2 if i == 0 else 1) * NEIGHBOURS) for i, layer in enumerate(links)])
-            own = np.frombuffer(query_row["rows"], np.int64)
-            queries = np.frombuffer(query_row["points"]).reshape(-1, width)
-            for start in range(0, len(own), QUERIES_AT_ONCE):
-                part = slice(start, start + QUERIES_AT_ONCE)
-                found = close_nodes(graph, points, queries[part], least)
-                left = np.repeat(own[part], [len(nodes) for nodes in found])
-                right = numbers[np.concatenate(found)]
-                left, right = left[left != right], right[left != right]
-                linked, times = np.unique(left, return_counts=True)
-                node, root = forest(left, right)
-                results["row"] += [linked, node]
-                results["links"] += [times, np.zeros(len(node), np.int64)]
-                results["other"] += [linked, root]
-        return pa.table({name: np.concatenate([np.empty(0, np.int64), *parts]).astype(np.int64)
-                         for name, parts in results.items()})
-
-    cells = (graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy("width", "shard", "block")
-             .cogroup(blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-                      .groupBy("width", "shard", "block")))
-    found = written(cells.applyInArrow(search, "row bigint, links bigint, other bigint"), "found")
-    totals = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    roots = components(found.select(F.col("row").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "row")
-    firsts = roots.join(rows.select("row", "vec_id"), "row").groupBy("root").agg(F.min("vec_id").alias("first"))
-    return (rows.select("row", "vec_id").join(totals, "row", "left").join(roots.join(firsts, "root"), "row", "left")
+    blocks = F.create_map(*(F.lit(x) for span in spans for x in span))[F.col("width")]
+
+    def gather(table: pa.Table) -> pa.Table:
+        return pa.table({name: table[name][:1] for name in ("width", "block", "blocks")} | {
+            "nodes": [table["node"].to_numpy().tobytes()], "times": [table["times"].to_numpy().tobytes()],
+            "points": [table["vector"].combine_chunks().flatten().to_numpy().tobytes()]})
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = [(np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["times"], np.int64),
+                  unit(np.frombuffer(row["points"], kind).reshape(-1, row["width"]))) for row in table.to_pylist()]
+        (left, left_times, points), (right, right_times, others) = sides[0], sides[-1]
+        left_links, right_links = np.zeros(len(left)), np.zeros(len(right))
+        ends = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for start in range(0, len(left), COMPARED_AT_ONCE):
+            close = points[start:start + COMPARED_AT_ONCE] @ others.T >= least
+            if len(sides) == 1:  # a block with itself: each pair once
+                close &= np.arange(len(right)) > np.arange(start, start + len(close))[:, None]
+            a, b = np.nonzero(close)
+            a += start
+            left_links += np.bincount(a, right_times[b], len(left))
+            right_links += np.bincount(b, left_times[a], len(right))
+            ends.append(forest(left[a], right[b]))
+        node, other = forest(*map(np.concatenate, zip(*ends)))
+        linked, links = np.r_[left, right], np.r_[left_links, right_links].astype(np.int64)
+        linked, links = linked[links > 0], links[links > 0]
+        return pa.table({"node": np.r_[linked, node], "links": np.r_[links, np.zeros(len(node), np.int64)],
+                         "other": np.r_[linked, other]})
+
+    gathered = (nodes.select("node", "times", "vector", "width", blocks.alias("blocks"))
+                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+                .groupBy("width", "block").applyInArrow(
+                    gather, "width int, block int, blocks int, nodes binary, times binary, points binary"))
+    cells = (gathered.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .groupBy("width", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")))
+    found = written(cells.applyInArrow(compare, "node bigint, links bigint, other bigint"), "found")
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    firsts = roots.join(nodes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("reached"))
+    labels = (nodes.select("alike", "node", "times", "first").join(totals, "node", "left")
+              .join(roots.join(firsts, "root"), "node", "left")
+              .select("alike", (F.col("times") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                      F.coalesce("reached", "first").alias("reached")))
+    return (rows.select("vec_id", "alike").join(labels, "alike", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                    F.coalesce("first", "vec_id").cast("bigint").alias("component_id"))
+                    F.coalesce("reached", "vec_id").cast("bigint").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
