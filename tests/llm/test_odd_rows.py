@@ -133,3 +133,14 @@ def test_every_copy_of_a_vector_is_linked(spark):
         [(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")).collect()
     assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(truth.tolist()))
     assert {r["component_id"] for r in rows if r["vec_id"] < 3000} == {0}
+
+
+def test_links_between_blocks_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(9)
+    # Different vectors, but too alike for single precision.
+    points = np.r_[rng.normal(size=(1, 16)) + rng.normal(size=(1000, 16)) * 1e-12, rng.normal(size=(500, 16))]
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    rows = embeddings.linked_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
