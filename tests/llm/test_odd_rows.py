@@ -92,6 +92,23 @@ def test_dialogue_from_each_side(spark):
     assert [rows["ann"]["rendered"][s["start"]:s["stop"]] for s in rows["ann"]["spans"]] == ["Hi<|end|>\n"]
 
 
+def test_only_very_long_dialogues_are_cut(spark):
+    # A made-up dialogue; cat speaks only once.
+    turns = [(1, 250, "system", "Be kind.")] + [(1, 251 + i, "cat" if i == 1 else ("ann", "bob")[i % 2], f"né {i}") for i in range(40)]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    assert sorted((r["speaker"], r["part"], len(r["messages"])) for r in chat.perspectives(table).collect()) == [
+        ("ann", 0, 41), ("bob", 0, 41), ("cat", 0, 41)]
+    rows = chat.perspectives(table, part_bytes=300, turns_before=2).collect()
+    parts = {r["part"] for r in rows}
+    assert parts == set(range(len(parts))) and len(parts) > 2 and len(rows) == 3 * len(parts)
+    for r in rows:
+        said = [m["text"] + "<|end|>\n" for m in r["messages"] if m["trained"]]
+        assert [r["rendered"][s["start"]:s["stop"]] for s in r["spans"]] == said
+        assert r["messages"][0]["role"] == "system" and (r["part"] == 0 or not any(m["trained"] for m in r["messages"][:3]))
+    learnt = sorted(m["turn"] for r in rows for m in r["messages"] if m["trained"])
+    assert learnt == list(range(251, 291))
+
+
 def test_shards_keep_their_limit_even_for_one_key(spark, none):
     table = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as doc_id", "10 as size")
     rows = sharding.shard_of(table, "doc_id", "size", 1000)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from vidstack.llm.tables import read
 
 SYSTEM = "system"
-# Turns of a conversation that form one example; longer ones give several.
-TURNS = 256
+# Only dialogues longer than this are cut; their later parts repeat so many turns of the part before.
+PART_BYTES = 16 << 20
+TURNS_BEFORE = 8
 
 
 def header(role: Column, name: Column) -> Column:
@@ -18,7 +19,7 @@ def header(role: Column, name: Column) -> Column:
 END = "<|end|>\n"
 
 
-def perspectives(turns: DataFrame, turns_together: int = TURNS) -> DataFrame:
+def perspectives(turns: DataFrame, part_bytes: int = PART_BYTES, turns_before: int = TURNS_BEFORE) -> DataFrame:
     """Every dialogue once for each of its speakers, who then is the assistant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
@@ -31,38 +32,63 @@ def perspectives(turns: DataFrame, turns_together: int = TURNS) -> DataFrame:
     other's name.  System turns stay as they are and no one's perspective; turns
     without a role are a user's without a name.  NULL texts are empty.  Repeated
     rows count once; turns with equal numbers are ordered by role and text, and
-    NULL numbers come first.  Turn numbers are cut into parts of
-    ``turns_together``, so that no conversation grows without limit in one
-    row; speakers have examples of the parts in which they speak.  A dialogue
-    with system turns only gives no row.
+    NULL numbers come first.  A dialogue with system turns only gives no row.
+
+    Dialogues are whole, in part 0, unless they exceed ``part_bytes``, so that
+    none grows without limit in one row.  Each later part begins with all system
+    turns so far and the last ``turns_before`` turns, which aren't trained on
+    again, and every speaker of the dialogue has an example of every part.
     """
-    part = F.floor(F.coalesce(F.col("turn"), F.lit(0)) / turns_together)
-    dialogues = (turns.groupBy("conv_id", part.alias("part"))
-                 .agg(F.array_sort(F.collect_set(F.struct(
-                     F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-                     F.coalesce("text", F.lit("")).alias("text")))).alias("said")))
-    speakers = F.array_except(F.array_distinct(F.col("said.role")), F.array(F.lit(SYSTEM), F.lit("")))
-    views = dialogues.select("conv_id", "part", "said", F.explode(speakers).alias("speaker"))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dialogue = Window.partitionBy("conv_id")
+    system, unnamed = F.col("role") == SYSTEM, F.col("role") == ""
+    as_heard = F.concat(header(F.when(system, SYSTEM).otherwise("user"), F.when(~system & ~unnamed, F.col("role"))),
+                        F.col("text"), F.lit(END))
+    whole = F.struct("turn", "role", "text")
+    said = (turns.select("conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
+                         F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("repeated", F.lag(whole).over(in_order).eqNullSafe(whole)).where(~F.col("repeated"))
+            .withColumns({"bytes": F.octet_length(as_heard).cast("bigint"), "chars": F.length(as_heard)})
+            .withColumn("stretch", F.floor((F.sum("bytes").over(so_far) - F.col("bytes")) / part_bytes))
+            # A turn longer than a part skips stretches, but no part.
+            .withColumn("begins", (F.col("stretch") != F.lag("stretch", 1).over(in_order)).cast("int"))
+            .withColumn("own_part", F.coalesce(F.sum("begins").over(so_far), F.lit(0)).cast("bigint"))
+            .withColumns({"last_part": F.max("own_part").over(dialogue),
+                          "part_ahead": F.lead("own_part", turns_before).over(in_order),
+                          "speakers": F.collect_set(F.when(~system & ~unnamed, F.col("role"))).over(dialogue)}))
+    until = F.when(system, F.col("last_part")).otherwise(F.coalesce("part_ahead", "last_part"))
+    in_part = (Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (said.withColumn("part", F.explode(F.sequence("own_part", until)))
+             .withColumn("at", F.sum("chars").over(in_part) - F.col("chars"))
+             .groupBy("conv_id", "part")
+             .agg(F.array_sort(F.collect_list(F.struct(
+                 "turn", "role", "text", "at", (F.col("part") == F.col("own_part")).alias("new")))).alias("said"),
+                 F.first("speakers").alias("speakers")))
+    views = parts.select("conv_id", "part", "said", F.explode("speakers").alias("speaker"))
 
     def seen(turn: Column) -> Column:
         own, system = turn["role"] == F.col("speaker"), turn["role"] == SYSTEM
         role = F.when(system, SYSTEM).when(own, "assistant").otherwise("user")
         name = F.when(~own & ~system & (turn["role"] != ""), turn["role"])
         return F.struct(turn["turn"].alias("turn"), role.alias("role"), name.alias("name"),
-                        turn["text"].alias("text"), own.alias("trained"))
-
-    def onward(state: Column, message: Column) -> Column:
-        start = state["at"] + F.length(header(message["role"], message["name"]))
-        stop = start + F.length(message["text"]) + len(END)
-        span = F.array(F.struct(start.alias("start"), stop.alias("stop")))
-        return F.struct(stop.alias("at"), F.when(message["trained"], F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, stop: int>>)").alias("spans"))
-    return (views.withColumn("messages", F.transform("said", seen)).drop("said")
-            .withColumn("rendered", F.array_join(F.transform(
-                "messages", lambda m: F.concat(header(m["role"], m["name"]), m["text"], F.lit(END))), ""))
-            .withColumn("spans", F.aggregate("messages", nothing, onward)["spans"]))
+                        turn["text"].alias("text"), (own & turn["new"]).alias("trained"))
+
+    assistant = F.length(header(F.lit("assistant"), F.lit(None).cast("string")))
+    shorter = F.length(header(F.lit("user"), F.col("speaker"))) - assistant
+
+    def span(turn: Column, earlier: Column) -> Column:
+        """``at`` counts the speaker's ``earlier`` turns with a user's header, which differs in length."""
+        start = turn["at"] - earlier * shorter + assistant
+        return F.when(turn["new"], F.struct(start.cast("int").alias("start"), (
+            start + F.length(turn["text"]) + len(END)).cast("int").alias("stop")))
+
+    own = F.filter("said", lambda turn: turn["role"] == F.col("speaker"))
+    return (views.withColumns({"messages": F.transform("said", seen), "spans": F.array_compact(F.transform(own, span))})
+            .select("conv_id", "part", "speaker", "messages", F.array_join(F.transform(
+                "messages", lambda m: F.concat(header(m["role"], m["name"]), m["text"], F.lit(END))), "").alias("rendered"),
+                "spans"))
 
 
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
