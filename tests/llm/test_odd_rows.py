@@ -116,6 +116,17 @@ def test_shards_keep_their_limit_even_for_one_key(spark, none):
     assert sharding.shard_of(none.selectExpr("doc_id", "1 as size"), "doc_id", "size", 10).count() == 0
 
 
+def test_documents_are_written_in_their_shards(spark, sf):
+    rows = sharding.document_shards(spark, sf, 100_000)
+    files = rows.inputFiles()
+    assert files and all("/shard=" in file for file in files)
+    texts, found = spark.read.parquet(f"{sf}/documents.parquet"), spark.read.parquet(*files)
+    assert found.count() == texts.count() and texts.select("doc_id", "text").exceptAll(found.select("doc_id", "text")).isEmpty()
+    sizes = rows.groupBy("shard", "shard_bytes", "shard_rows").agg(F.sum("n_bytes"), F.count("*")).collect()
+    assert len(sizes) > 1 and all(r[1] == r[3] and r[2] == r[4] and (r[1] <= 100_000 or r[2] == 1) for r in sizes)
+    assert {r["shard"] for r in sizes} == {file.split("/shard=")[1].split("/")[0] for file in files}
+
+
 def test_language_and_toxicity_on_missing_texts(spark, docs, none):
     found = language.with_language(docs, {"en": "the plain word text with inside " * 9, "fr": "né à la les des une " * 9})
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()][2:5] == ["und"] * 3

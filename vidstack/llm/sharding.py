@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vidstack.llm.tables import column, read, written
+from vidstack.session import scratch_path
 
 # Leading hash bits that come from the key; the bits after them tell rows with equal keys apart.
 KEY_BITS = 40
@@ -71,6 +72,18 @@ def write_shards(df: DataFrame, path: str) -> None:
 
 
 def document_shards(spark: SparkSession, root: str, limit: int = 64 << 20) -> DataFrame:
-    """The shard of every document, none holding more than ``limit`` bytes of text."""
-    sizes = read(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return shard_of(sizes, "doc_id", "n_bytes", limit)
+    """All documents written in shards of at most ``limit`` bytes of text, and what each shard then holds.
+
+    The shards are in a new folder under the shared checkpoint folder; the
+    result's ``inputFiles()`` names their files.
+    """
+    documents = read(spark, root, "documents")
+    dealt = (shard_of(documents.withColumn("n_bytes", F.octet_length("text")), "doc_id", "n_bytes", limit)
+             .select(*documents.columns, "shard"))
+    path = scratch_path(spark, "shards")
+    write_shards(dealt, path)
+    # With a schema, shard names keep their leading zeros.
+    there = spark.read.schema(dealt.schema).parquet(path).select("doc_id", F.octet_length("text").alias("n_bytes"), "shard")
+    totals = there.groupBy("shard").agg(F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("shard_bytes"),
+                                        F.count("*").alias("shard_rows"))
+    return there.join(totals, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")
