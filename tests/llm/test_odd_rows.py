@@ -66,6 +66,12 @@ def test_packing_is_gapless_and_whole(docs, none):
     assert packing.pack_table(none).count() == 0
 
 
+def test_long_pieces_are_filled_up_from_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_TOGETHER", 500)
+    pieces = spark.range(0, 2000, 1, 4).selectExpr("id as doc_id", "0 as piece", "if(id < 1000, 1500L, 500L) as length")
+    assert packing.packed(pieces).select("sequence_id").distinct().count() < 1060  # 1000 at best
+
+
 def test_a_smallest_piece_gives_way_to_two():
     of_bin, _ = packing.best_two_fit(np.array([7, 2, 2, 1]), 10)
     assert sorted(np.bincount(of_bin, [7, 2, 2, 1]).tolist()) == [2, 10]

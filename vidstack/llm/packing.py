@@ -117,34 +117,21 @@ def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     ``pieces`` has a column ``length`` of 1 to ``capacity``, and should have
     few and small columns besides.  Adds ``sequence_id`` and ``offset``; the
-    pieces of a sequence follow one another without gaps from 0.  Tasks pack
-    their own rows, in blocks of bounded size, so nothing is shuffled and no
-    length or document can gather in one task.
+    pieces of a sequence follow one another without gaps from 0.  The rows are
+    dealt evenly to tasks of bounded size, whatever they hold, so each packs the
+    whole table's mix of lengths and no length or document can gather in one.
     """
     pieces = written(pieces, "pieces")
     tasks = max(1, -(-pieces.count() // PIECES_TOGETHER))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = TaskContext.get().partitionId() << 36
-        held: list[pd.DataFrame] = []
-
-        def pack() -> Iterator[pd.DataFrame]:
-            nonlocal first
-            if rows := sum(map(len, held)):
-                block = pd.concat(held, ignore_index=True)
-                of_bin, offset = best_two_fit(block["length"].to_numpy(np.int64), capacity)
-                yield block.assign(sequence_id=first + of_bin, offset=offset)
-                first += rows
-                held.clear()
-
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= PIECES_TOGETHER:
-                yield from pack()
-        yield from pack()
+        if held := [batch for batch in batches if len(batch)]:
+            block = pd.concat(held, ignore_index=True)
+            of_bin, offset = best_two_fit(block["length"].to_numpy(np.int64), capacity)
+            yield block.assign(sequence_id=(TaskContext.get().partitionId() << 36) + of_bin, offset=offset)
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    return written(pieces.coalesce(tasks).mapInPandas(place, f"{fields}, sequence_id bigint, offset bigint"), "packed")
+    return written(pieces.repartition(tasks).mapInPandas(place, f"{fields}, sequence_id bigint, offset bigint"), "packed")
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
