@@ -82,11 +82,18 @@ def test_quality_counts_and_filter(spark, docs, none):
     texts = [(1, f"{phrase} nine {phrase}\nsame line\nsame line # here\nsame line"), (2, None), (3, LONG)]
     table = spark.createDataFrame(texts, "doc_id int, text string")
     rows = table.select(*(v.alias(k) for k, v in quality.measures(F.col("text")).items())).collect()
-    assert tuple(rows[0])[2:] == (1, 1, 16) and rows[0]["n_words"] == 25
-    assert tuple(rows[1]) == (0, 0, 0, 0, 0) and rows[2]["n_repeat_words"] == 60_000
+    assert tuple(rows[0])[2:] == (1, 1, 16, 4) and rows[0]["n_words"] == 25
+    assert tuple(rows[1]) == (0, 0, 0, 0, 0, 0) and rows[2]["n_repeat_words"] == 60_000
     assert quality.good_documents(docs).columns == docs.columns and quality.good_documents(none).count() == 0
 
 
+def test_repeated_lines_count_against_lines(spark):
+    # Made-up texts: every other line is the same in one, none in the other.
+    texts = [(i, "\n \n".join(f"read the full list {'here' if i else n}\nfirst{n} second{n} third{n} fourth{n}" for n in range(6)))
+             for i in (0, 1)]
+    assert [r["doc_id"] for r in quality.good_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()] == [0]
+
+
 def test_dialogue_from_each_side(spark):
     # A made-up dialogue of three speakers, one row repeated, one without a text.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?")]

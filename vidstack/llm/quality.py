@@ -61,6 +61,8 @@ def measures(text: Column) -> dict[str, Column]:
         "n_symbols": F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[#*$%&|<>]")).cast("bigint"),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": repeated_words(text),
+        # A match runs from a line's first word to its end.
+        "n_lines": F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*")).cast("bigint"),
     }
 
 
@@ -70,7 +72,7 @@ def rules(measured: dict[str, Column]) -> dict[str, Column]:
     return {
         "few_words": count < 20,
         "repeated_passages": 100 * measured["n_repeat_words"] > 30 * count,
-        "repeated_lines": 100 * measured["n_dup_lines"] > 30 * count,
+        "repeated_lines": 100 * measured["n_dup_lines"] > 30 * measured["n_lines"],
         "many_symbols": 2 * measured["n_symbols"] > count,
         "odd_word_length": ~measured["word_chars"].between(2 * count, 20 * count),
     }
