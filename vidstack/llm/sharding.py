@@ -2,68 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vidstack.llm.tables import column, read, written
+from vidstack.llm.tables import column, free_name, read, written
 from vidstack.session import scratch_path
 
-# Leading hash bits that come from the key; the bits after them tell rows with equal keys apart.
-KEY_BITS = 40
 BITS = 62
 # The directory is refined by this many bits at a time.
 STEP = 16
 
 
-def shard_of(df: DataFrame, id_column: str, size_column: str, limit: int) -> DataFrame:
-    """``df`` with the shard of each row: ``shard`` (its hash prefix as text), ``shard_bytes`` and ``shard_rows``.
+def directory(rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
+    """The shards of ``rows``, which has ``bits`` and ``bytes``: for some depths the hash cells that are settled there.
 
-    The directory starts as one bucket.  Only buckets over ``limit`` bytes split
-    on the next bit of the hash, until every shard fits; the sole exceptions are
-    rows that are too large by themselves, each in a shard of its own or with
-    rows that no bit tells apart.  Rows with equal keys stay together as long
-    as they fit in one shard; then the row number's hash splits them, so one
-    very common key is spread too.  NULL sizes count as 0 bytes and NULL ids are
-    a key like any other.  Empty shards don't appear.
+    Each table has ``cell``, the first bits up to that depth, and its ``shard``:
+    ``depth``, ``prefix``, ``bytes`` and ``rows``.
     """
-    key, row = F.xxhash64(column(df, id_column)), F.xxhash64(F.monotonically_increasing_id())
-    bits = F.shiftleft(F.shiftrightunsigned(key, 64 - KEY_BITS), BITS - KEY_BITS).bitwiseOR(
-        F.shiftrightunsigned(row, 64 - BITS + KEY_BITS))
-    rows = written(df.withColumns({"hash_bits": bits, "hash_bytes": F.coalesce(column(df, size_column), F.lit(0))
-                                  .cast("bigint")}), "hashed")
-    open_rows, depth, directory = rows.select("hash_bits", "hash_bytes"), 0, None
+    depth, levels = 0, []
     while True:
         # Sizes of all buckets at each of the next depths, from one pass over the rows still open.
         last = min(depth + STEP, BITS)
-        cells = written(open_rows.groupBy(F.shiftright("hash_bits", BITS - last).alias("cell"))
-                        .agg(F.sum("hash_bytes").alias("bytes"), F.count("*").alias("rows")), "cells")
-        levels = F.explode(F.array(*(F.struct(F.lit(at).alias("depth"),
-                                              F.shiftright("cell", last - at).alias("prefix"))
-                                     for at in range(depth, last + 1))))
-        buckets = (cells.select("bytes", "rows", levels.alias("at"))
+        cells = written(rows.groupBy(F.shiftright("bits", BITS - last).alias("cell"))
+                        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")), "cells")
+        above = F.explode(F.array(*(F.struct(F.lit(at).alias("depth"), F.shiftright("cell", last - at).alias("prefix"))
+                                    for at in range(depth, last + 1))))
+        buckets = (cells.select("bytes", "rows", above.alias("at"))
                    .groupBy("at").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
                    .select("at.*", "bytes", "rows"))
         fits = buckets.where((F.col("bytes") <= limit) | (F.col("rows") == 1) | (F.col("depth") == BITS))
         # The shallowest fitting bucket above each cell is its shard.
-        shards = written(cells.select("cell", levels.alias("at")).select("cell", "at.*")
+        shards = written(cells.select("cell", above.alias("at")).select("cell", "at.*")
                          .join(fits, ["depth", "prefix"]).groupBy("cell")
-                         .agg(F.min(F.struct("depth", "prefix", "bytes", "rows")).alias("shard"))
-                         .withColumn("level", F.lit(last)), "shards")
-        directory = shards if directory is None else directory.union(shards)
+                         .agg(F.min(F.struct("depth", "prefix", "bytes", "rows")).alias("shard")), "shards")
+        levels.append((last, shards))
         if last == BITS or shards.count() == cells.count():
-            break
+            return levels
         left = cells.join(shards, "cell", "left_anti").select("cell")
-        open_rows = written(open_rows.join(left, F.shiftright("hash_bits", BITS - last) == F.col("cell"), "left_semi"),
-                            "open")
+        rows = written(rows.join(left, F.shiftright("bits", BITS - last) == F.col("cell"), "left_semi").select("bits", "bytes"), "open")
         depth = last
-    directory = directory.select("level", "cell", F.lpad(F.bin("shard.prefix"), F.col("shard.depth"), F.lit("0")).alias("prefix"),
-                                 F.col("shard.depth").alias("depth"), F.col("shard.bytes").alias("shard_bytes"),
-                                 F.col("shard.rows").alias("shard_rows"))
-    levels = F.array(*(F.struct(F.lit(at).alias("level"), F.shiftright("hash_bits", BITS - at).alias("cell"))
-                       for at in [*range(STEP, last, STEP), last]))
-    return (rows.withColumn("at", F.explode(levels)).select("*", "at.*").join(directory, ["level", "cell"])
-            .select(*(column(rows, name) for name in df.columns),
-                    F.when(F.col("depth") == 0, "all").otherwise(F.col("prefix")).alias("shard"),
-                    "shard_bytes", "shard_rows"))
+
+
+def placed(df: DataFrame, bits: Column, levels: list[tuple[int, DataFrame]], before: str, names: list[str]) -> DataFrame:
+    """``df`` with the name, bytes and rows of each row's shard.  Directories are small, so ``df`` is rarely moved."""
+    joined, found = df, []
+    for last, shards in levels:
+        at = free_name(df, f"shard_{last}")
+        cell = shards.select(F.col("cell").alias(f"{at}_cell"), F.col("shard").alias(at))
+        joined = joined.join(cell, F.shiftright(bits, BITS - last) == F.col(f"{at}_cell"), "left")
+        found.append(F.col(at))
+    shard = F.coalesce(*found)
+    prefix = F.when(shard["depth"] == 0, "all").otherwise(F.lpad(F.bin(shard["prefix"]), shard["depth"], F.lit("0")))
+    return joined.select(*(column(df, name) for name in df.columns), F.concat(F.lit(before), prefix).alias(names[0]),
+                         shard["bytes"].alias(names[1]), shard["rows"].alias(names[2]))
+
+
+def shard_of(df: DataFrame, id_column: str, size_column: str, limit: int) -> DataFrame:
+    """``df`` with the shard of each row: ``shard`` (its hash prefix as text), ``shard_bytes`` and ``shard_rows``.
+
+    The directory starts as one bucket.  Only buckets over ``limit`` bytes split
+    on the next bit of the id's hash, until every shard fits.  Rows with equal
+    ids stay together as long as they fit in one shard; then they are numbered,
+    and the numbers' hash splits them into shards of their own, so one very
+    common id is spread too.  The sole exceptions are rows that are too large by
+    themselves, each alone in its shard.  NULL sizes count as 0 bytes and NULL
+    ids are an id like any other.  Empty shards don't appear.  The new names are
+    lengthened by underscores where ``df`` has them already.
+
+    Shards are found from ids and sizes alone; other columns are read once, at the end.
+    """
+    names = [free_name(df, name) for name in ("shard", "shard_bytes", "shard_rows")]
+    size = F.coalesce(column(df, size_column), F.lit(0)).cast("bigint")
+    bits = F.shiftrightunsigned(F.xxhash64(column(df, id_column)), 64 - BITS)
+    levels = directory(written(df.select(bits.alias("bits"), size.alias("bytes")), "sizes"), limit)
+    if levels[-1][0] < BITS:
+        return placed(df, bits, levels, "", names)
+    # Ids that are too common: fewer than the shards, as each fills one.
+    common = written(levels[-1][1].select("shard.*").where((F.col("depth") == BITS) & (F.col("bytes") > limit) & (F.col("rows") > 1))
+                     .select(F.col("prefix").alias(free_name(df, "common"))).distinct(), "common")
+    common_id = bits == common[common.columns[0]]
+    row = free_name(df, "row_number")
+    numbered = written(df.join(common, common_id, "left_semi").withColumn(row, F.monotonically_increasing_id()), "common-rows")
+    number = F.shiftrightunsigned(F.xxhash64(column(numbered, id_column), column(numbered, row)), 64 - BITS)
+    sizes = numbered.select(number.alias("bits"), F.coalesce(column(numbered, size_column), F.lit(0)).cast("bigint").alias("bytes"))
+    apart = placed(numbered, number, directory(sizes, limit), "common-", names).drop(row)
+    return placed(df.join(common, common_id, "left_anti"), bits, levels, "", names).unionByName(apart)
 
 
 def write_shards(df: DataFrame, path: str) -> None:
