@@ -16,7 +16,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidstack.llm.merges import byte_letters, tokenizer_path
+from vidstack.llm.merges import byte_letters, digits, tokenizer_path
 from vidstack.llm.tables import column, read, written
 
 # Remembered chunks per Python worker (some 300 bytes each); beyond it the memory starts anew.
@@ -63,14 +63,6 @@ def pairs_of(left: np.ndarray, right: np.ndarray, left_group: np.ndarray, right_
     return np.concatenate(links), np.concatenate(groups), np.concatenate(times)
 
 
-def digits(ids: np.ndarray, after: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """All ids in decimal, each followed by its sign in ``after``, and where each one's text ends."""
-    places = 10 ** np.arange(len(str(ids.max(initial=0))))[::-1]
-    signs = np.c_[(ids[:, None] // places % 10 + ord("0")).astype(np.uint8), after]
-    shown = np.c_[ids[:, None] >= np.where(places == 1, 0, places), np.ones(len(ids), bool)]
-    return signs[shown].tobytes(), np.cumsum(shown.sum(axis=1))
-
-
 class Aligner:
     """Aligns texts by a byte-level vocabulary with the same texts by a sentence-piece model.
 

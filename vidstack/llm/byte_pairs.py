@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -11,12 +12,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vidstack.llm.merges import NEVER, Merges, byte_letters, tokenizer_path, unsettled
+from vidstack.llm.merges import NEVER, Merges, byte_letters, digits, tokenizer_path, unsettled
 from vidstack.llm.tables import read
 
 # Remembered words per Python worker (some 200 bytes each); beyond it the memory starts anew.
 REMEMBERED = 800_000
 WORDS_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 1_000
 # The split of byte-level vocabularies: contractions, words, numbers and signs with the blank before them, blanks.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -167,7 +169,7 @@ class ByteEncoder:
     def settle(self, block: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.forget()
-        unseen = set(chain.from_iterable(block)) - self.known.keys()
+        unseen = set(chain.from_iterable(block)).difference(self.known)
         if unseen:
             self.learn(list(unseen))
         for words in block:
@@ -209,10 +211,31 @@ def decoded(ids: Column, path: str) -> Column:
     return of(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """A text column encoded and decoded again: ``n_tokens``, and SHA-256 digests of the decimal ids joined by commas
+    (``ids_sha256``) and of the decoded text (``decoded_sha256``).
+
+    One pass does it all, so ids don't leave the task.  NULL counts as empty.
+    """
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = encoder(path)
+        for texts in batches:
+            counts, named, read_again = [], [], []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in known.encode(texts.slice(start, TEXTS_AT_ONCE).to_pylist()):
+                    shown, _ = digits(ids, np.full(len(ids), ord(","), np.uint8))
+                    counts.append(len(ids))
+                    named.append(sha256(shown[:-1]).hexdigest())
+                    read_again.append(sha256(known.decode(ids.tolist()).encode()).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(named, pa.string()), pa.array(
+                read_again, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return of(text)
+
+
 def document_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: how many tokens, and digests of the ids and of the text."""
-    path = tokenizer_path("byte_bpe_50k.json", tokenizers)
-    ids = read(spark, root, "documents").select("doc_id", encoded(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decoded(F.col("ids"), path), 256).alias("decoded_sha256"))
+    again = round_trip(F.col("text"), tokenizer_path("byte_bpe_50k.json", tokenizers))
+    return read(spark, root, "documents").select("doc_id", again.alias("again")).select("doc_id", "again.*")
