@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -17,6 +19,8 @@ from vidstack.llm.tables import read
 
 # Words of lower-case text; NFC, white-space folding and lower-casing come first.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The same for ASCII, with line ends as words.
+WORDS_AND_ENDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+|\n")
 # Remembered runs per Python worker (some 200 bytes each); beyond it the memory starts anew.
 REMEMBERED = 1_000_000
 RUNS_AT_ONCE = 500_000
@@ -54,9 +58,7 @@ class WordTokenizer:
         self.runs = {token: np.int32(at).tobytes() for token, at in self.merges.specials.items()}
 
     def split(self, run: str) -> list[str]:
-        """The words of one run."""
-        if run.isascii():
-            return WORDS.findall(run.lower())
+        """The words of one run with letters outside ASCII."""
         if unsettled().isdisjoint(run):
             # Lower-casing letter by letter, as the tokenizer does, has no word-final sigma.
             return WORDS.findall(unicodedata.normalize("NFC", run).replace("\u03a3", "\u03c3").lower())
@@ -65,20 +67,31 @@ class WordTokenizer:
 
     def learn(self, runs: list[str]) -> None:
         """Tokenise new runs: all their new words are merged together."""
-        split = [self.split(run) for run in runs]
-        words = list(set(chain.from_iterable(split)))
-        ids_of: dict[str, bytes] = {}
-        if words:
-            raw = [word.encode() for word in words]
-            lengths = np.array([len(word) for word in raw])
-            letters = np.frombuffer(b"".join(raw), np.uint8)
-            symbols = self.inner[letters]
-            last = np.cumsum(lengths) - 1
-            symbols[last] = self.final[letters[last]]
-            merged, counts = self.merges.merge(symbols, lengths)
-            ids, ends = merged.astype("<i4").tobytes(), np.cumsum(counts) * 4
-            ids_of = dict(zip(words, map(ids.__getitem__, map(slice, (ends - counts * 4).tolist(), ends.tolist()))))
-        self.runs.update(zip(runs, [b"".join(map(ids_of.__getitem__, found)) for found in split]))
+        runs.sort(key=str.isascii)
+        plain = bisect_left(runs, True, key=str.isascii)
+        # Every run's words, then a line end, which no run has inside.
+        words = [*chain.from_iterable([*self.split(run), "\n"] for run in runs[:plain]),
+                 *WORDS_AND_ENDS.findall("\n".join([*runs[plain:], ""]).lower())]
+        codes = {word: code for code, word in enumerate(set(words).difference("\n"))}
+        if not codes:
+            self.runs.update(dict.fromkeys(runs, b""))
+            return
+        raw = list(map(str.encode, codes))
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        letters = np.frombuffer(b"".join(raw), np.uint8)
+        symbols = self.inner[letters]
+        last = np.cumsum(lengths) - 1
+        symbols[last] = self.final[letters[last]]
+        merged, counts = self.merges.merge(symbols, lengths)
+        # The words' ids side by side, and where each run ends.
+        codes["\n"] = len(raw)
+        code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+        counts = np.r_[counts, 0]
+        sizes, starts = counts[code], (np.cumsum(counts) - counts)[code]
+        ends = np.cumsum(sizes)
+        ids = merged[np.arange(ends[-1]) - np.repeat(ends - sizes - starts, sizes)].astype("<i4").tobytes()
+        stops = (4 * ends[code == len(raw)]).tolist()
+        self.runs.update(zip(runs, map(ids.__getitem__, map(slice, [0, *stops], stops))))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids; NULL has none.  Special tokens written in a text become those tokens."""
@@ -98,11 +111,18 @@ class WordTokenizer:
     def settle(self, block: list[list[str]]) -> Iterator[bytes]:
         if len(self.runs) > REMEMBERED:
             self.forget()
-        unseen = set(chain.from_iterable(block)) - self.runs.keys()
-        if unseen:
-            self.learn(list(unseen))
+        found, later = [], []
         for runs in block:
-            yield b"".join(map(self.runs.__getitem__, runs))
+            try:
+                found.append(b"".join(map(self.runs.__getitem__, runs)))
+            except KeyError:
+                later.append(len(found))
+                found.append(b"")
+        if later:
+            self.learn(list(set(chain.from_iterable(map(block.__getitem__, later))).difference(self.runs)))
+            for at in later:
+                found[at] = b"".join(map(self.runs.__getitem__, block[at]))
+        yield from found
 
 
 @lru_cache(maxsize=2)
