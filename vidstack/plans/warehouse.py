@@ -153,7 +153,14 @@ def _previous_week(spark: SparkSession, root: str, as_of: dt.datetime, warehouse
     facts = _state(wh, t, FACTS)
     updates = method(facts, _state(wh, t, DEPLOY_DIM), as_of)
     updates = side_table(spark, "previous-week", updates)
-    wh.write_version(FACTS, snapshots.apply_previous_week(facts, updates), _PARTITIONS[FACTS])
+    if wh.exists(FACTS):
+        # The updates are all of one run, whose partition alone is written.
+        runs = [row[0] for row in updates.select("deploy_id").distinct().collect()]
+        changed = snapshots.apply_previous_week(facts.where(F.col("deploy_id").isin(runs)), updates)
+        if runs:
+            wh.replace_partitions(FACTS, changed, "deploy_id")
+    else:
+        wh.write_version(FACTS, snapshots.apply_previous_week(facts, updates), _PARTITIONS[FACTS])
     return updates
 
 
@@ -174,8 +181,8 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     """The scheduled run, end to end; returns the row count of each table.
 
     Register the run, discover ids, flatten and quarantine responses, upsert
-    videos, append facts, set previous-week values and expire old runs in one
-    rewrite, then label popularity and sentiment.  Intermediate results are
+    videos, append facts, then set previous-week values, expire old runs and
+    label popularity in one rewrite of the facts, and label sentiment.  Intermediate results are
     written tables, so a lost executor re-runs a step, not the whole chain.
     A run is known by its ``as_of``: starting it again after a failure resumes
     it under the same id, with side tables of its own.
@@ -206,14 +213,13 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     deploys = wh.read(DEPLOY_DIM, DEPLOYS)
     updates = side_table(spark, "previous-week", snapshots.previous_week_asof(facts, deploys, as_of),
                          f"{run_dir}/previous_week")
-    rolled = ops.expire_snapshots(snapshots.apply_previous_week(facts, updates), deploys, as_of)
-    facts = wh.write_version(FACTS, rolled, _PARTITIONS[FACTS])
-
     videos = wh.read(VIDEO_DIM, VIDEOS)
-    labelled, _ = score_popularity_op(facts, videos, as_of)
-    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
-                             F.col("popularity_label").alias("popularity_score"))
-    wh.write_version(FACTS, ops.write_back_popularity(facts, labels), _PARTITIONS[FACTS])
+    kept = ops.expire_snapshots(facts, deploys, as_of)
+    labelled, _ = score_popularity_op(kept, videos, as_of)
+    labels = side_table(spark, "labels", labelled.select(
+        "video_statistics_id", "video_id", "deploy_id", F.col("popularity_label").alias("popularity_score")), f"{run_dir}/labels")
+    # All three changes come from the same facts and are stored in one rewrite.
+    wh.write_version(FACTS, ops.write_back_popularity(snapshots.apply_previous_week(kept, updates), labels), _PARTITIONS[FACTS])
 
     if sentiment_model is None:
         sentiment_model = f"{run_dir}/sentiment_model"

@@ -4,20 +4,22 @@ Parquet files cannot be updated in place, so every mutation writes a new
 version folder ``<root>/<table>/v<N>`` and readers take the highest version
 whose ``_SUCCESS`` marker exists.  A crashed write leaves no marker and is
 ignored, and a reader never sees a half-written version.  Appends (the fact
-table) add files into the current version, partitioned by run.  One writer
-per table is assumed.
+table) add files into the current version, partitioned by run.  A version that
+changes some partitions only holds just these; ``v<N>.kept`` beside it lists the
+folders of earlier versions that still count.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vidstack.session import scratch_path
 
-_VERSION = re.compile(r"^v(\d+)$")
+_VERSION = re.compile(r"^v(\d+)(\.kept)?$")
 
 
 def _for_partitioned_write(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
@@ -71,8 +73,8 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _numbered(self, name: str) -> list[int]:
-        return sorted(int(m.group(1)) for d in list_dirs(self.spark, self._table_dir(name))
-                      if (m := _VERSION.match(d)))
+        return sorted({int(m.group(1)) for d in list_dirs(self.spark, self._table_dir(name))
+                       if (m := _VERSION.match(d))})
 
     def versions(self, name: str) -> list[int]:
         """Committed versions (those with a commit marker), oldest first."""
@@ -91,7 +93,19 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        tables = [self.spark.read.schema(schema).parquet(path)]
+        earlier: dict[str, list[str]] = {}
+        for folder in self._kept(path):
+            earlier.setdefault(folder.split("/")[0], []).append(f"{self._table_dir(name)}/{folder}")
+        for version, folders in earlier.items():
+            base = f"{self._table_dir(name)}/{version}"
+            tables.append(self.spark.read.schema(schema).option("basePath", base).parquet(*folders))
+        return reduce(DataFrame.unionByName, tables).select(*schema.names)
+
+    def _kept(self, path: str) -> list[str]:
+        """Partition folders (``v3/deploy_id=7``) of earlier versions that belong to the version at ``path``."""
+        listing = f"{path}.kept"
+        return [row[0] for row in self.spark.read.text(listing).collect()] if path_exists(self.spark, listing) else []
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and switch readers to it.
@@ -111,11 +125,29 @@ class Warehouse:
         writer.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """A new version in which the rows of ``df`` stand for all partitions by ``column`` that they belong to.
+
+        Only these partitions are written; the files of the others stay as they
+        are and are listed.  ``df`` may read the current version.
+        """
+        path = self.current_path(name)
+        changed = {f"{column}={row[0]}" for row in df.select(column).distinct().collect()}
+        own = path.rsplit("/", 1)[1]
+        folders = [*self._kept(path), *(f"{own}/{folder}" for folder in list_dirs(self.spark, path) if "=" in folder)]
+        kept = [(folder,) for folder in folders if folder.split("/")[1] not in changed]
+        target = f"{self._table_dir(name)}/v{self._numbered(name)[-1] + 1}"
+        # Readers look for the list only once the version is committed.
+        self.spark.createDataFrame(kept, "value string").coalesce(1).write.mode("errorifexists").text(f"{target}.kept")
+        _for_partitioned_write(df, [column]).write.mode("errorifexists").option(
+            "partitionOverwriteMode", "static").partitionBy(column).parquet(target)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows to the current version (creating version 1 if needed).
 
-        The write commits as a whole or not at all; a stopped append leaves
-        only uncommitted temporary files, so the job can simply run again.
+        Files appear one by one when the write commits, so a reader may see a
+        part of it.  Callers add only rows that the table lacks, so a stopped
+        append can simply run again.
         """
         path = self.current_path(name)
         if path is None:
