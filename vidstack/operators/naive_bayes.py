@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
-from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens
+from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens, tokens
 from vidstack.operators.ranking import dense_codes
 
 NEUTRAL = "Neutral"
@@ -33,22 +34,27 @@ def documents(labelled: DataFrame) -> DataFrame:
 
 def doc_terms(docs: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
               text: str = "transcript") -> DataFrame:
-    """(key, term) for every distinct content term of each document.
+    """(key, term) for every distinct content term of each document; ``key`` is unique."""
+    return docs.select(key, F.explode(distinct_content_tokens(text, stop_words)).alias("term"))
 
-    A document is tokenised whole; pairs of repeated keys are dropped.
+
+def term_counts(docs: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS, *groups: str) -> DataFrame:
+    """For every content term (and ``groups``) its documents: ``df``, of which ``n0`` and ``n1`` have label 0 and 1.
+
+    Terms are made distinct inside each document, so the map side adds them up
+    and only counts are shuffled, never (document, term) pairs.
     """
-    terms = docs.select(key, F.explode(distinct_content_tokens(text, stop_words)).alias("term"))
-    return terms.dropDuplicates([key, "term"])
+    return doc_terms(docs.select(F.struct("label", *groups).alias("of"), "transcript"), "of", stop_words).groupBy(
+        "term", *(f"of.{name}" for name in groups)).agg(
+        F.count("*").alias("df"), *(F.count_if(F.col("of.label") == c).alias(f"n{c}") for c in (0, 1)))
 
 
-def fit_vocabulary(docs: DataFrame, key: str = "doc_id", min_df: int = 188, max_df: float = 0.95,
-                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
+def fit_vocabulary(docs: DataFrame, min_df: int = 188, max_df: float = 0.95,
+                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, counts: DataFrame | None = None) -> DataFrame:
     """Terms with min_df <= document frequency <= max_df x documents, indexed
-    by code-point order.  ``terms`` may pass precomputed :func:`doc_terms`."""
-    n_docs = docs.count()
-    pairs = terms if terms is not None else doc_terms(docs, key, stop_words)
-    df_counts = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    kept = df_counts.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
+    by code-point order.  ``counts`` may pass precomputed :func:`term_counts`."""
+    counts = term_counts(docs, stop_words) if counts is None else counts
+    kept = counts.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * docs.count()))).select("term", "df")
     indexed = dense_codes(kept.select("term"), "term", code_col="index")
     return kept.join(indexed, "term", "inner").select("term", "df", F.col("index").cast("int").alias("index"))
 
@@ -59,59 +65,62 @@ def bag_of_words(docs: DataFrame, vocabulary: DataFrame, key: str,
     return doc_terms(docs, key, stop_words).join(vocabulary.select("term"), "term", "inner").select(key, "term")
 
 
-def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, key: str = "doc_id", alpha: float = 1.0,
-                    stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None) -> DataFrame:
+def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, alpha: float = 1.0,
+                    stop_words: frozenset[str] = ENGLISH_STOP_WORDS, counts: DataFrame | None = None) -> DataFrame:
     """Log priors (term NULL) and smoothed log term probabilities per label.
 
     Priors are the empirical class shares; term weights use Laplace
-    smoothing over binary presence counts.  Computed with two aggregates.
+    smoothing over binary presence counts.
     """
-    pairs = terms if terms is not None else doc_terms(train, key, stop_words)
-    bow = pairs.join(vocabulary.select("term"), "term", "inner").join(train.select(key, "label"), key, "inner")
-    counts = bow.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
-    n_terms = vocabulary.count()
-    labels = [0, 1]
-    grid = vocabulary.select("term", F.explode(F.array(*[F.lit(c) for c in labels])).alias("label"))
-    filled = grid.join(counts, ["label", "term"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    totals = {r["label"]: r["t"] for r in counts.groupBy("label").agg(F.sum("n").alias("t")).collect()}
-    total_expr = F.lit(0)
-    for c, t in totals.items():
-        total_expr = F.when(F.col("label") == c, F.lit(t)).otherwise(total_expr)
-    weights = filled.select("label", "term", F.log((F.col("n") + alpha) / (total_expr + alpha * n_terms))
-                            .alias("log_value"))
+    counts = term_counts(train, stop_words) if counts is None else counts
+    known = counts.join(vocabulary.select("term"), "term")
+    totals = known.agg(F.count("*").alias("terms"), *(F.coalesce(F.sum(f"n{c}"), F.lit(0)).alias(f"n{c}") for c in (0, 1))).first()
+    weights = known.select("term", F.explode(F.array(*(F.struct(F.lit(c).alias("label"), F.log(
+        (F.col(f"n{c}") + alpha) / (totals[f"n{c}"] + alpha * totals["terms"])).alias("log_value")) for c in (0, 1)))).alias("of"))
     class_n = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_all = sum(class_n.values())
     priors = train.sparkSession.createDataFrame(
         [(c, None, float("-inf") if class_n.get(c, 0) == 0 else math.log(class_n[c] / n_all))
-         for c in labels], "label int, term string, log_value double")
-    return weights.select(F.col("label").cast("int"), "term", "log_value").unionByName(priors)
+         for c in (0, 1)], "label int, term string, log_value double")
+    return weights.select("of.label", "term", "of.log_value").unionByName(priors)
+
+
+# Models of at most so many terms are sent to all tasks, as some 20 MB; larger ones are joined.
+MOST_TERMS = 200_000
+# Weights are added as whole numbers of this size, so that equal texts get equal scores in whatever order terms come.
+UNIT = 2.0 ** -40
 
 
-def predict_scores(docs: DataFrame, params: DataFrame, key: str,
-                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS, terms: DataFrame | None = None,
-                   text: str = "transcript") -> DataFrame:
-    """Documents with ``log_odds`` = score(1) - score(0) and ``prediction``.
+def predict_scores(docs: DataFrame, params: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
+                   text: str = "transcript", most_terms: int = MOST_TERMS) -> DataFrame:
+    """Documents with ``log_odds`` = score(1) - score(0) and ``prediction``; ``key`` is unique.
 
-    Term weights are added as decimals, so that equal texts get equal scores in
-    whatever order their terms arrive.
+    Each row looks its own terms up in the model, so no document and no term is
+    shuffled, unless the model has more than ``most_terms`` terms.
     """
     priors = {r["label"]: r["log_value"] for r in params.where(F.col("term").isNull()).collect()}
-    wide = (params.where(F.col("term").isNotNull()).groupBy("term")
-            .agg(*[F.max(F.when(F.col("label") == c, F.col("log_value"))).cast("decimal(28,18)").alias(f"w{c}")
-                   for c in (0, 1)]))
-    pairs = terms if terms is not None else doc_terms(docs, key, stop_words, text)
-    present = pairs.join(wide, "term", "inner")
-    sums = present.groupBy(key).agg(*[F.sum(f"w{c}").cast("double").alias(f"s{c}") for c in (0, 1)])
-    joined = docs.join(sums, key, "left")
-    score0 = F.lit(priors.get(0, float("-inf"))) + F.coalesce("s0", F.lit(0.0))
-    score1 = F.lit(priors.get(1, float("-inf"))) + F.coalesce("s1", F.lit(0.0))
-    return joined.withColumn("log_odds", score1 - score0).withColumn(
-        "prediction", F.when(score1 > score0, F.lit(1)).otherwise(F.lit(0)))
-
-
-def naive_bayes_predict(docs: DataFrame, params: DataFrame, key: str = "doc_id",
-                        terms: DataFrame | None = None) -> DataFrame:
-    return predict_scores(docs, params, key, terms=terms).select(key, "label", "prediction", "log_odds")
+    weights = (params.where(F.col("term").isNotNull()).groupBy("term").agg(F.round(F.sum(
+        F.when(F.col("label") == 1, F.col("log_value")).otherwise(-F.col("log_value"))) / UNIT).cast("bigint").alias("weight")))
+    known = weights.limit(most_terms + 1).collect()
+    if len(known) > most_terms:
+        sums = doc_terms(docs, key, stop_words, text).join(weights, "term").groupBy(key).agg(F.sum("weight").alias("_sum"))
+        scored = docs.join(sums, key, "left")
+    elif known:
+        find = CountVectorizerModel.from_vocabulary([row["term"] for row in known], inputCol="_tokens", outputCol="_found", binary=True)
+        table = F.split(F.lit(",".join(str(row["weight"]) for row in known)), ",").cast("array<bigint>")
+        found = find.transform(docs.withColumn("_tokens", F.coalesce(tokens(text), F.array().cast("array<string>"))))
+        scored = found.withColumn("_sum", F.aggregate(F.unwrap_udt("_found")["indices"], F.lit(0).cast("bigint"),
+                                                      lambda total, at: total + F.get(table, at))).drop("_tokens", "_found")
+    else:
+        scored = docs.withColumn("_sum", F.lit(0))
+    prior = priors.get(1, float("-inf")) - priors.get(0, float("-inf"))
+    odds = F.lit(prior) + F.coalesce("_sum", F.lit(0)) * UNIT
+    return scored.withColumn("log_odds", odds).drop("_sum").withColumn(
+        "prediction", ((F.col("log_odds") > 0) & ~F.isnan("log_odds")).cast("int"))
+
+
+def naive_bayes_predict(docs: DataFrame, params: DataFrame, key: str = "doc_id") -> DataFrame:
+    return predict_scores(docs, params, key).select(key, "label", "prediction", "log_odds")
 
 
 def confusion_matrix(pred: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vidstack.functions.text import ENGLISH_STOP_WORDS
 from vidstack.operators import naive_bayes as nb
 from vidstack.operators.warehouse import write_back_sentiment as write_back_op
-from vidstack.session import checkpoint_root, scratch_path
+from vidstack.session import scratch_path
 from vidstack.sources import models
 from vidstack.sources.tables import VIDEOS, Tables
 from vidstack.sources.warehouse import Warehouse, side_table
@@ -45,21 +45,16 @@ def naive_bayes_fit(spark: SparkSession, root: str, model_dir: str | None = None
     return models.load_sentiment_model(spark, target)[1]
 
 
-def _fitted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Documents, their (doc, term) pairs and model parameters fitted on all
-    of them; the pairs and parameters are checkpointed, so tokenising and
-    fitting run once however often the results are used."""
-    checkpoint_root(spark)
+def _fitted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled documents and the model parameters fitted on all of them."""
     docs = _docs(spark, root)
-    terms = nb.doc_terms(docs, "doc_id").checkpoint(eager=True)
-    vocab = nb.fit_vocabulary(docs, min_df=MIN_DF, max_df=MAX_DF, terms=terms)
-    params = nb.naive_bayes_fit(docs, vocab, terms=terms).checkpoint(eager=True)
-    return docs, terms, params
+    counts = side_table(spark, "terms", nb.term_counts(docs))
+    vocab = nb.fit_vocabulary(docs, min_df=MIN_DF, max_df=MAX_DF, counts=counts)
+    return docs, side_table(spark, "parameters", nb.naive_bayes_fit(docs, vocab, counts=counts))
 
 
 def naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
-    docs, terms, params = _fitted(spark, root)
-    return nb.naive_bayes_predict(docs, params, terms=terms)
+    return nb.naive_bayes_predict(*_fitted(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +72,12 @@ def train(spark: SparkSession, root: str, model_dir: str, min_df: int = MIN_DF,
     Returns the one-row evaluation and the test confusion matrix (also
     written beside the model).
     """
-    checkpoint_root(spark)
     split = nb.train_test_split(_docs(spark, root))
     training = split.where(F.col("split") == "train").drop("split")
     testing = split.where(F.col("split") == "test").drop("split")
-    train_terms = nb.doc_terms(training, "doc_id").checkpoint(eager=True)
-    vocab = nb.fit_vocabulary(training, min_df=min_df, max_df=max_df, terms=train_terms)
-    models.save_sentiment_model(model_dir, vocab, nb.naive_bayes_fit(training, vocab, terms=train_terms))
+    counts = side_table(spark, "terms", nb.term_counts(training))
+    vocab = nb.fit_vocabulary(training, min_df=min_df, max_df=max_df, counts=counts)
+    models.save_sentiment_model(model_dir, vocab, nb.naive_bayes_fit(training, vocab, counts=counts))
     vocab, params = models.load_sentiment_model(spark, model_dir)
     pred = nb.naive_bayes_predict(testing, params)
     confusion = side_table(spark, "confusion", nb.confusion_matrix(pred), f"{model_dir}/test_confusion")
@@ -139,7 +133,7 @@ def score_sentiment(spark: SparkSession, root: str, model_dir: str | None = None
 
 
 def sentiment_three_way(spark: SparkSession, root: str, margin: float = 1.0) -> DataFrame:
-    _, _, params = _fitted(spark, root)
+    _, params = _fitted(spark, root)
     return nb.sentiment_three_way(Tables(spark, root).videos, params, margin)
 
 
