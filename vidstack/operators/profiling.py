@@ -107,18 +107,21 @@ def approx_describe_numeric(df: DataFrame, names: tuple[str, ...] | None = EXPOR
         {f"q{i}": from_grid(F.col("grid"), F.col("count"), p) for i, p in enumerate((0.25, 0.5, 0.75))}))
 
 
-def _row_key(df: DataFrame) -> list[Column]:
-    """Columns that identify a row with NULL = NULL and NaN = NaN (Spark's
-    grouping already treats both that way); text compares exactly."""
-    return [F.col(c) for c in df.columns]
-
-
 def count_duplicates(df: DataFrame) -> DataFrame:
-    """rows, distinct rows, and rows repeating an earlier identical row."""
-    groups = df.groupBy(*_row_key(df)).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "distinct_rows",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("duplicates"))
+    """rows, distinct rows, and rows repeating an earlier identical row (NULL = NULL, NaN = NaN, text exactly).
+
+    Rows are grouped by 128-bit digests.  Only rows whose digest repeats are
+    compared as a whole, so texts of unique rows are never shuffled.
+    """
+    parts = [F.col(name) + F.lit(0.0).cast(df.schema[name].dataType) if _is_float(df, name) else F.col(name) for name in df.columns]
+    digest = F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(f"d{seed}") for seed in (0, 1)))
+    groups = df.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_n"))
+    repeated = groups.where(F.col("_n") > 1).select("_digest")
+    different = df.withColumn("_digest", digest).join(repeated, "_digest", "left_semi").drop("_digest").distinct()
+    single = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count_if(F.col("_n") == 1).alias("distinct_rows"))
+    total = single.unionByName(different.agg(F.lit(0).cast("bigint").alias("rows"), F.count("*").alias("distinct_rows")))
+    return total.agg(*(F.sum(name).cast("bigint").alias(name) for name in ("rows", "distinct_rows"))).withColumn(
+        "duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Global ranks and exact quantiles without funnelling data through one task.
 
-Both rest on one idea: range-partition the (distinct) values, count each
-partition, turn the small table of counts into offsets, and add each row's
-position inside its partition.  Work and memory per task stay bounded by the
-partition size however many rows share a group.
+Ranks: range-partition the distinct values, count each partition, turn the
+small table of counts into offsets, and add each row's position inside its
+partition.  Quantiles: count the values in ever narrower bins.  Work and memory
+per task stay bounded however many rows share a group.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,65 +52,74 @@ def dense_codes(values: DataFrame, value_col: str, group_cols: list[str] | None
             .select(*groups, value_col, (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(code_col)))
 
 
+# Counted parts of an interval that still holds a wanted rank.
+BINS = 1024
+LARGEST = sys.float_info.max
+
+
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                       probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For each group with n present values (NULL and NaN ignored) and each p,
-    the quantile sits at position p(n - 1) of the sorted values.  Repeated
-    values are first collapsed to (value, count), so a value held by a third
-    of all rows is one row here.  Output: group columns, then ``q0``, ``q1``,
-    ... in the order of ``probs``; groups without values are absent.
+    the quantile sits at position p(n - 1) of the sorted values.  Output: group
+    columns, then ``q0``, ``q1``, ... in the order of ``probs``; groups without
+    values are absent.  Groups are few, such as the columns of a table.
+
+    Nothing is sorted or moved: values are counted in some thousand bins on the
+    map side, and only bins that hold a wanted rank are divided again, until
+    each has one value.  Every pass reads ``df`` anew, so give it cheap ones.
     """
-    present = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    counted = present.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = _ranged(counted, group_cols + [value_col])
-    sizes = ranged.groupBy(*group_cols, "_pid").agg(F.sum("_n").alias("_pn"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_pn").over(before), F.lit(0))).drop("_pn")
-    upto = (Window.partitionBy("_pid", *group_cols).orderBy(value_col)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    spans = (ranged.withColumn("_cum", F.sum("_n").over(upto))
-             .join(offsets, group_cols + ["_pid"], "inner")
-             .select(*group_cols, F.col(value_col).cast("double").alias("_v"),
-                     (F.col("_off") + F.col("_cum")).alias("_end"),
-                     (F.col("_off") + F.col("_cum") - F.col("_n")).alias("_start")))
-
-    totals = sizes.groupBy(*group_cols).agg(F.sum("_pn").alias("_total"))
-    targets = totals.select(
-        *group_cols, "_total",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
-        .alias("_t"))
-    pos = F.col("_t._p") * (F.col("_total") - 1)
-    targets = targets.select(*group_cols, F.col("_t._q").alias("_q"),
-                             F.floor(pos).cast("bigint").alias("_lo"),
-                             F.ceil(pos).cast("bigint").alias("_hi"),
-                             (pos - F.floor(pos)).alias("_frac"))
-    # One row per (group, quantile, end point): bounded by groups x quantiles.
-    # Group columns are renamed so the self-join below stays unambiguous.
-    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
-    points = targets.select(*[F.col(c).alias(renamed[c]) for c in group_cols], "_q", "_frac", F.explode(F.array(
-        F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
-        F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")))).alias("_pt"))
-    points = points.select(*renamed.values(), "_q", "_frac", "_pt._side", "_pt._rank")
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group_cols]
-    cond += [F.col("_start") <= F.col("_rank"), F.col("_rank") < F.col("_end")]
-    # With no group columns the join is a range lookup against a handful of
-    # target ranks, so the target side is broadcast (its size is fixed by the
-    # number of quantiles); with groups it joins on the group keys.
-    right = F.broadcast(points) if not group_cols else points
-    joined_cond = cond[0]
-    for extra in cond[1:]:
-        joined_cond = joined_cond & extra
-    hits = spans.join(right, joined_cond, "inner").select(*group_cols, "_q", "_frac", "_side", "_v")
-    per_q = hits.groupBy(*group_cols, "_q").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"))
-    per_q = per_q.withColumn("_val", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    wide = per_q.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_val"))).alias(f"q{i}") for i in range(len(probs))])
-    return wide
+    value = F.col(value_col).cast("double")
+    present = df.where(value.isNotNull() & ~F.isnan(value)).select(*group_cols, value.alias("_v"))
+    totals = present.groupBy(*group_cols).agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect()
+    groups = [tuple(row[name] for name in group_cols) for row in totals if row["n"]]
+    places = [[p * (row["n"] - 1) for p in probs] for row in totals if row["n"]]
+    # Ranks still open in each interval: (group, lowest, highest value, values below it).
+    at: dict[tuple[int, float, float, int], set[int]] = {
+        (i, row["low"], row["high"], 0): {f(place) for place in places[i] for f in (math.floor, math.ceil)}
+        for i, row in enumerate(row for row in totals if row["n"])}
+    found: dict[tuple[int, int], float] = {}
+    kinds = {field.name: field.dataType.simpleString() for field in df.schema}
+    named = [f"_g{i}" for i in range(len(group_cols))]
+    schema = ", ".join([*(f"{new} {kinds[name]}" for new, name in zip(named, group_cols)),
+                        "_at int, _low double, _high double, _start double, _width double"])
+    while at:
+        for (i, low, high, _), ranks in list(at.items()):
+            if low == high:
+                found.update({(i, rank): low for rank in ranks})
+        intervals = [(key, ranks) for key, ranks in at.items() if key[1] != key[2]]
+        at = {}
+        if not intervals:
+            break
+        rows = []
+        for number, ((i, low, high, _), _) in enumerate(intervals):
+            start = max(low, -LARGEST) / 4
+            rows.append((*groups[i], number, low, high, start, min(high, LARGEST) / 4 - start))
+        # At most two intervals for each group and quantile.
+        asked = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+        inside = (F.col("_v") >= F.col("_low")) & (F.col("_v") <= F.col("_high"))
+        for name, new in zip(group_cols, named):
+            inside &= F.col(name).eqNullSafe(F.col(new))
+        part = (F.when(F.col("_v") == F.col("_low"), -1).when(F.col("_v") == F.col("_high"), BINS)
+                .otherwise(F.least(F.floor((F.col("_v") / 4 - F.col("_start")) / F.col("_width") * BINS), F.lit(BINS - 1))))
+        counted: dict[int, list] = {}
+        for row in (present.join(asked, inside).groupBy("_at", part.cast("int").alias("part")).agg(
+                F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect()):
+            counted.setdefault(row["_at"], []).append((row["part"], row["n"], row["low"], row["high"]))
+        for number, ((i, _, _, below), ranks) in enumerate(intervals):
+            for _, count, low, high in sorted(counted[number]):
+                if here := {rank for rank in ranks if below <= rank < below + count}:
+                    at[i, low, high, below] = here
+                below += count
+
+    def quantile(i: int, place: float) -> float:
+        low, high = found[i, math.floor(place)], found[i, math.ceil(place)]
+        return low if low == high else low + (place - math.floor(place)) * (high - low)
+
+    result = [(*group, *(quantile(i, place) for place in places[i])) for i, group in enumerate(groups)]
+    return df.sparkSession.createDataFrame(result, ", ".join(
+        [*(f"`{name}` {kinds[name]}" for name in group_cols), *(f"q{i} double" for i in range(len(probs)))]))
 
 
 # The sketch of a group is read at this many evenly spaced shares, and every group picks among them.

@@ -40,26 +40,22 @@ def _top(counted: DataFrame, k: int, count_col: str, key: str) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(count_col), F.asc(key))))
 
 
-def term_counts(texts: DataFrame, text_col: str, key: str | None,
-                stop_words: frozenset[str] | None = ENGLISH_STOP_WORDS) -> DataFrame:
-    """Occurrences (and, with a key, distinct documents) per term.
+def term_counts(texts: DataFrame, text_col: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+    """``count``, the occurrences of each term, and ``docs``, the rows that have it.
 
-    Terms are counted per (document, term), which the map side combines.
+    Each row gives its terms, and its distinct terms once more.  The map side
+    adds both up, so what is shuffled grows with the vocabulary only.
     """
-    cols = [key] if key else []
-    exploded = texts.select(*cols, F.explode(tokens(text_col)).alias("term"))
-    if stop_words:
-        exploded = exploded.where(~F.col("term").isin(*sorted(stop_words)))
-    if key is None:
-        return exploded.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
-    per_doc = exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("term").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("docs"))
+    told = tokens(text_col)
+    both = F.concat(*(F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(once).alias("once")))
+                      for terms, once in ((told, 0), (F.array_distinct(told), 1))))
+    exploded = texts.select(F.explode(both).alias("of")).select("of.*").where(~F.col("term").isin(*sorted(stop_words)))
+    return exploded.groupBy("term").agg(F.count_if(F.col("once") == 0).alias("count"), F.sum("once").cast("bigint").alias("docs"))
 
 
 def word_frequencies(videos: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent content words over all transcripts (word-cloud data)."""
-    texts = videos.where(F.col("transcript").isNotNull()).select("video_id", "transcript")
-    counted = term_counts(texts, "transcript", "video_id")
+    counted = term_counts(videos.where(F.col("transcript").isNotNull()), "transcript")
     return _top(counted, k, "count", "term").select(
         F.col("rank").cast("int"), F.col("term").alias("token"), "count", "docs")
 
@@ -72,5 +68,5 @@ def heavy_hitter_terms(segments: DataFrame, k: int = 50) -> DataFrame:
     bounded by the vocabulary, so no sketch error is needed.
     """
     segs = segments.where(F.col("text").isNotNull()).dropDuplicates(["video_id", "lang", "pos"])
-    counted = term_counts(segs, "text", None, stop_words=None)
+    counted = segs.select(F.explode(tokens("text")).alias("term")).groupBy("term").agg(F.count("*").alias("count"))
     return _top(counted, k, "count", "term").select("term", "count")
