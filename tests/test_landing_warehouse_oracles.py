@@ -19,6 +19,8 @@ CASES = [
     (reports.weekly_growth, warehouse.WEEKLY_GROWTH_SQL),
     (warehouse.upsert_videos, warehouse.UPSERT_VIDEOS_SQL),
     (warehouse.constraint_rejects, warehouse.CONSTRAINT_REJECTS_SQL),
+    (warehouse.repair_snapshot_history, warehouse.REPAIR_SNAPSHOT_HISTORY_SQL),
+    (warehouse.trace_listed_videos, warehouse.TRACE_LISTED_VIDEOS_SQL),
 ]
 
 

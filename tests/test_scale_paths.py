@@ -8,20 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidstack.operators import naive_bayes as nb
-from vidstack.operators import profiling, snapshots
-from vidstack.operators.ranking import exact_percentiles
+from vidstack.operators import profiling, ranking, snapshots
 from vidstack.plans import warehouse
 from vidstack.sources.tables import VIDEO_STATS, Tables
 from vidstack.sources.warehouse import Warehouse
 
 
-def test_quantiles_of_awkward_values(spark):
+@pytest.mark.parametrize("few", [0, 1000, 50_000])
+def test_quantiles_of_awkward_values(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "FEW", few)
     rng = np.random.default_rng(3)
     columns = {"ties": rng.integers(0, 5, 4000).astype(float), "tail": np.exp(rng.normal(0, 12, 4000)), "one": np.full(7, -0.0),
-               "close": 1 + np.arange(3000) * np.finfo(float).eps, "huge": np.r_[rng.normal(size=500) * 1e308, [-np.inf] * 3]}
+               "close": 1 + np.arange(3000) * np.finfo(float).eps, "huge": np.r_[(rng.random(500) - 0.5) * 1.7e308, [-np.inf] * 3]}
     rows = [(name, float(x)) for name, values in columns.items() for x in values]
     table = spark.createDataFrame([*rows, (None, 4.0), ("ties", None), ("ties", float("nan")), ("empty", None)], "g string, x double")
-    found = {row["g"]: list(row)[1:] for row in exact_percentiles(table, ["g"], "x", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    found = {row["g"]: list(row)[1:] for row in ranking.exact_percentiles(table, ["g"], "x", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
     assert found.pop(None) == [4.0] * 5 and set(found) == set(columns)
     for name, values in columns.items():
         ordered = np.sort(values)

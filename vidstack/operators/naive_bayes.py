@@ -6,12 +6,13 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
 from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens, tokens
 from vidstack.operators.ranking import dense_codes
+from vidstack.session import scratch_path
 
 NEUTRAL = "Neutral"
 _HASH_RANGE = 1 << 40
@@ -89,6 +90,8 @@ def naive_bayes_fit(train: DataFrame, vocabulary: DataFrame, alpha: float = 1.0,
 MOST_TERMS = 200_000
 # Weights are added as whole numbers of this size, so that equal texts get equal scores in whatever order terms come.
 UNIT = 2.0 ** -40
+# Scores that differ by less are equal.
+TIE = 1e-9
 
 
 def predict_scores(docs: DataFrame, params: DataFrame, key: str, stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
@@ -135,16 +138,81 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
 
 def classification_metrics(pred: DataFrame) -> DataFrame:
     """Accuracy, precision and recall of class 1; 0 on an empty denominator."""
-    agg = pred.agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_if(F.col("label") == F.col("prediction")).alias("hit"),
-                   F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp"),
-                   F.count_if(F.col("prediction") == 1).alias("pp"),
-                   F.count_if(F.col("label") == 1).alias("ap"))
-
-    def share(num: str, den: str):
-        return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
-    return agg.select("rows", share("hit", "rows").alias("accuracy"), share("tp", "pp").alias("precision"),
-                      share("tp", "ap").alias("recall"))
+    return pred.agg(*_evaluation())
+
+
+def _evaluation() -> list[Column]:
+    predicted, positive, rows = F.count_if(F.col("prediction") == 1), F.count_if(F.col("label") == 1), F.count("*")
+    right = F.count_if((F.col("label") == 1) & (F.col("prediction") == 1))
+    hits = F.count_if(F.col("label") == F.col("prediction"))
+    return [rows.alias("rows"), *(F.when(of > 0, count / of).otherwise(0.0).alias(name) for name, count, of in (
+        ("accuracy", hits, rows), ("precision", right, predicted), ("recall", right, positive)))]
+
+
+def cross_validate(docs: DataFrame, bounds: list[int], folds: int = 5, max_df: float = 0.95,
+                   stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+    """How well models with each lower bound of document frequency predict rows they weren't fitted on.
+
+    A row's fold is ``doc_id`` modulo ``folds``.  Returns ``min_df``, the
+    evaluation over all folds, and ``chosen``: the most accurate bound, the
+    smallest on ties.
+
+    Terms are counted once for all models: a fold's model sees the total less
+    its own fold.  A term's weight depends on the fold alone; a bound only
+    decides which terms count and a constant for each of them.  So one pass over
+    the documents scores them with every model.
+    """
+    spark = docs.sparkSession
+    dealt = docs.withColumn("fold", F.pmod("doc_id", F.lit(folds)).cast("int"))
+    own = {(row["fold"], row["label"]): row["count"] for row in dealt.groupBy("fold", "label").count().collect()}
+    rows = {(fold, c): sum(n for (of, label), n in own.items() if of != fold and label == c) for fold in range(folds) for c in (0, 1)}
+    of_fold = [F.struct(F.lit(fold).alias("fold"), *((F.sum(f"n{c}") - F.coalesce(F.sum(F.when(F.col("fold") == fold, F.col(f"n{c}"))), F.lit(0)))
+                                                     .alias(f"n{c}") for c in (0, 1))) for fold in range(folds)]
+    most = F.create_map(*(F.lit(x) for fold in range(folds) for x in (fold, max_df * (rows[fold, 0] + rows[fold, 1]))))
+    df = F.col("n0") + F.col("n1")
+    seen = (term_counts(dealt, stop_words, "fold").groupBy("term").agg(F.array(*of_fold).alias("of"))
+            .select("term", F.explode("of").alias("of")).select("term", "of.*")
+            .where((df >= min(bounds)) & (df <= most[F.col("fold")])))
+    weights = seen.select("term", "fold", df.alias("df"), "n0", "n1", F.round(F.log(
+        (F.col("n1") + 1) / (F.col("n0") + 1)) / UNIT).cast("bigint").alias("weight"))
+    path = scratch_path(spark, "fold-weights")
+    weights.write.parquet(path)
+    weights = spark.read.schema(weights.schema).parquet(path)
+    sums = {row["fold"]: row for row in weights.groupBy("fold").agg(*(
+        F.coalesce(F.sum(F.when(F.col("df") >= bound, value)), F.lit(0)).alias(f"{name}{bound}")
+        for bound in bounds for name, value in (("terms", F.lit(1)), ("n0", F.col("n0")), ("n1", F.col("n1"))))).collect()}
+
+    def constants(bound: int) -> list[tuple[int, float, float]]:
+        """For each fold the difference of the priors, and what every known term adds besides its weight."""
+        found = []
+        for fold in range(folds):
+            none, positive = rows[fold, 0], rows[fold, 1]
+            prior = (math.log(positive / none) if none and positive else math.inf if positive else -math.inf)
+            total = sums.get(fold)
+            each = math.log((total[f"n0{bound}"] + total[f"terms{bound}"]) / (total[f"n1{bound}"] + total[f"terms{bound}"])
+                            ) if total and total[f"terms{bound}"] else 0.0
+            found.append((fold, prior, each))
+        return found
+
+    # The planner broadcasts the weights if they are small; a document's terms are then added up where it is.
+    known = doc_terms(dealt.select(F.struct("doc_id", "fold").alias("of"), "transcript"), "of", stop_words).select("of.*", "term")
+    scores = known.join(weights, ["fold", "term"]).groupBy("doc_id").agg(*(
+        F.sum(F.when(F.col("df") >= bound, value)).alias(f"{name}{bound}")
+        for bound in bounds for name, value in (("weight", F.col("weight")), ("known", F.lit(1)))))
+    scored = dealt.select("doc_id", "fold", "label").join(scores, "doc_id", "left")
+    results = []
+    for bound in bounds:
+        prior, each = (F.create_map(*(F.lit(x) for row in constants(bound) for x in (row[0], row[i])))[F.col("fold")] for i in (1, 2))
+        odds = prior + F.coalesce(f"weight{bound}", F.lit(0)) * UNIT + F.coalesce(f"known{bound}", F.lit(0)) * each
+        results.append(F.struct(F.lit(bound).alias("min_df"), (odds >= TIE).cast("int").alias("prediction")))
+    predicted = scored.select("label", F.explode(F.array(*results)).alias("of")).select("label", "of.*")
+    metrics = predicted.groupBy("min_df").agg(*_evaluation())
+    # As many rows as bounds.
+    best = Window.orderBy(F.desc("accuracy"), "min_df")
+    empty = spark.createDataFrame([(bound,) for bound in bounds], "min_df int")
+    return (empty.join(metrics, "min_df", "left").select(
+        "min_df", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("rows", "accuracy", "precision", "recall")))
+        .withColumn("chosen", F.row_number().over(best) == 1))
 
 
 def pending_sentiment(videos: DataFrame) -> DataFrame:

@@ -54,6 +54,8 @@ def dense_codes(values: DataFrame, value_col: str, group_cols: list[str] | None
 
 # Counted parts of an interval that still holds a wanted rank.
 BINS = 1024
+# So few values are counted one by one instead.
+FEW = 50_000
 LARGEST = sys.float_info.max
 
 
@@ -68,16 +70,16 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     Nothing is sorted or moved: values are counted in some thousand bins on the
     map side, and only bins that hold a wanted rank are divided again, until
-    each has one value.  Every pass reads ``df`` anew, so give it cheap ones.
+    each has one value or few are left.  Every pass reads ``df`` anew, so give it cheap ones.
     """
     value = F.col(value_col).cast("double")
     present = df.where(value.isNotNull() & ~F.isnan(value)).select(*group_cols, value.alias("_v"))
     totals = present.groupBy(*group_cols).agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect()
     groups = [tuple(row[name] for name in group_cols) for row in totals if row["n"]]
     places = [[p * (row["n"] - 1) for p in probs] for row in totals if row["n"]]
-    # Ranks still open in each interval: (group, lowest, highest value, values below it).
-    at: dict[tuple[int, float, float, int], set[int]] = {
-        (i, row["low"], row["high"], 0): {f(place) for place in places[i] for f in (math.floor, math.ceil)}
+    # Ranks still open in each interval: (group, lowest, highest value, values below it, values in it).
+    at: dict[tuple[int, float, float, int, int], set[int]] = {
+        (i, row["low"], row["high"], 0, row["n"]): {f(place) for place in places[i] for f in (math.floor, math.ceil)}
         for i, row in enumerate(row for row in totals if row["n"])}
     found: dict[tuple[int, int], float] = {}
     kinds = {field.name: field.dataType.simpleString() for field in df.schema}
@@ -85,7 +87,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     schema = ", ".join([*(f"{new} {kinds[name]}" for new, name in zip(named, group_cols)),
                         "_at int, _low double, _high double, _start double, _width double"])
     while at:
-        for (i, low, high, _), ranks in list(at.items()):
+        for (i, low, high, _, _), ranks in at.items():
             if low == high:
                 found.update({(i, rank): low for rank in ranks})
         intervals = [(key, ranks) for key, ranks in at.items() if key[1] != key[2]]
@@ -93,7 +95,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         if not intervals:
             break
         rows = []
-        for number, ((i, low, high, _), _) in enumerate(intervals):
+        for number, ((i, low, high, _, _), _) in enumerate(intervals):
             start = max(low, -LARGEST) / 4
             rows.append((*groups[i], number, low, high, start, min(high, LARGEST) / 4 - start))
         # At most two intervals for each group and quantile.
@@ -103,14 +105,16 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
             inside &= F.col(name).eqNullSafe(F.col(new))
         part = (F.when(F.col("_v") == F.col("_low"), -1).when(F.col("_v") == F.col("_high"), BINS)
                 .otherwise(F.least(F.floor((F.col("_v") / 4 - F.col("_start")) / F.col("_width") * BINS), F.lit(BINS - 1))))
+        if sum(key[4] for key, _ in intervals) <= FEW:
+            part = F.col("_v")
         counted: dict[int, list] = {}
-        for row in (present.join(asked, inside).groupBy("_at", part.cast("int").alias("part")).agg(
+        for row in (present.join(asked, inside).groupBy("_at", part.cast("double").alias("part")).agg(
                 F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect()):
             counted.setdefault(row["_at"], []).append((row["part"], row["n"], row["low"], row["high"]))
-        for number, ((i, _, _, below), ranks) in enumerate(intervals):
+        for number, ((i, _, _, below, _), ranks) in enumerate(intervals):
             for _, count, low, high in sorted(counted[number]):
                 if here := {rank for rank in ranks if below <= rank < below + count}:
-                    at[i, low, high, below] = here
+                    at[i, low, high, below, count] = here
                 below += count
 
     def quantile(i: int, place: float) -> float:

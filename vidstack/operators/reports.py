@@ -208,6 +208,18 @@ def _sentiment_counts() -> list[Column]:
     return [F.count_if(F.col("sentiment") == label).alias(label.lower()) for label in ("Positive", "Neutral", "Negative")]
 
 
+def audience_response_by_topic(videos: DataFrame, classified: DataFrame) -> DataFrame:
+    """Sentiment of the viewer comments on the talks about each topic (tag).
+
+    A comment counts in full for every topic of its video.  Comments are counted
+    per video before they meet the topics, so a much discussed video is one row.
+    """
+    response = classified.groupBy("video_id").agg(F.count("*").alias("comments"), *_sentiment_counts())
+    grouped = video_tags(videos).join(response, "video_id").groupBy("tag").agg(
+        F.count("*").alias("videos"), *(F.sum(name).alias(name) for name in ("comments", "positive", "neutral", "negative")))
+    return grouped.withColumnRenamed("tag", "topic").withColumn("positive_share", F.col("positive") / F.col("comments"))
+
+
 def sentiment_by_speaker(speakers: DataFrame, videos: DataFrame, classified: DataFrame) -> DataFrame:
     """Rated talks of each speaker, and the sentiment of the comments on their videos.
 

@@ -140,6 +140,28 @@ def apply_previous_week(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return out.select(*facts.columns)
 
 
+WEEK_OLD = dt.timedelta(days=6)
+
+
+def repair_history(facts: DataFrame, deploys: DataFrame) -> DataFrame:
+    """One fact per video and run, each with the counters of an earlier fact as its previous-week values.
+
+    Of repeated facts the one with the highest id stays.  The earlier fact is the
+    video's newest one whose run started at least six days before; without one
+    the values are 0.  Facts of unknown runs keep what they have and are nobody's
+    earlier fact.  A video has one fact for each run, so its window stays small.
+    """
+    single = latest_per_key(facts, ["video_id", "deploy_id"], ["video_statistics_id"])
+    started = single.join(deploys.select("deploy_id", F.unix_micros("deployed_at").alias("_at")), "deploy_id", "left")
+    before = (Window.partitionBy("video_id").orderBy("_at")
+              .rangeBetween(Window.unboundedPreceding, -(WEEK_OLD // dt.timedelta(microseconds=1))))
+    earlier = F.max(F.when(F.col("_at").isNotNull(), F.struct("_at", "deploy_id", "total_views", "total_likes"))).over(before)
+    known = F.col("_at").isNotNull()
+    return started.withColumn("_earlier", earlier).withColumns({
+        f"previous_week_{name}": F.when(known, F.coalesce(F.col(f"_earlier.total_{name}"), F.lit(0)))
+        .otherwise(F.col(f"previous_week_{name}")) for name in ("views", "likes")}).select(*facts.columns)
+
+
 def weekly_growth(facts: DataFrame, deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Views and likes gained by each target-run video since its week-old snapshot."""
     current = previous_week_asof(facts, deploys, as_of, keep=("total_views", "total_likes"))

@@ -17,6 +17,8 @@ from vidstack.operators.snapshots import FACT_COLUMNS, latest_per_key
 MAX_TITLE = 255
 MAX_DURATION = 20
 RETENTION_DAYS = 8
+# Why a landed response can't be used, in the order of the checks.
+RESPONSE_REASONS = ("bad_id", "http_status", "bad_json", "no_items")
 
 
 def register_deploy(deploys: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -84,6 +86,31 @@ def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame | N
         pick("transcript", F.col("n_transcript")))
 
 
+def trace_videos(ids: DataFrame, run: int, responses: DataFrame, stored: DataFrame, incoming: DataFrame,
+                 checked: DataFrame) -> DataFrame:
+    """What became of each id of ``ids`` in a run: loaded, or the first step it was lost at.
+
+    ``responses`` are the run's parsed responses with the ``reason`` why one is
+    unusable, ``stored`` its facts so far, ``incoming`` the result of
+    :func:`checked_incoming` and ``checked`` that of :func:`checked_facts`.
+    """
+    order = F.array_position(F.array(*map(F.lit, RESPONSE_REASONS)), F.col("reason"))
+    fetched = responses.groupBy("video_id").agg(
+        F.bool_or(F.col("reason").isNull()).alias("usable"),
+        F.max(F.when(F.col("reason").isNotNull(), F.struct("fetched_at", (-order).alias("order"), "reason")))["reason"].alias("failed"))
+    facts = stored.select("video_id", F.lit(True).alias("stored")).distinct()
+    videos = incoming.select("video_id", F.get("_reasons", F.lit(0)).alias("video_reason"))
+    landed = checked.where(F.col("deploy_id") == run).select(
+        "video_id", F.lit(True).alias("landed"), F.get("_reasons", F.lit(0)).alias("fact_reason"))
+    joined = ids
+    for part in (fetched, facts, videos, landed):
+        joined = joined.join(part, "video_id", "left")
+    outcome = (F.when(F.col("stored") | (F.col("landed") & F.col("fact_reason").isNull()), "loaded")
+               .when(F.col("usable").isNull(), "not_fetched").when(~F.col("usable"), F.col("failed"))
+               .when(F.col("fact_reason") == "no_video", F.col("video_reason")).otherwise(F.col("fact_reason")))
+    return joined.select("video_id", F.lit(run).cast("int").alias("deploy_id"), outcome.alias("outcome"))
+
+
 def video_rejects(flat: DataFrame) -> DataFrame:
     rejected = checked_incoming(flat).where(F.size("_reasons") > 0)
     return rejected.select(F.lit("video").alias("target"), "video_id", "deploy_id",

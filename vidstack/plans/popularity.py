@@ -4,6 +4,7 @@ data behind the cluster charts."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from vidstack.operators.snapshots import latest_snapshot
 from vidstack.operators.warehouse import write_back_popularity as write_back_op
 from vidstack.session import checkpoint_root, scratch_path
 from vidstack.sources import models
-from vidstack.sources.tables import VIDEO_STATS, Tables
-from vidstack.sources.warehouse import Warehouse
+from vidstack.sources.files import read_csv, write_csv
+from vidstack.sources.tables import CLEAN_DATASET, VIDEO_STATS, Tables
+from vidstack.sources.warehouse import Warehouse, side_table
+
+log = logging.getLogger(__name__)
 
 
 def standardize(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -80,6 +84,48 @@ def kmeans_fit_four(spark: SparkSession, root: str, model_dir: str | None = None
         "label", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "centroid")
 
 
+def _grouped(rows: DataFrame, features: list[str], model_dir: str) -> tuple[DataFrame, float | None]:
+    """Rows with their standardized ``features`` as ``z_...``, ``cluster`` and ``popularity_score``, by a model that is
+    saved and read again, and the silhouette of the grouping."""
+    spark = rows.sparkSession
+    scaler = fit_scaler(rows, features)
+    centres = ops.fit_kmeans(apply_scaler(rows, scaler, ["_row"]), features, "_row")
+    popular = ops.popular_index(centres, features.index("published_Year"))
+    models.save_scaler(spark, model_dir, scaler)
+    models.save_centres(spark, model_dir, centres, [POPULAR if i == popular else NOT_POPULAR for i in range(len(centres))])
+    scaler, (centres, labels) = models.load_scaler(spark, model_dir), models.load_centres(spark, model_dir)
+    scaled = apply_scaler(rows, scaler, ["title", "_row"]).withColumn("cluster", ops.nearest_centre(features, centres))
+    found = scaled.withColumn("popularity_score", F.element_at(F.array(*map(F.lit, labels)), F.col("cluster") + 1))
+    points = found.select(F.col("_row").alias("id"), F.col("cluster").cast("int").alias("cluster"), *features)
+    return found, ops.approx_silhouette(points, features).first()["silhouette"]
+
+
+def train_popularity_model(spark: SparkSession, root: str, out: str | None = None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Clean the export, group it on twelve and on four features, and label it by the four.
+
+    Writes below ``out``: ``clean`` and ``labelled`` (CSV), ``model`` and
+    ``model_twelve`` (scaler and centres) and ``comparison``, the silhouette of
+    both groupings, each on its own standardized features.
+    """
+    target = out or scratch_path(spark, "popularity-model")
+    write_csv(clean_dataset(Tables(spark, root).raw_metadata, as_of), f"{target}/clean")
+    clean = side_table(spark, "clean", read_csv(spark, f"{target}/clean", CLEAN_DATASET).withColumn("_row", F.monotonically_increasing_id()))
+    four = complete(clean, FOUR_CLEAN)
+    if four.isEmpty():
+        schema = ", ".join(["title string", *(f"{name} double" for name in FOUR_CLEAN), "popularity_score string"])
+        labelled, scores = spark.createDataFrame([], schema), []
+    else:
+        labelled, score = _grouped(four, FOUR_CLEAN, f"{target}/model")
+        twelve = complete(clean, CLEAN_FEATURES)
+        scores = [(len(FOUR_CLEAN), score), *([] if twelve.isEmpty() else [
+            (len(CLEAN_FEATURES), _grouped(twelve, CLEAN_FEATURES, f"{target}/model_twelve")[1])])]
+    side_table(spark, "comparison", spark.createDataFrame(scores, "features int, silhouette double"), f"{target}/comparison")
+    log.info("silhouette by number of features: %s", scores)
+    write_csv(labelled.select("title", *FOUR_CLEAN, "popularity_score"), f"{target}/labelled")
+    return read_csv(spark, f"{target}/labelled", labelled.select("title", *FOUR_CLEAN, "popularity_score").schema)
+
+
 def labelled_facts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every fact with a video, its features and popularity label, checkpointed
     so the downstream summaries do not refit the model."""

@@ -100,6 +100,15 @@ def train_sentiment_model(spark: SparkSession, root: str, model_dir: str | None
     return result
 
 
+# Candidates for the vocabulary's lower document bound.
+BOUNDS = [10, 20, 50, 100, 188, 200, 500, 1000]
+
+
+def tune_sentiment_model(spark: SparkSession, root: str, bounds: list[int] | None = None) -> DataFrame:
+    """Which lower document bound predicts best in five-fold cross-validation."""
+    return nb.cross_validate(_docs(spark, root), bounds or BOUNDS)
+
+
 def _trained_params(spark: SparkSession, root: str, model_dir: str | None) -> DataFrame:
     target = model_dir or scratch_path(spark, "sentiment-model")
     if model_dir is None:
@@ -247,6 +256,34 @@ FROM ({scores_sql(_TEXTS, 'video_id', min_df, max_df)})
 """
 
 
+def tune_sentiment_model_sql(bounds: list[int] | None = None) -> str:
+    bounds = bounds or BOUNDS
+    return f"""
+WITH docs AS MATERIALIZED (SELECT *, ((doc_id % 5) + 5) % 5 AS fold FROM ({_DOCS})),
+terms AS MATERIALIZED ({_terms_sql('SELECT doc_id, transcript FROM docs', 'doc_id')}),
+models AS (SELECT b.min_df, f.fold FROM (SELECT unnest({bounds}) AS min_df) b, range(5) f(fold)),
+sizes AS (SELECT f.fold, count(d.doc_id) AS n, count(*) FILTER (WHERE label = 0) AS d0, count(*) FILTER (WHERE label = 1) AS d1
+          FROM range(5) f(fold) LEFT JOIN docs d ON d.fold <> f.fold GROUP BY f.fold),
+counts AS (SELECT f.fold, t.term, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1, count(*) AS df
+           FROM range(5) f(fold) JOIN docs d ON d.fold <> f.fold JOIN terms t ON t.doc_id = d.doc_id GROUP BY f.fold, t.term),
+vocab AS (SELECT m.min_df, c.*, count(*) OVER w AS v, sum(n0) OVER w AS t0, sum(n1) OVER w AS t1
+          FROM models m JOIN counts c ON c.fold = m.fold AND c.df >= m.min_df JOIN sizes s ON s.fold = c.fold AND c.df <= 0.95 * s.n
+          WINDOW w AS (PARTITION BY m.min_df, c.fold)),
+sums AS (SELECT v.min_df, d.doc_id, sum(ln((n1 + 1) / (t1 + v)) - ln((n0 + 1) / (t0 + v))) AS odds
+         FROM docs d JOIN terms t ON t.doc_id = d.doc_id JOIN vocab v ON v.fold = d.fold AND v.term = t.term GROUP BY ALL),
+predicted AS (SELECT m.min_df, d.label, CASE WHEN d1 = 0 THEN 0 WHEN d0 = 0 THEN 1
+                WHEN coalesce(s.odds, 0) + ln(d1 / d0) >= 1e-9 THEN 1 ELSE 0 END AS prediction
+              FROM docs d JOIN models m ON m.fold = d.fold JOIN sizes z ON z.fold = d.fold
+              LEFT JOIN sums s ON s.min_df = m.min_df AND s.doc_id = d.doc_id)
+SELECT CAST(min_df AS INTEGER) AS min_df, count(*) AS rows, count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy,
+       coalesce(count(*) FILTER (WHERE label = 1 AND prediction = 1) / nullif(count(*) FILTER (WHERE prediction = 1), 0), 0) AS precision,
+       coalesce(count(*) FILTER (WHERE label = 1 AND prediction = 1) / nullif(count(*) FILTER (WHERE label = 1), 0), 0) AS recall,
+       row_number() OVER (ORDER BY count(*) FILTER (WHERE label = prediction) DESC, min_df) = 1 AS chosen
+FROM predicted GROUP BY min_df
+"""
+
+
+TUNE_SENTIMENT_MODEL_SQL = tune_sentiment_model_sql()
 FIT_VOCABULARY_SQL = vocabulary_sql()
 NAIVE_BAYES_FIT_SQL = naive_bayes_fit_sql()
 NAIVE_BAYES_PREDICT_SQL = naive_bayes_predict_sql()

@@ -21,7 +21,9 @@ from vidstack.operators import snapshots
 from vidstack.operators import warehouse as ops
 from vidstack.operators.clustering import score_popularity as score_popularity_op
 from vidstack.operators.naive_bayes import score_sentiment as score_sentiment_op
-from vidstack.plans.landing import ASSEMBLE_TRANSCRIPTS_SQL, FLATTEN_RESPONSES_SQL
+from vidstack.plans.landing import (
+    ASSEMBLE_TRANSCRIPTS_SQL, DISCOVER_VIDEO_IDS_SQL, FLATTEN_RESPONSES_SQL, QUARANTINE_RESPONSES_SQL,
+)
 from vidstack.plans.sentiment import train
 from vidstack.session import scratch_path
 from vidstack.sources import landing, models
@@ -136,6 +138,26 @@ def constraint_rejects(spark: SparkSession, root: str, rejects_to: str | None =
     return side_table(spark, "rejects", rejects.select(*REJECTS.names), rejects_to)
 
 
+def trace_listed_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed video in the newest landed run: loaded, or lost at which step and why."""
+    t = Tables(spark, root)
+    run = t.api_responses.agg(F.max("deploy_id")).first()[0]
+    flat = side_table(spark, "flat", landing.flatten_responses(t.api_responses))
+    videos_after = ops.upsert_videos(t.videos, flat, None)
+    checked = ops.checked_facts(_landed_runs(t.video_stats, flat), videos_after, flat, t.categories)
+    of_run = F.col("deploy_id") == run
+    return ops.trace_videos(landing.discover_video_ids(t.id_listing), run, landing.parse_responses(t.api_responses.where(of_run)),
+                            t.video_stats.where(of_run), ops.checked_incoming(flat), checked)
+
+
+def repair_snapshot_history(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rewrite the facts without double inserts and with previous-week values for every run."""
+    wh = open_warehouse(spark, warehouse_root)
+    t = Tables(spark, root)
+    repaired = snapshots.repair_history(_state(wh, t, FACTS), _state(wh, t, DEPLOY_DIM))
+    return wh.write_version(FACTS, repaired, _PARTITIONS[FACTS])
+
+
 def expire_snapshots(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                      warehouse_root: str | None = None) -> DataFrame:
     """Rewrite the fact table without the runs older than the retention window."""
@@ -292,6 +314,18 @@ FROM video_stats f LEFT JOIN newest n ON n.video_id = f.video_id
 WHERE f.deploy_id = ({_TARGET})
 """
 
+REPAIR_SNAPSHOT_HISTORY_SQL = """
+WITH single AS (
+  SELECT f.*, d.deployed_at FROM video_stats f LEFT JOIN deploys d ON d.deploy_id = f.deploy_id
+  QUALIFY row_number() OVER (PARTITION BY f.video_id, f.deploy_id ORDER BY f.video_statistics_id DESC) = 1)
+SELECT s.video_statistics_id, s.date_id, s.video_id, s.category_id, s.deploy_id, s.total_views, s.total_likes,
+       s.total_comments, s.popularity_score,
+       CASE WHEN s.deployed_at IS NULL THEN s.previous_week_views ELSE coalesce(e.total_views, 0) END AS previous_week_views,
+       CASE WHEN s.deployed_at IS NULL THEN s.previous_week_likes ELSE coalesce(e.total_likes, 0) END AS previous_week_likes
+FROM single s LEFT JOIN single e ON e.video_id = s.video_id AND e.deployed_at <= s.deployed_at - INTERVAL 144 HOUR
+QUALIFY row_number() OVER (PARTITION BY s.video_statistics_id ORDER BY e.deployed_at DESC NULLS LAST, e.deploy_id DESC) = 1
+"""
+
 WEEKLY_GROWTH_SQL = f"""
 WITH prev AS ({PREVIOUS_WEEK_ASOF_SQL}),
 cur AS (
@@ -350,6 +384,30 @@ SELECT 'fact', video_id, deploy_id, unnest(reasons) FROM fact_checks WHERE len(r
 """
 
 
+def _trace_sql(flat: str, transcripts: str) -> str:
+    return f"""
+WITH run AS (SELECT max(deploy_id) AS run FROM api_responses),
+rejects AS ({_rejects_sql(flat, transcripts)}),
+loaded AS (SELECT video_id FROM video_stats, run WHERE deploy_id = run UNION
+           SELECT f.video_id FROM ({flat}) f, run WHERE f.deploy_id = run AND f.video_id NOT IN (
+             SELECT video_id FROM rejects WHERE target = 'fact' AND deploy_id = run)),
+failed AS (SELECT video_id, reason FROM ({QUARANTINE_RESPONSES_SQL}), run WHERE deploy_id = run
+           QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, list_position(
+             ['bad_id', 'http_status', 'bad_json', 'no_items'], reason)) = 1)
+SELECT i.video_id, run AS deploy_id, CASE
+    WHEN i.video_id IN (FROM loaded) THEN 'loaded'
+    WHEN i.video_id NOT IN (SELECT video_id FROM api_responses WHERE deploy_id = run) THEN 'not_fetched'
+    WHEN i.video_id NOT IN (SELECT video_id FROM ({flat}) WHERE deploy_id = run)
+      THEN (SELECT reason FROM failed WHERE failed.video_id = i.video_id)
+    ELSE coalesce((SELECT arg_min(reason, list_position(['no_publish_date', 'title_too_long', 'duration_too_long'], reason))
+                   FROM rejects r WHERE r.video_id = i.video_id AND target = 'video' AND EXISTS (
+                     FROM rejects n WHERE n.video_id = i.video_id AND n.deploy_id = run AND n.reason = 'no_video')),
+                  (SELECT min(reason) FROM rejects r WHERE r.video_id = i.video_id AND r.deploy_id = run AND target = 'fact'))
+  END AS outcome
+FROM ({DISCOVER_VIDEO_IDS_SQL}) i, run
+"""
+
+
 def _new_facts_sql(flat: str, transcripts: str) -> str:
     """New fact rows without their ids (ids are any unused values)."""
     return f"""
@@ -370,6 +428,7 @@ WHERE CAST(a.published_date AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2025-12
 
 UPSERT_VIDEOS_SQL = _upsert_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
 CONSTRAINT_REJECTS_SQL = _rejects_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
+TRACE_LISTED_VIDEOS_SQL = _trace_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
 # The rows load_snapshot_facts appends, without their (arbitrary) ids.
 NEW_FACTS_SQL = _new_facts_sql(FLATTEN_RESPONSES_SQL, ASSEMBLE_TRANSCRIPTS_SQL)
 
