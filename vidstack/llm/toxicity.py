@@ -1,8 +1,7 @@
-"""Toxicity by class-conditional Kneser-Ney letter models."""
+"""Toxicity by class-conditional Kneser-Ney models of words."""
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,155 +10,35 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vidstack.llm.tables import about, column, held_out, read
+from vidstack.llm.word_prefixes import Ratios, evidence, parts, prefixes
 
-# Texts are read as 32 signs: a break, the letters without accents, digits, punctuation and other letters.
-BREAK, DIGIT, MARK, OTHER = 0, 27, 28, 29
-SIGN_BITS = 5
-ORDER = 5
-# Orders up to this one are counted over both classes together.
-SHARED_ORDER = 2
-GRAMS = 1 << SIGN_BITS * ORDER
-DISCOUNT = 0.75
-LETTERS_AT_ONCE = 4_000_000
-# Letters of a passage that is judged by itself.
-PASSAGE = 60
-# Differences per letter are hundredths up to a few units; these bring them to a common size.
-SCALE = np.array([30.0, 30.0, 3.0])
-
-
-def sign_table() -> np.ndarray:
-    """The sign of every code point of the basic plane; the last entry is for all others."""
-    signs = np.full(0x10001, OTHER, np.uint8)
-    for code in range(0x10000):
-        letter = chr(code)
-        base = unicodedata.normalize("NFKD", letter)[:1].lower()
-        if letter.isspace() or not letter.isprintable():
-            signs[code] = BREAK
-        elif "a" <= base <= "z":
-            signs[code] = ord(base) - ord("a") + 1
-        elif letter.isdigit():
-            signs[code] = DIGIT
-        elif not letter.isalpha():
-            signs[code] = MARK
-    return signs
-
-
-SIGNS = sign_table()
-
-
-def grams(text: str | None) -> Iterator[np.ndarray]:
-    """The number of every run of ORDER signs that ends in a sign of the text, in blocks.
-
-    Marks and breaks count as one break, and one stands before and after the text.
-    """
-    text = text or ""
-    before = np.zeros(ORDER - 1, np.int32)
-    for start in range(0, max(len(text), 1), LETTERS_AT_ONCE):
-        codes = np.frombuffer(text[start:start + LETTERS_AT_ONCE].encode("utf-32-le", "replace"), np.uint32)
-        signs = SIGNS[np.minimum(codes, 0x10000)].astype(np.int32)
-        signs[signs == MARK] = BREAK
-        signs = np.r_[before, signs, np.zeros(int(start + LETTERS_AT_ONCE >= len(text)), np.int32)]
-        signs = np.r_[signs[:ORDER - 1], signs[ORDER - 1:][(signs[ORDER - 1:] != BREAK)
-                                                           | (signs[ORDER - 2:-1] != BREAK)]]
-        found = np.zeros(len(signs) - ORDER + 1, np.int32)
-        for i in range(ORDER):
-            found = found << SIGN_BITS | signs[i:len(found) + i]
-        yield found
-        before = signs[-(ORDER - 1):]
-
-
-def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Chances of the last sign in each context: discounted counts, the rest shared out by the next lower order."""
-    width = 1 << SIGN_BITS
-    table = counts.reshape(-1, width).astype(np.float32)
-    total = table.sum(axis=1, keepdims=True)
-    kinds = (table > 0).sum(axis=1, keepdims=True, dtype=np.float32)
-    rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-    share = np.maximum(table - np.float32(DISCOUNT), 0) / np.maximum(total, 1)
-    context = lower.reshape(-1, width)
-    return (share.reshape(-1, *context.shape) + rest.reshape(-1, len(context), 1) * context).astype(np.float32).ravel()
-
-
-def contexts(grams_seen: np.ndarray) -> list[np.ndarray]:
-    """In how many contexts each shorter gram occurs, for the orders 1 to ORDER - 1."""
-    below = GRAMS >> SIGN_BITS
-    tables = [np.bincount(grams_seen % below, minlength=below)]
-    while len(tables[-1]) > 1 << SIGN_BITS:
-        tables.append((tables[-1].reshape(1 << SIGN_BITS, -1) > 0).sum(axis=0))
-    return tables[::-1]
-
-
-def log_ratios(toxic: tuple[np.ndarray, np.ndarray], ordinary: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For every gram, how much likelier its last sign is in toxic than in ordinary text (natural logarithm).
-
-    Each class gives its different grams and their counts.  Both models are
-    interpolated Kneser-Ney: the highest order discounts its counts, lower
-    orders count in how many contexts a sign occurs.  Up to SHARED_ORDER those
-    contexts are counted over both classes, so that an expression too rare to
-    judge is about as likely in either.
-    """
-    base = np.full(1 << SIGN_BITS, 2.0 ** -SIGN_BITS, np.float32)
-    for counts in contexts(np.union1d(toxic[0], ordinary[0]))[:SHARED_ORDER]:
-        base = smoothed(counts, base)
-    lower = []
-    for own, _ in (toxic, ordinary):
-        lower.append(base)
-        for counts in contexts(own)[SHARED_ORDER:]:
-            lower[-1] = smoothed(counts, lower[-1])
-    # The highest order is the large one, and is worked out for one first sign at a time.
-    size = GRAMS >> SIGN_BITS
-    ratios = np.empty(GRAMS, np.float16)
-    for start in range(0, GRAMS, size):
-        chances = []
-        for (own, counts), below in zip((toxic, ordinary), lower):
-            here = (own >= start) & (own < start + size)
-            chances.append(smoothed(np.bincount(own[here] - start, counts[here], size), below))
-        ratios[start:start + size] = np.log(np.maximum(chances[0], 1e-9) / np.maximum(chances[1], 1e-9))
-    return ratios
-
-
-def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float, float]:
-    """A text's log-likelihood difference per letter: of all, of the clearly toxic letters alone, and in its worst passage.
-
-    A text without letters or digits gives no evidence: 0 for all three.
-    """
-    total = clear = letters = 0
-    worst, before = -np.inf, np.empty(0, np.float32)
-    for block in filter(len, grams(text)):
-        found = ratios[block].astype(np.float32)
-        total += float(found.sum())
-        clear += float(np.maximum(found - 1, 0).sum())
-        letters += len(found)
-        near = np.r_[before, found]
-        size = min(PASSAGE, len(near))
-        sums = np.r_[0, np.cumsum(near, dtype=np.float64)]
-        worst = max(worst, float((sums[size:] - sums[:-size]).max()) / size)
-        before = near[-(PASSAGE - 1):]
-    return (total / letters, clear / letters, worst) if letters else (0.0, 0.0, 0.0)
+TEXTS_AT_ONCE = 500
+
+# Brings the parts of the evidence to a common size.
+SCALE = np.array([1.0, 3.0, 1.0])
 
 
 def counted(labelled: DataFrame) -> DataFrame:
-    """How often each gram occurs in the texts of each class: ``toxic``, ``gram``, ``count``."""
+    """How often each word beginning occurs in ordinary and in toxic texts: ``prefix``, ``before``, ``ordinary``, ``toxic``.
+
+    Beginnings are hashes of PREFIX_BITS bits, which bounds their number.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            texts = batch["text"].to_pylist()
-            for label in (0, 1):
-                held, size = [], 0
-                for row in [*np.flatnonzero(toxic == label).tolist(), None]:
-                    for block in grams(texts[row]) if row is not None else ():
-                        held.append(block)
-                        size += len(block)
-                    if held and (row is None or size > LETTERS_AT_ONCE):
-                        found, counts = np.unique(np.concatenate(held), return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(found), label, np.int32)), pa.array(found.astype(np.int32)),
-                             pa.array(counts.astype(np.int64))], ["toxic", "gram", "count"])
-                        held, size = [], 0
-
-    return (labelled.select("text", "toxic").mapInArrow(count, "toxic int, gram int, count bigint")
-            .groupBy("toxic", "gram").agg(F.sum("count").alias("count")))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                keys = [np.empty(0, np.int64)]
+                for text, toxic in zip(*(batch[name].slice(start, TEXTS_AT_ONCE).to_pylist() for name in ("text", "toxic"))):
+                    for part in parts(text or ""):
+                        found, before, _ = prefixes(part)
+                        keys.append(found.astype(np.int64) << 33 | before.astype(np.int64) << 1 | toxic)
+                found, counts = np.unique(np.concatenate(keys), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array((found >> 33).astype(np.int32)), pa.array((found >> 1).astype(np.int32)),
+                                                  pa.array(np.where(found & 1, 0, counts)), pa.array(np.where(found & 1, counts, 0))],
+                                                 ["prefix", "before", "ordinary", "toxic"])
+
+    return (labelled.select("text", "toxic").mapInArrow(count, "prefix int, before int, ordinary bigint, toxic bigint")
+            .groupBy("prefix").agg(F.min("before").alias("before"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50, penalty: float = 0.01) -> np.ndarray:
@@ -176,7 +55,7 @@ def logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50, penalty:
 
 
 class ToxicityModel:
-    """The broadcast table of log ratios (64 MB) and the weights that turn evidence into a chance."""
+    """The broadcast tables of log ratios (32 MB) and the weights that turn evidence into a chance."""
 
     def __init__(self, ratios: Broadcast, weights: np.ndarray):
         self.ratios, self.weights = ratios, weights
@@ -210,9 +89,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 200_000) -> Toxicit
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     weighs = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 4
     counts = counted(labelled.where(~weighs)).toArrow()
-    label, gram, count = (counts[name].to_numpy() for name in ("toxic", "gram", "count"))
-    ratios = log_ratios(*((gram[label == own], count[label == own]) for own in (1, 0)))
-    shared = documents.sparkSession.sparkContext.broadcast(ratios)
+    prefix, before, ordinary, toxic = (counts[name].to_numpy() for name in ("prefix", "before", "ordinary", "toxic"))
+    shared = documents.sparkSession.sparkContext.broadcast(Ratios(prefix, before, (ordinary, toxic)))
 
     @F.arrow_udf("array<double>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
