@@ -32,7 +32,7 @@ def perspectives(turns: DataFrame, part_bytes: int = PART_BYTES, turns_before: i
     other's name.  System turns stay as they are and no one's perspective; turns
     without a role are a user's without a name.  NULL texts are empty.  Repeated
     rows count once; turns with equal numbers are ordered by role and text, and
-    NULL numbers come first.  A dialogue with system turns only gives no row.
+    NULL numbers come first.  Turns without a ``conv_id`` are one dialogue.  A dialogue with system turns only gives no row.
 
     Dialogues are whole, in part 0, unless they exceed ``part_bytes``, so that
     none grows without limit in one row.  Each later part begins with all system

@@ -10,7 +10,7 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidstack.llm.tables import held_out, read
+from vidstack.llm.tables import free_name, held_out, read
 
 UNKNOWN = "und"
 LEVEL = 3
@@ -76,7 +76,8 @@ def with_language(df: DataFrame, texts: dict[str, str], least_margin: float = 0.
     """Adds ``lang_pred``, ``score`` (the margin, 0 to 1) and ``accepted`` (a margin of at least ``least_margin``).
 
     A text that is NULL or has no letter is ``und`` with score 0.  A narrow
-    margin rejects the prediction: it is returned, but not accepted.
+    margin rejects the prediction: it is returned, but not accepted.  Columns of
+    ``df`` with one of the three names are replaced.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(texts)
@@ -90,9 +91,10 @@ def with_language(df: DataFrame, texts: dict[str, str], least_margin: float = 0.
                                               pa.array([score for _, score in found], pa.float64())],
                                              ["lang", "score"])
 
-    return (df.withColumn("predicted", of("text"))
-            .withColumns({"lang_pred": F.col("predicted.lang"), "score": F.col("predicted.score"),
-                          "accepted": F.col("predicted.score") >= least_margin}).drop("predicted"))
+    found = free_name(df, "predicted")
+    return (df.withColumn(found, of("text"))
+            .withColumns({"lang_pred": F.col(f"{found}.lang"), "score": F.col(f"{found}.score"),
+                          "accepted": F.col(f"{found}.score") >= least_margin}).drop(found))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vidstack.llm.merges import tokenizer_path
-from vidstack.llm.tables import column, read, written
+from vidstack.llm.tables import column, free_name, read, written
 from vidstack.llm.token_counts import tokenizer
 
 # Pieces that are packed together: enough for tight fits, and about 20 MB of a task's memory.
@@ -120,7 +120,9 @@ def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces of a sequence follow one another without gaps from 0.  The rows are
     dealt evenly to tasks of bounded size, whatever they hold, so each packs the
     whole table's mix of lengths and no length or document can gather in one.
+    The new names are lengthened by underscores where ``pieces`` has them already.
     """
+    of, at = (free_name(pieces, name) for name in ("sequence_id", "offset"))
     pieces = written(pieces, "pieces")
     tasks = max(1, -(-pieces.count() // PIECES_TOGETHER))
 
@@ -128,10 +130,10 @@ def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         if held := [batch for batch in batches if len(batch)]:
             block = pd.concat(held, ignore_index=True)
             of_bin, offset = best_two_fit(block["length"].to_numpy(np.int64), capacity)
-            yield block.assign(sequence_id=(TaskContext.get().partitionId() << 36) + of_bin, offset=offset)
+            yield block.assign(**{of: (TaskContext.get().partitionId() << 36) + of_bin, at: offset})
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    return written(pieces.repartition(tasks).mapInPandas(place, f"{fields}, sequence_id bigint, offset bigint"), "packed")
+    return written(pieces.repartition(tasks).mapInPandas(place, f"{fields}, {of} bigint, {at} bigint"), "packed")
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:

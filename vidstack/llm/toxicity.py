@@ -38,7 +38,7 @@ def counted(labelled: DataFrame) -> DataFrame:
                                                  ["prefix", "before", "ordinary", "toxic"])
 
     return (labelled.select("text", "toxic").mapInArrow(count, "prefix int, before int, ordinary bigint, toxic bigint")
-            .groupBy("prefix").agg(F.min("before").alias("before"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+            .groupBy("prefix").agg(F.min("before").alias("before"), F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")))
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50, penalty: float = 0.01) -> np.ndarray:
