@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vidstack.llm.tables import column, free_name, read, written
@@ -12,12 +14,8 @@ BITS = 62
 STEP = 16
 
 
-def directory(rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
-    """The shards of ``rows``, which has ``bits`` and ``bytes``: for some depths the hash cells that are settled there.
-
-    Each table has ``cell``, the first bits up to that depth, and its ``shard``:
-    ``depth``, ``prefix``, ``bytes`` and ``rows``.
-    """
+def directory(rows: DataFrame, limit: int) -> DataFrame:
+    """The shards of ``rows``, which has ``bits`` and ``bytes``: ``depth``, the ``prefix`` of so many bits, ``bytes``, ``rows``."""
     depth, levels = 0, []
     while True:
         # Sizes of all buckets at each of the next depths, from one pass over the rows still open.
@@ -34,23 +32,27 @@ def directory(rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
         shards = written(cells.select("cell", above.alias("at")).select("cell", "at.*")
                          .join(fits, ["depth", "prefix"]).groupBy("cell")
                          .agg(F.min(F.struct("depth", "prefix", "bytes", "rows")).alias("shard")), "shards")
-        levels.append((last, shards))
+        levels.append(shards.select("shard.*").distinct())
         if last == BITS or shards.count() == cells.count():
-            return levels
+            return written(reduce(DataFrame.unionByName, levels), "directory")
         left = cells.join(shards, "cell", "left_anti").select("cell")
         rows = written(rows.join(left, F.shiftright("bits", BITS - last) == F.col("cell"), "left_semi").select("bits", "bytes"), "open")
         depth = last
 
 
-def placed(df: DataFrame, bits: Column, levels: list[tuple[int, DataFrame]], before: str, names: list[str]) -> DataFrame:
-    """``df`` with the name, bytes and rows of each row's shard.  Directories are small, so ``df`` is rarely moved."""
+def placed(df: DataFrame, bits: Column, shards: DataFrame, before: str, names: list[str]) -> DataFrame:
+    """``df`` with the name, bytes and rows of each row's shard.
+
+    Shards have few different depths, and are looked up for each of them.  There
+    is one row for each shard, so ``df`` is moved only if these are very many.
+    """
     joined, found = df, []
-    for last, shards in levels:
-        at = free_name(df, f"shard_{last}")
-        cell = shards.select(F.col("cell").alias(f"{at}_cell"), F.col("shard").alias(at))
-        joined = joined.join(cell, F.shiftright(bits, BITS - last) == F.col(f"{at}_cell"), "left")
+    for depth in sorted(row[0] for row in shards.select("depth").distinct().collect()):
+        at = free_name(df, f"shard_{depth}")
+        here = shards.where(F.col("depth") == depth).select(F.col("prefix").alias(f"{at}_prefix"), F.struct("*").alias(at))
+        joined = joined.join(here, F.shiftright(bits, BITS - depth) == F.col(f"{at}_prefix"), "left")
         found.append(F.col(at))
-    shard = F.coalesce(*found)
+    shard = F.coalesce(*found) if found else F.lit(None).cast("struct<depth: int, prefix: bigint, bytes: bigint, rows: bigint>")
     prefix = F.when(shard["depth"] == 0, "all").otherwise(F.lpad(F.bin(shard["prefix"]), shard["depth"], F.lit("0")))
     return joined.select(*(column(df, name) for name in df.columns), F.concat(F.lit(before), prefix).alias(names[0]),
                          shard["bytes"].alias(names[1]), shard["rows"].alias(names[2]))
@@ -73,19 +75,19 @@ def shard_of(df: DataFrame, id_column: str, size_column: str, limit: int) -> Dat
     names = [free_name(df, name) for name in ("shard", "shard_bytes", "shard_rows")]
     size = F.coalesce(column(df, size_column), F.lit(0)).cast("bigint")
     bits = F.shiftrightunsigned(F.xxhash64(column(df, id_column)), 64 - BITS)
-    levels = directory(written(df.select(bits.alias("bits"), size.alias("bytes")), "sizes"), limit)
-    if levels[-1][0] < BITS:
-        return placed(df, bits, levels, "", names)
+    shards = directory(written(df.select(bits.alias("bits"), size.alias("bytes")), "sizes"), limit)
     # Ids that are too common: fewer than the shards, as each fills one.
-    common = written(levels[-1][1].select("shard.*").where((F.col("depth") == BITS) & (F.col("bytes") > limit) & (F.col("rows") > 1))
-                     .select(F.col("prefix").alias(free_name(df, "common"))).distinct(), "common")
+    common = written(shards.where((F.col("depth") == BITS) & (F.col("bytes") > limit) & (F.col("rows") > 1))
+                     .select(F.col("prefix").alias(free_name(df, "common"))), "common")
+    if common.isEmpty():
+        return placed(df, bits, shards, "", names)
     common_id = bits == common[common.columns[0]]
     row = free_name(df, "row_number")
     numbered = written(df.join(common, common_id, "left_semi").withColumn(row, F.monotonically_increasing_id()), "common-rows")
     number = F.shiftrightunsigned(F.xxhash64(column(numbered, id_column), column(numbered, row)), 64 - BITS)
     sizes = numbered.select(number.alias("bits"), F.coalesce(column(numbered, size_column), F.lit(0)).cast("bigint").alias("bytes"))
     apart = placed(numbered, number, directory(sizes, limit), "common-", names).drop(row)
-    return placed(df.join(common, common_id, "left_anti"), bits, levels, "", names).unionByName(apart)
+    return placed(df.join(common, common_id, "left_anti"), bits, shards, "", names).unionByName(apart)
 
 
 def write_shards(df: DataFrame, path: str) -> None:
