@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,3 +298,24 @@ def test_centroids_in_original_units_are_group_means(spark, labelled):
         assert got[label]["facts"] == len(group)
         for f in POPULARITY_FEATURES:
             assert math.isclose(got[label][f], group[f].mean(), rel_tol=1e-9)
+
+
+def test_kmeans_starts_from_a_summary_and_ends_at_the_means(spark):
+    rng = np.random.default_rng(11)
+    # A third of the points are equal, and a hundredth lie far away.
+    x = np.r_[np.zeros((10_000, 3)), rng.normal(size=(19_700, 3)), rng.normal(size=(300, 3)) + 40]
+    points = spark.createDataFrame(pd.DataFrame(x, columns=list("abc")).assign(id=range(len(x))))
+    summary = clustering.summarise(points, list("abc"), "id", 2000).toPandas()
+    assert 1000 < len(summary) < 2000
+    assert abs(summary["weight"].sum() / len(x) - 1) < 0.1
+    assert abs(summary["weight"][summary["a"] > 20].sum() / 300 - 1) < 0.3
+    centres = np.array(clustering.fit_kmeans(points, list("abc"), "id"))
+    nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert sorted(np.bincount(nearest).tolist()) == [300, 29_700]
+    assert all(np.allclose(x[nearest == j].mean(axis=0), centres[j]) for j in (0, 1))
+
+
+def test_kmeans_with_too_few_points(spark):
+    points = spark.createDataFrame([(i, 2.0, 3.0) for i in range(5)], "id long, a double, b double")
+    assert clustering.fit_kmeans(points, ["a", "b"], "id") == [[2.0, 3.0]]
+    assert clustering.fit_kmeans(points.limit(0), ["a", "b"], "id") == [[0.0, 0.0]]

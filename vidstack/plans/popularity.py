@@ -135,6 +135,15 @@ def labelled_facts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
     return labelled.checkpoint(eager=True)
 
 
+def fact_labels(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The label of every fact with a video, checkpointed without the features behind it."""
+    t = Tables(spark, root)
+    labelled, _ = ops.score_popularity(t.video_stats, t.videos, as_of)
+    checkpoint_root(spark)
+    return labelled.select("video_statistics_id", "video_id", "deploy_id",
+                           F.col("popularity_label").alias("popularity_score")).checkpoint(eager=True)
+
+
 def _write_back(spark: SparkSession, root: str, labels: DataFrame, warehouse_root: str | None) -> DataFrame:
     """Rewrite the fact table with the labels as a new warehouse version."""
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
@@ -146,9 +155,7 @@ def score_popularity(spark: SparkSession, root: str, warehouse_root: str | None
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Popular / Not Popular per fact; the labels are written back into a new
     version of the fact table (newest run's label per video on all its facts)."""
-    labelled = labelled_facts(spark, root, as_of)
-    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
-                             F.col("popularity_label").alias("popularity_score"))
+    labels = fact_labels(spark, root, as_of)
     _write_back(spark, root, labels, warehouse_root)
     return labels.drop("deploy_id")
 
@@ -185,10 +192,7 @@ def feature_pair_density(spark: SparkSession, root: str, bins: int = 50) -> Data
 
 def write_back_popularity(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Store each video's newest label on all its facts, as a new fact-table version."""
-    labelled = labelled_facts(spark, root)
-    labels = labelled.select("video_statistics_id", "video_id", "deploy_id",
-                             F.col("popularity_label").alias("popularity_score"))
-    updated = _write_back(spark, root, labels, warehouse_root)
+    updated = _write_back(spark, root, fact_labels(spark, root), warehouse_root)
     return updated.select("video_statistics_id", "video_id", "deploy_id", "popularity_score")
 
 
