@@ -122,6 +122,20 @@ def test_only_very_long_dialogues_are_cut(spark):
     assert learnt == list(range(251, 291))
 
 
+def test_a_long_dialogue_is_many_tasks_work(spark):
+    # Made-up turns: 20,000 of one dialogue without an id, half of them with the same number, beside 50 short dialogues.
+    table = spark.range(20_000).selectExpr(
+        "if(id < 50, id, null) as conv_id", "if(id % 2 = 0, 7, id) as turn", "concat('s', id % 20) as role", "concat('text ', id) as text")
+    rows = chat.perspectives(table.union(table), part_bytes=50_000).cache()
+    long = rows.where("conv_id is null")
+    parts = long.groupBy("part").agg(F.count("*").alias("views"), F.max(F.size("messages")).alias("turns")).collect()
+    assert len(parts) > 10 and all(r["views"] == 20 and r["turns"] < 3000 for r in parts)
+    learnt = long.select(F.explode("messages").alias("m")).where("m.trained").select("m.text")
+    assert learnt.count() == 19_950 == learnt.distinct().count() and rows.where("conv_id is not null").count() == 50
+    assert rows.select(F.explode("spans").alias("s"), "rendered").where(
+        "substring(rendered, s.start + 1, 5) <> 'text ' or substring(rendered, s.stop - 7, 8) <> '<|end|>\\n'").isEmpty()
+
+
 def test_shards_keep_their_limit_even_for_one_key(spark, none):
     table = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as doc_id", "10 as size")
     rows = sharding.shard_of(table, "doc_id", "size", 1000)
