@@ -82,8 +82,8 @@ def test_quality_counts_and_filter(spark, docs, none):
     texts = [(1, f"{phrase} nine {phrase}\nsame line\nsame line # here\nsame line"), (2, None), (3, LONG)]
     table = spark.createDataFrame(texts, "doc_id int, text string")
     rows = table.select(*(v.alias(k) for k, v in quality.measures(F.col("text")).items())).collect()
-    assert tuple(rows[0])[2:] == (1, 1, 16, 4) and rows[0]["n_words"] == 25
-    assert tuple(rows[1]) == (0, 0, 0, 0, 0, 0) and rows[2]["n_repeat_words"] == 60_000
+    assert tuple(rows[0])[2:6] == (1, 1, 16, 4) and rows[0]["n_words"] == 25 and rows[0]["n_letters"] == rows[0]["word_chars"] - 1
+    assert tuple(rows[1]) == (0,) * 7 and rows[2]["n_repeat_words"] == 60_000
     assert quality.good_documents(docs).columns == docs.columns and quality.good_documents(none).count() == 0
 
 
@@ -94,6 +94,12 @@ def test_repeated_lines_count_against_lines(spark):
     assert [r["doc_id"] for r in quality.good_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()] == [0]
 
 
+def test_texts_need_letters_of_any_script(spark):
+    # Made-up texts: prices, and words in Devanagari with vowel signs.
+    texts = [(1, " ".join(f"{i}.99" for i in range(100, 140))), (2, " ".join(f"\u0939\u093f\u0928\u094d\u0926\u0940{i}" for i in range(40)))]
+    assert [r["id"] for r in quality.good_documents(spark.createDataFrame(texts, "id int, text string")).collect()] == [2]
+
+
 def test_dialogue_from_each_side(spark):
     # A made-up dialogue of three speakers, one row repeated, one without a text.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
@@ -63,9 +64,14 @@ def measures(text: Column) -> dict[str, Column]:
         "n_repeat_words": repeated_words(text),
         # A match runs from a line's first word to its end.
         "n_lines": F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*")).cast("bigint"),
+        "n_letters": F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", "")).cast("bigint"),
     }
 
 
+# Counts that only the cascade asks for, and only of documents that the rules before let through.
+ON_DEMAND = ("n_lines", "n_letters")
+
+
 def rules(measured: dict[str, Column]) -> dict[str, Column]:
     """Whether each rule rejects a document."""
     count = measured["n_words"]
@@ -75,6 +81,7 @@ def rules(measured: dict[str, Column]) -> dict[str, Column]:
         "repeated_lines": 100 * measured["n_dup_lines"] > 30 * measured["n_lines"],
         "many_symbols": 2 * measured["n_symbols"] > count,
         "odd_word_length": ~measured["word_chars"].between(2 * count, 20 * count),
+        "few_letters": 2 * measured["n_letters"] < measured["word_chars"],
     }
 
 
@@ -85,11 +92,21 @@ def cascade_order(df: DataFrame, text_column: str = "text", sample_rows: int = 2
     """
     texts = df.select(column(df, text_column).alias("text"))
     sample = written(about(texts, sample_rows, F.col("text"), texts.count()), "sample")
+
+    def measured(rejects: Column) -> tuple[int, float]:
+        """Rejected documents and the seconds of a second run; the first compiles the rule."""
+        counted = sample.agg(F.sum(rejects.cast("int")))
+        rejected = counted.first()[0] or 0
+        began = time.perf_counter()
+        counted.first()
+        return rejected, time.perf_counter() - began
+
+    _, idle = measured(F.col("text").isNull())  # what any job takes
     worth = {}
     for name, rejects in rules(measures(F.col("text"))).items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.sum(rejects.cast("int"))).first()[0] or 0
-        worth[name] = (rejected + 1) / (time.perf_counter() - began)
+        rejected, seconds = measured(rejects)
+        # Costs in steps of two, so that small differences between runs rarely change the order.
+        worth[name] = (rejected + 1) / 2 ** round(math.log2(max(seconds - idle, 0.01)))
     return sorted(worth, key=worth.get, reverse=True)
 
 
@@ -110,8 +127,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = read(spark, root, "documents")
     order = cascade_order(documents)
     measured = measures(F.col("text"))
-    rows = documents.select("doc_id", *(value.alias(name) for name, value in measured.items()))
-    rejects = rules({name: F.col(name) for name in measured})
+    counts = {name: value for name, value in measured.items() if name not in ON_DEMAND}
+    rows = documents.select("doc_id", "text", *(value.alias(name) for name, value in counts.items()))
+    rejects = rules(measured | {name: F.col(name) for name in counts})
     rejected = F.coalesce(*(F.when(rejects[name], F.lit(name)) for name in order))
     return rows.withColumns({"base_failed": rejects["few_words"] | rejects["repeated_passages"],
-                             "kept": rejected.isNull()})
+                             "kept": rejected.isNull()}).drop("text")
