@@ -65,6 +65,14 @@ def test_alignment_equals_a_plain_version(spark):
     assert alignment.with_alignment(table.limit(0), *paths).count() == 0
 
 
+def test_a_blank_at_the_end_of_a_text_is_aligned(spark):
+    texts = ["The cat sat. ", "one\n ", "two  ", "The cat sat.", "\u3000 "]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = alignment.with_alignment(table, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    rows = [tuple(row)[1:] for row in found.orderBy("doc_id").collect()]
+    assert rows == expected(texts) and all(row[0] for row in rows)
+
+
 def test_documents_in_several_blocks(spark, sf):
     texts = spark.read.parquet(f"{sf}/documents.parquet").orderBy("doc_id").limit(150).select("doc_id", "text").collect()
     table = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(7)

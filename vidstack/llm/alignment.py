@@ -87,6 +87,8 @@ class Aligner:
             self.left_text[at] = bytes(to_byte.get(letter, 0) for letter in token)
         self.right_text = [bytes([int(piece[3:-1], 16)]) if self.right.is_byte(at) else piece.replace(BLANK, " ").encode()
                            for at in range(self.right.get_piece_size()) for piece in [self.right.id_to_piece(at)]]
+        # The piece model adds a blank to every text but the empty one.
+        self.blank = [self.right.piece_to_id(BLANK)]
         self.left_bytes, self.right_bytes = (np.array([len(token) for token in side]) for side in (self.left_text, self.right_text))
         self.forget()
 
@@ -99,10 +101,11 @@ class Aligner:
         """Align new chunks together.
 
         Every chunk begins with the blank that the piece model adds by itself,
-        or with a line end, whose added blank is a token of its own.
+        or with a line end, whose added blank is a token of its own.  The blank
+        that ends a text is a chunk by itself.
         """
         left = [found.ids for found in self.left.encode_batch(chunks, add_special_tokens=False)]
-        right = [ids[text[0] != " ":] for text, ids in zip(
+        right = [ids[text[0] != " ":] or self.blank for text, ids in zip(
             chunks, self.right.encode([text.removeprefix(" ") for text in chunks], num_threads=1))]
         raw = list(map(str.encode, chunks))
         sound = np.ones(len(chunks), bool)
