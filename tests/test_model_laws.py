@@ -44,6 +44,20 @@ def test_silhouette_matches_brute_force(spark):
     assert abs(approx["silhouette"] - got["silhouette"]) < 0.05
 
 
+def test_distances_of_close_points_are_exact():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3)) * [1, 40, 1]
+    x[100:200] = x[:100] + rng.normal(size=(100, 3)) * 1e-8
+    x[200:] = x[0]
+    labels = np.arange(300) % 2
+    true = np.sqrt(((x[:, None] - x[None, :270]) ** 2).sum(axis=2))
+    for row, column, tile in clustering.distance_tiles(x, x[:270], 64, 100):
+        np.testing.assert_allclose(tile, true[row:row + 64, column:column + 100], rtol=1e-5, atol=0)
+    sums, others = clustering.distance_sums(x, labels, x[:270], labels[:270])
+    np.testing.assert_allclose(sums, np.c_[true[:, ::2].sum(axis=1), true[:, 1::2].sum(axis=1)], rtol=1e-9)
+    np.testing.assert_allclose(others, np.c_[true[::2].sum(axis=0), true[1::2].sum(axis=0)], rtol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf):
     return popularity.labelled_facts(spark, sf)
