@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,16 @@ def test_distances_of_close_points_are_exact():
     np.testing.assert_allclose(others, np.c_[true[::2].sum(axis=0), true[1::2].sum(axis=0)], rtol=1e-9)
 
 
+def test_distance_sums_need_little_memory():
+    x = np.random.default_rng(6).normal(size=(2000, 12))
+    labels = np.arange(len(x)) % 2
+    tracemalloc.start()
+    clustering.distance_sums(x, labels, np.tile(x, (10, 1)), np.tile(labels, 10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf):
     return popularity.labelled_facts(spark, sf)
