@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vidstack.operators import naive_bayes as nb
 from vidstack.operators import profiling, ranking, snapshots
 from vidstack.plans import warehouse
-from vidstack.sources.tables import VIDEO_STATS, Tables
+from vidstack.sources import landing
+from vidstack.sources.tables import TRANSCRIPT_SEGMENTS, VIDEO_STATS, Tables
 from vidstack.sources.warehouse import Warehouse
 
 
@@ -73,3 +74,31 @@ def test_previous_week_changes_the_files_of_one_run(spark, sf, scratch):
     # Rows added later join those of the earlier versions.
     wh.append("video_stats", facts.where(F.col("deploy_id") == 3).withColumn("video_statistics_id", -F.col("video_statistics_id")), ["deploy_id"])
     assert wh.read("video_stats", VIDEO_STATS).count() == facts.count() + facts.where("deploy_id = 3").count()
+
+
+@pytest.fixture()
+def plain_joins(spark):
+    """Joins and partitions as with large tables: nothing is broadcast or merged because it is small."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_many_tasks_share_a_long_transcript(spark, plain_joins):
+    # Made-up caption segments for the test; each comes twice.
+    rows = [("v", "en", pos, f"t{pos}") for pos in range(100)] * 2
+    by_video = spark.createDataFrame(rows, TRANSCRIPT_SEGMENTS).join(spark.createDataFrame([("v",)], "video_id string"), "video_id", "left_semi")
+    chunks = landing.transcript_chunks(by_video, chunk=10).select("chunk", "text", "n_segments", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in chunks) == [(k, " ".join(f"t{10 * k + i}" for i in range(10)), 10) for k in range(10)]
+    assert len({row[3] for row in chunks}) > 2
+
+
+def test_upsert_gathers_no_segments_by_video(spark, sf, monkeypatch, plain_joins):
+    given, assemble = [], landing.assemble_transcripts
+    monkeypatch.setattr(landing, "assemble_transcripts", lambda segments: given.append(segments) or assemble(segments))
+    warehouse.upsert_videos(spark, sf)
+    assert len(given) == 1 and "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()

@@ -89,8 +89,8 @@ def _landed_rows(spark: SparkSession, wh: Warehouse, t: Tables) -> DataFrame:
 
 def _upsert(wh: Warehouse, t: Tables, flat: DataFrame) -> DataFrame:
     videos = _adopt(wh, t, VIDEO_DIM)
-    wanted = ops.accepted_videos(flat).select("video_id")
-    transcripts = landing.assemble_transcripts(t.transcript_segments.join(wanted, "video_id", "left_semi"))
+    # The upsert looks up the accepted videos; to filter segments by them first would gather a long video in one task.
+    transcripts = landing.assemble_transcripts(t.transcript_segments)
     return wh.write_version(VIDEO_DIM, ops.upsert_videos(videos, flat, transcripts))
 
 
