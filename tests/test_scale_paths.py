@@ -97,7 +97,7 @@ def test_many_tasks_share_a_long_transcript(spark, plain_joins):
     assert len({row[3] for row in chunks}) > 2
 
 
-@pytest.mark.parametrize("job", [warehouse.upsert_videos, warehouse.load_snapshot_facts])
+@pytest.mark.parametrize("job", [warehouse.upsert_videos, warehouse.load_snapshot_facts, warehouse.refresh_warehouse])
 def test_upsert_gathers_no_segments_by_video(spark, sf, monkeypatch, plain_joins, job):
     given, assemble = [], landing.assemble_transcripts
     monkeypatch.setattr(landing, "assemble_transcripts", lambda segments: given.append(segments) or assemble(segments))
