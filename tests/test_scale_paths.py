@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from vidstack.operators import naive_bayes as nb
 from vidstack.operators import profiling, ranking, snapshots
+from vidstack.operators import warehouse as warehouse_ops
 from vidstack.plans import warehouse
 from vidstack.sources import landing
-from vidstack.sources.tables import TRANSCRIPT_SEGMENTS, VIDEO_STATS, Tables
+from vidstack.sources.tables import FLAT_RESPONSE, TRANSCRIPT_SEGMENTS, VIDEO_STATS, VIDEOS, Tables
 from vidstack.sources.warehouse import Warehouse
 
 
@@ -103,3 +104,16 @@ def test_upsert_gathers_no_segments_by_video(spark, sf, monkeypatch, plain_joins
     monkeypatch.setattr(landing, "assemble_transcripts", lambda segments: given.append(segments) or assemble(segments))
     job(spark, sf)
     assert len(given) == 1 and "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_streams_transcripts_past_the_other_attributes(spark, plain_joins):
+    day, at = dt.datetime(2020, 1, 1), dt.datetime(2024, 1, 30, tzinfo=dt.timezone.utc)
+    videos = spark.createDataFrame([(v, "t", day, "", "PT1M", "Positive", "old") for v in ("kept", "known")], VIDEOS)
+    flat = spark.createDataFrame([(v, 40, at, "n", day, 22, ["x"], "PT2M", 1, 1, 1) for v in ("known", "new", "silent")], FLAT_RESPONSE)
+    texts = spark.createDataFrame([(v, f"text of {v}", 1) for v in ("kept", "known", "new", "other")],
+                                  "video_id string, transcript string, n_segments long")
+    after = warehouse_ops.upsert_videos(videos, flat, texts)
+    # Sorting would hold a long transcript several times in one task.
+    assert "LeftOuter, BuildLeft" in after._jdf.queryExecution().executedPlan().toString()
+    assert sorted(after.select("video_id", "title", "sentiment_rating", "transcript").collect()) == [
+        ("kept", "t", "Positive", "old"), ("known", "n", None, "text of known"), ("new", "n", None, "text of new"), ("silent", "n", None, None)]

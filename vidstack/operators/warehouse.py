@@ -64,20 +64,25 @@ def upsert_videos(videos: DataFrame, flat: DataFrame, transcripts: DataFrame | N
     Stored and incoming rows meet in one full outer join on video_id, so each
     side is computed and shuffled once.  Without ``transcripts`` incoming rows
     have none, for callers that only need the other attributes.
+
+    The transcripts join last and stream past the other attributes, which are
+    hashed: sorting and buffering them would hold several more copies of a long
+    one in a single task.
     """
-    accepted = accepted_videos(flat)
-    told = (accepted.withColumn("transcript", F.lit(None).cast("string")) if transcripts is None
-            else accepted.join(transcripts.select("video_id", "transcript"), "video_id", "left"))
-    new_rows = told.select(
+    new_rows = accepted_videos(flat).select(
         "video_id", F.col("title").alias("n_title"), F.col("published_at").alias("n_published_date"),
-        F.array_join("tags", ", ").alias("n_tags"), F.col("duration").alias("n_duration"),
-        F.col("transcript").alias("n_transcript"), F.lit(True).alias("_incoming"))
+        F.array_join("tags", ", ").alias("n_tags"), F.col("duration").alias("n_duration"), F.lit(True).alias("_incoming"))
     merged = videos.join(new_rows, "video_id", "full_outer")
     incoming = F.coalesce(F.col("_incoming"), F.lit(False))
+    if not keep_unchanged_rating:
+        merged = merged.withColumn("transcript", F.when(~incoming, F.col("transcript")))
+    told = (merged.withColumn("n_transcript", F.lit(None).cast("string")) if transcripts is None
+            else merged.hint("shuffle_hash").join(
+                transcripts.select("video_id", F.col("transcript").alias("n_transcript")), "video_id", "left"))
 
     def pick(name: str, new_value: Column) -> Column:
         return F.when(incoming, new_value).otherwise(F.col(name)).alias(name)
-    return merged.select(
+    return told.select(
         "video_id", pick("title", F.col("n_title")), pick("published_date", F.col("n_published_date")),
         pick("tags", F.col("n_tags")), pick("duration", F.col("n_duration")),
         pick("sentiment_rating", F.when(F.col("transcript").eqNullSafe(F.col("n_transcript")),
