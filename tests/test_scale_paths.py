@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vidstack.functions import text as text_functions
 from vidstack.operators import naive_bayes as nb
 from vidstack.operators import profiling, ranking, snapshots
 from vidstack.operators import warehouse as warehouse_ops
@@ -117,3 +118,22 @@ def test_upsert_streams_transcripts_past_the_other_attributes(spark, plain_joins
     assert "LeftOuter, BuildLeft" in after._jdf.queryExecution().executedPlan().toString()
     assert sorted(after.select("video_id", "title", "sentiment_rating", "transcript").collect()) == [
         ("kept", "t", "Positive", "old"), ("known", "n", None, "text of known"), ("new", "n", None, "text of new"), ("silent", "n", None, None)]
+
+
+def test_long_texts_are_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(text_functions, "PART_PATTERN", text_functions.PART_PATTERN.replace("1000000", "7"))
+    # Made-up texts for the test.
+    texts = ["The ocean, the OCEAN\nand\u00e9 wide  seas; x yz", " ", "", None, "unbroken" * 9, "\u65e5\u672c\U0001f642\u65e5\u672c a\u03a3 \u03a3\u03a3 end"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for found, plain in df.select(text_functions.distinct_tokens("v"), F.array_distinct(text_functions.tokens("v"))).collect():
+        assert found == plain
+    parts = df.select(F.regexp_extract_all("v", F.lit(text_functions.PART_PATTERN), F.lit(0))).first()[0]
+    assert len(parts) > 3 and "".join(parts) == texts[0]
+
+
+def test_labels_are_stored_without_sorting_transcripts(spark, plain_joins):
+    videos = spark.createDataFrame([(v, "t", None, "", "PT1M", old, "text") for v, old in (("a", None), ("b", "Negative"), ("c", None))], VIDEOS)
+    labels = spark.createDataFrame([("a", "Positive"), ("b", "Positive"), ("c", None)], "video_id string, sentiment_rating string")
+    after = warehouse_ops.write_back_sentiment(videos, labels)
+    assert "LeftOuter, BuildRight" in after._jdf.queryExecution().executedPlan().toString()
+    assert sorted(after.select("video_id", "sentiment_rating").collect()) == [("a", "Positive"), ("b", "Negative"), ("c", None)]

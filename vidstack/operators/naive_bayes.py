@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidstack.functions.labels import NEGATIVE, POSITIVE, binary_label
-from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens, tokens
+from vidstack.functions.text import ENGLISH_STOP_WORDS, distinct_content_tokens, distinct_tokens
 from vidstack.operators.ranking import dense_codes
 from vidstack.session import scratch_path
 
@@ -111,7 +111,7 @@ def predict_scores(docs: DataFrame, params: DataFrame, key: str, stop_words: fro
     elif known:
         find = CountVectorizerModel.from_vocabulary([row["term"] for row in known], inputCol="_tokens", outputCol="_found", binary=True)
         table = F.split(F.lit(",".join(str(row["weight"]) for row in known)), ",").cast("array<bigint>")
-        found = find.transform(docs.withColumn("_tokens", F.coalesce(tokens(text), F.array().cast("array<string>"))))
+        found = find.transform(docs.withColumn("_tokens", F.coalesce(distinct_tokens(text), F.array().cast("array<string>"))))
         scored = found.withColumn("_sum", F.aggregate(F.unwrap_udt("_found")["indices"], F.lit(0).cast("bigint"),
                                                       lambda total, at: total + F.get(table, at))).drop("_tokens", "_found")
     else:

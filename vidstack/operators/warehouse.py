@@ -223,9 +223,12 @@ def write_back_popularity(facts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def write_back_sentiment(videos: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every video; a new non-NULL label fills the rating, stored ratings stay."""
+    """Every video; a new non-NULL label fills the rating, stored ratings stay.
+
+    The labels are hashed, so that videos with long transcripts need no sort.
+    """
     new = labels.where(F.col("sentiment_rating").isNotNull()).select(
         "video_id", F.col("sentiment_rating").alias("_new"))
-    joined = videos.join(new, "video_id", "left")
+    joined = videos.join(new.hint("shuffle_hash"), "video_id", "left")
     rating = F.coalesce(F.col("sentiment_rating"), F.col("_new"))
     return joined.withColumn("sentiment_rating", rating).select(*videos.columns)

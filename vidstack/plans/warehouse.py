@@ -247,7 +247,9 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
         sentiment_model = f"{run_dir}/sentiment_model"
         train(spark, root, sentiment_model)
     params = models.load_sentiment_model(spark, sentiment_model)[1]
-    wh.write_version(VIDEO_DIM, ops.write_back_sentiment(videos, score_sentiment_op(videos, params)))
+    # Written first, so that a long transcript isn't scored and moved at the same time.
+    ratings = side_table(spark, "ratings", score_sentiment_op(videos, params), f"{run_dir}/ratings")
+    wh.write_version(VIDEO_DIM, ops.write_back_sentiment(videos, ratings))
 
     counts = [(name, wh.versions(name)[-1], wh.read(name, _SCHEMAS[name]).count())
               for name in (CATEGORY_DIM, DEPLOY_DIM, VIDEO_DIM, FACTS)]
